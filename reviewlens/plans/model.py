@@ -1,0 +1,124 @@
+"""A rating model: global mean plus a user offset and a business offset.
+
+    predicted(u, b) = mean + user_offset(u) + business_offset(b)
+
+The offsets are "rating tendencies": how much more generously a user rates
+than average, and how much better a business is rated than average after
+allowing for who reviewed it. They are fitted by alternating regularised
+least squares, where every step is one join and one grouped aggregate over
+the valid reviews:
+
+    business_offset(b) = sum(stars - mean - user_offset) / (business_reg + n_b)
+    user_offset(u)     = sum(stars - mean - business_offset) / (user_reg + n_u)
+
+The regularisers shrink the offsets of users and businesses with few reviews
+towards zero, so an unseen pair (or a newcomer) falls back to the mean. Each
+step's offsets are checkpointed to the shared checkpoint folder so the
+lineage stays short across iterations. Offset tables are broadcast only after
+a size check; otherwise the joins shuffle and adaptive execution splits a hot
+business.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reviewlens.functions.stars import stars_value
+from reviewlens.operators.joins import broadcast_if_small
+from reviewlens.session import ensure_checkpoint_dir
+
+
+@dataclass
+class RatingModel:
+    """Fitted offsets; `predict` scores any (user_id, business_id) pairs."""
+
+    mean: float
+    lowest: float
+    highest: float
+    review_count: int
+    users: DataFrame       # user_id, bias, review_count
+    businesses: DataFrame  # business_id, bias, review_count
+
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """`pairs` with `predicted_stars` added, clipped to the observed star range.
+
+        Unknown users or businesses get offset 0.
+        """
+        users = broadcast_if_small(self.users.select("user_id", F.col("bias").alias("_ub")))
+        shops = broadcast_if_small(self.businesses.select("business_id", F.col("bias").alias("_bb")))
+        scored = pairs.join(users, "user_id", "left").join(shops, "business_id", "left")
+        raw = F.lit(self.mean) + F.coalesce(F.col("_ub"), F.lit(0.0)) + F.coalesce(F.col("_bb"), F.lit(0.0))
+        clipped = F.least(F.greatest(raw, F.lit(self.lowest)), F.lit(self.highest))
+        return scored.withColumn("predicted_stars", clipped).drop("_ub", "_bb")
+
+    def parameters(self) -> DataFrame:
+        """All parameters as rows: kind ('global', 'user', 'business'), id, bias, review_count."""
+        spark = self.users.sparkSession
+        head = spark.createDataFrame(
+            [("global", None, float(self.mean), int(self.review_count))],
+            "kind string, id string, bias double, review_count bigint",
+        )
+        users = self.users.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "bias",
+                                  "review_count")
+        shops = self.businesses.select(F.lit("business").alias("kind"), F.col("business_id").alias("id"),
+                                       "bias", "review_count")
+        return head.unionByName(users).unionByName(shops)
+
+
+def training_ratings(reviews: DataFrame) -> DataFrame:
+    """(user_id, business_id, stars DOUBLE) of reviews with both ids and a valid rating."""
+    value = stars_value(F.col("stars")).cast("double")
+    return reviews.select("user_id", "business_id", value.alias("stars")).where(
+        F.col("user_id").isNotNull() & F.col("business_id").isNotNull() & F.col("stars").isNotNull()
+    )
+
+
+def _offsets(ratings: DataFrame, key: str, residual: Column, reg: float) -> DataFrame:
+    return ratings.groupBy(key).agg(
+        (F.sum(residual) / (F.lit(reg) + F.count(F.lit(1)))).alias("bias"),
+        F.count(F.lit(1)).alias("review_count"),
+    )
+
+
+def fit_rating_model(reviews: DataFrame, iterations: int = 2, user_reg: float = 5.0,
+                     business_reg: float = 5.0) -> RatingModel:
+    """Fit the mean and the offsets on all valid reviews."""
+    if iterations < 1:
+        raise ValueError("iterations must be at least 1")
+    spark = reviews.sparkSession
+    ensure_checkpoint_dir(spark)
+    # Re-read and re-parsed in each step: a pruned Parquet scan is cheaper
+    # than writing the whole projection to the checkpoint folder.
+    ratings = training_ratings(reviews)
+    summary = ratings.agg(
+        F.avg("stars").alias("mean"), F.min("stars").alias("lo"), F.max("stars").alias("hi"),
+        F.count(F.lit(1)).alias("n"),
+    ).first()
+    if summary is None or summary["n"] == 0:
+        raise ValueError("no review has both ids and a valid rating")
+    mean = float(summary["mean"])
+    centered = ratings.withColumn("r", F.col("stars") - F.lit(mean))
+
+    shops = _offsets(centered, "business_id", F.col("r"), business_reg).checkpoint(eager=True)
+    users = None
+    for step in range(iterations):
+        with_shop = centered.join(broadcast_if_small(shops.select("business_id", F.col("bias").alias("bb"))),
+                                  "business_id", "left")
+        users = _offsets(with_shop, "user_id", F.col("r") - F.coalesce(F.col("bb"), F.lit(0.0)),
+                         user_reg).checkpoint(eager=True)
+        if step == iterations - 1:
+            break
+        with_user = centered.join(broadcast_if_small(users.select("user_id", F.col("bias").alias("ub"))),
+                                  "user_id", "left")
+        shops = _offsets(with_user, "business_id", F.col("r") - F.coalesce(F.col("ub"), F.lit(0.0)),
+                         business_reg).checkpoint(eager=True)
+    return RatingModel(mean, float(summary["lo"]), float(summary["hi"]), int(summary["n"]), users, shops)
+
+
+def rmse(scored: DataFrame, actual: str = "stars", predicted: str = "predicted_stars") -> float:
+    """Root mean squared error of scored rows."""
+    row = scored.agg(F.sqrt(F.avg(F.pow(F.col(actual) - F.col(predicted), 2))).alias("e")).first()
+    return float(row["e"])
