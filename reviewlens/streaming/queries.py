@@ -1,11 +1,120 @@
-"""Streaming queries as functions of a session and a folder of tables."""
+"""Streaming queries as functions of a session and a folder of tables.
+
+Each call streams the folder's `review_feed` (or `businesses`) table through
+its job with a fresh checkpoint below the session's work folder, processes
+everything available, and returns the table the job keeps current.
+"""
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame, SparkSession
+
+from reviewlens.plans.places import UNIQUE_CATEGORIES_SQL
+from reviewlens.plans.sql import stars_value_sql
+from reviewlens.session import fresh_dir
+from reviewlens.streaming import jobs
+from reviewlens.streaming.feed import read_feed_stream
+
+FEED_FILE = "review_feed.parquet"
+BUSINESS_FILE = "businesses.parquet"
+
+
+def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_feed_stream(spark, tables_dir, FEED_FILE)
+
+
+def _static(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def review_feed_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current review table after merging every feed event."""
+    tables = jobs.run_feed_upserts(_feed(spark, tables_dir), fresh_dir(spark, "review_feed_merge"))
+    return jobs.merged_review_table(spark, tables)
+
+
+def streaming_rating_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-business ratings table kept current by the feed."""
+    tables = jobs.run_feed_upserts(_feed(spark, tables_dir), fresh_dir(spark, "streaming_rating_upsert"),
+                                   keep_ratings=True)
+    return jobs.ratings_table(spark, tables)
+
+
+def streaming_top_rated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-rated businesses after the last feed batch."""
+    tables = jobs.run_feed_upserts(_feed(spark, tables_dir), fresh_dir(spark, "streaming_top_rated"), k=10)
+    return jobs.latest_top(spark, tables)
+
+
+def streaming_reviewers_in_place(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct upsert event of a business whose address contains 'Stanford'."""
+    base = fresh_dir(spark, "streaming_reviewers_in_place")
+    jobs.reviewers_in_place_stream(_feed(spark, tables_dir), _static(spark, tables_dir, "businesses"),
+                                   f"{base}/output", f"{base}/_checkpoint")
+    return spark.read.parquet(f"{base}/output")
+
+
+def daily_review_stats_late_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closed days from the stream, plus the days still open when the feed ends."""
+    base = fresh_dir(spark, "daily_review_stats_late_cutoff")
+    query = jobs.daily_review_stats_stream(_feed(spark, tables_dir), f"{base}/output", f"{base}/_checkpoint")
+    closed = spark.read.schema("business_id string, day date, event_count bigint, avg_stars double").parquet(
+        f"{base}/output"
+    )
+    tail = jobs.open_days(_static(spark, tables_dir, "review_feed"), jobs.stream_watermark(query))
+    return closed.unionByName(tail)
+
+
+def streaming_unique_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct categories of businesses in 'Palo Alto', each emitted once, sorted."""
+    base = fresh_dir(spark, "streaming_unique_categories")
+    source = spark.readStream.schema(_static(spark, tables_dir, "businesses").schema).option(
+        "pathGlobFilter", BUSINESS_FILE
+    ).parquet(tables_dir)
+    jobs.unique_categories_stream(source, f"{base}/output", f"{base}/_checkpoint")
+    return spark.read.parquet(f"{base}/output").orderBy("category")
+
+
+# Reference SQL (DuckDB, views named after the tables) for the final tables.
+
+_CURRENT_SQL = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY review_id
+    ORDER BY updated_at DESC, received_at DESC, CAST(op = 'delete' AS INTEGER) DESC,
+             stars DESC NULLS LAST, user_id DESC NULLS LAST, business_id DESC NULLS LAST) AS rn
+  FROM review_feed)
+WHERE rn = 1 AND op = 'upsert'
+"""
+
+REVIEW_FEED_MERGE_SQL = f"SELECT review_id, user_id, business_id, stars, updated_at FROM ({_CURRENT_SQL})"
+
+STREAMING_RATING_UPSERT_SQL = f"""
+SELECT business_id, count(*) AS review_count, CAST(avg(v) AS FLOAT) AS avg_rating
+FROM (SELECT business_id, {stars_value_sql('stars')} AS v FROM ({_CURRENT_SQL}))
+WHERE business_id IS NOT NULL AND v IS NOT NULL
+GROUP BY business_id
+"""
+
+STREAMING_TOP_RATED_SQL = f"""
+SELECT business_id, avg_rating FROM ({STREAMING_RATING_UPSERT_SQL})
+ORDER BY avg_rating DESC, business_id LIMIT 10
+"""
 
-def review_feed_merge(spark, tables_dir):
-    raise NotImplementedError
+STREAMING_REVIEWERS_IN_PLACE_SQL = """
+SELECT review_id, user_id, stars, updated_at FROM (
+  SELECT DISTINCT * FROM review_feed
+  WHERE op = 'upsert' AND business_id IN (
+    SELECT business_id FROM businesses WHERE contains(full_address, 'Stanford')))
+"""
 
+DAILY_REVIEW_STATS_LATE_CUTOFF_SQL = f"""
+SELECT business_id, CAST(to_timestamp(d * 86400) AS DATE) AS day, count(*) AS event_count,
+       avg(CAST({stars_value_sql('stars')} AS DOUBLE)) AS avg_stars
+FROM (SELECT DISTINCT *, floor(epoch(updated_at) / 86400) AS d FROM review_feed)
+WHERE op = 'upsert' AND business_id IS NOT NULL
+  AND epoch(received_at) <= (d + 1) * 86400 + 48 * 3600
+GROUP BY business_id, d
+"""
 
-streaming_rating_upsert = streaming_top_rated = streaming_reviewers_in_place = review_feed_merge
-daily_review_stats_late_cutoff = streaming_unique_categories = review_feed_merge
+STREAMING_UNIQUE_CATEGORIES_SQL = UNIQUE_CATEGORIES_SQL
