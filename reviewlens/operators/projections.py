@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.categories import category_items, distinct_category_items
 from reviewlens.functions.stars import stars_value
-from reviewlens.functions.text import contains_literal
 
 
 def filter_contains(df: DataFrame, column: str, needle: str) -> DataFrame:
     """Rows whose `column` contains `needle` as an exact, case-sensitive substring.
 
     NULL never matches. `East Palo Alto` contains `Palo Alto`; `palo alto`
-    and `Palo  Alto` do not.
+    and `Palo  Alto` do not. The plain `contains` predicate is pushed into
+    Parquet scans as a StringContains filter.
     """
-    return df.where(contains_literal(F.col(column), needle))
+    return df.where(F.col(column).contains(F.lit(needle)))
 
 
 def filter_address_contains(businesses: DataFrame, needle: str = "Palo Alto") -> DataFrame:

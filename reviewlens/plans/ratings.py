@@ -16,6 +16,7 @@ from reviewlens.operators.joins import attach_details
 from reviewlens.operators.projections import valid_ratings
 from reviewlens.operators.ranking import order_by_key, rating_order, top_k, top_k_ranked
 from reviewlens.plans.sql import CHOSEN_BUSINESS_SQL, stars_value_sql
+from reviewlens.session import ensure_checkpoint_dir
 
 DEFAULT_K = 10
 
@@ -64,9 +65,11 @@ def top_rated_details(reviews: DataFrame, businesses: DataFrame, k: int = DEFAUL
     of the k chosen ids are collapsed (semi join against the broadcast top k),
     and the at most k collapsed rows are broadcast into the left join: both
     broadcasts are bounded by k, and the business table is read once without
-    a shuffle of its own.
+    a shuffle of its own. The k rows are checkpointed to the shared folder so
+    that the reviews are aggregated once although the top k is used twice.
     """
-    best = top_rated(reviews, k)
+    ensure_checkpoint_dir(reviews.sparkSession)
+    best = top_rated(reviews, k).checkpoint(eager=True)
     candidates = businesses.join(F.broadcast(best.select("business_id")), "business_id", "left_semi")
     details = one_row_per_key(candidates, "business_id")
     joined = attach_details(best, details, "business_id", broadcast_details=True)

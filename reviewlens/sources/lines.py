@@ -22,9 +22,13 @@ RATING_FIELDS = ("business_id", "avg_rating")
 LINE = "line"
 
 
-def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Text files as one row per line, in a column named `line`."""
-    return spark.read.text(path).withColumnRenamed("value", LINE)
+def read_lines(spark: SparkSession, path: str | list[str], line_sep: str = "\n") -> DataFrame:
+    """Text files as one row per line, in a column named `line`.
+
+    Lines end at `line_sep` only, so a carriage return before it stays part
+    of the line, as the raw files' readers must see it.
+    """
+    return spark.read.option("lineSep", line_sep).text(path).withColumnRenamed("value", LINE)
 
 
 def parse_fields(lines: DataFrame, names: tuple[str, ...], sep: str = FIELD_SEPARATOR,
