@@ -12,28 +12,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reviewlens.functions.text import strip_controls
 
-# Optional sign, digits with an optional point (or a leading point), and an
-# optional exponent: the decimal spellings a float parser accepts.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# The whole valid spelling in one pattern: characters up to U+0020 around an
+# optional sign, digits with an optional point (or a leading point), an
+# optional exponent and one optional type suffix.
+VALID_STARS_PATTERN = (
+    r"^[\x00-\x20]*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[fFdD]?[\x00-\x20]*$"
+)
 
 _INF = float("inf")
 
 
-def stars_text(col: Column) -> Column:
-    """The star text reduced to its number part: stripped and without a type suffix."""
-    return F.regexp_replace(strip_controls(col), "[fFdD]$", "")
-
-
 def stars_value(col: Column) -> Column:
-    """The rating as a FLOAT, or NULL when the text is not a valid rating."""
-    text = stars_text(col)
-    value = text.try_cast("float")
-    finite = ~F.isnan(value) & (F.abs(value) != F.lit(_INF).cast("float"))
-    return F.when(text.rlike(DECIMAL_PATTERN) & finite, value)
+    """The rating as a FLOAT, or NULL when the text is not a valid rating.
+
+    One regular-expression test decides the spelling; Spark's cast then reads
+    every spelling the pattern admits (it trims characters up to U+0020 and
+    accepts the type suffix), and a value that overflows to infinity, such as
+    `1e50`, is rejected as not finite.
+    """
+    value = col.try_cast("float")
+    return F.when(col.rlike(VALID_STARS_PATTERN) & (F.abs(value) < F.lit(_INF)), value)
 
 
 def is_valid_stars(col: Column) -> Column:
     """True when the text is a valid rating, False otherwise (never NULL)."""
-    return stars_value(col).isNotNull()
+    return F.coalesce(col.rlike(VALID_STARS_PATTERN) & (F.abs(col.try_cast("float")) < F.lit(_INF)),
+                      F.lit(False))
