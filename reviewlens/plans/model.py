@@ -12,7 +12,9 @@ the valid reviews:
     user_offset(u)     = sum(stars - mean - business_offset) / (user_reg + n_u)
 
 The regularisers shrink the offsets of users and businesses with few reviews
-towards zero, so an unseen pair (or a newcomer) falls back to the mean. Each
+towards zero, so an unseen pair (or a newcomer) falls back to the mean. The
+strength is chosen on held-out pairs, and "no offsets" is one of the
+choices: where ratings carry no tendency the model is the mean. Each
 step's offsets are checkpointed to the shared checkpoint folder so the
 lineage stays short across iterations. Offset tables are broadcast only after
 a size check; otherwise the joins shuffle and adaptive execution splits a hot
@@ -41,6 +43,7 @@ class RatingModel:
     review_count: int
     users: DataFrame       # user_id, bias, review_count
     businesses: DataFrame  # business_id, bias, review_count
+    regularizer: float | None = None  # None: the mean alone predicted best
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """`pairs` with `predicted_stars` added, clipped to the observed star range.
@@ -83,25 +86,11 @@ def _offsets(ratings: DataFrame, key: str, residual: Column, reg: float) -> Data
     )
 
 
-def fit_rating_model(reviews: DataFrame, iterations: int = 2, user_reg: float = 5.0,
-                     business_reg: float = 5.0) -> RatingModel:
-    """Fit the mean and the offsets on all valid reviews."""
-    if iterations < 1:
-        raise ValueError("iterations must be at least 1")
-    spark = reviews.sparkSession
-    ensure_checkpoint_dir(spark)
-    # Re-read and re-parsed in each step: a pruned Parquet scan is cheaper
-    # than writing the whole projection to the checkpoint folder.
-    ratings = training_ratings(reviews)
-    summary = ratings.agg(
-        F.avg("stars").alias("mean"), F.min("stars").alias("lo"), F.max("stars").alias("hi"),
-        F.count(F.lit(1)).alias("n"),
-    ).first()
-    if summary is None or summary["n"] == 0:
-        raise ValueError("no review has both ids and a valid rating")
-    mean = float(summary["mean"])
+def fit_offsets(ratings: DataFrame, mean: float, iterations: int, user_reg: float,
+                business_reg: float) -> tuple[DataFrame, DataFrame]:
+    """Alternating offset updates; returns (users, businesses) offset tables."""
+    ensure_checkpoint_dir(ratings.sparkSession)
     centered = ratings.withColumn("r", F.col("stars") - F.lit(mean))
-
     shops = _offsets(centered, "business_id", F.col("r"), business_reg).checkpoint(eager=True)
     users = None
     for step in range(iterations):
@@ -115,7 +104,67 @@ def fit_rating_model(reviews: DataFrame, iterations: int = 2, user_reg: float =
                                   "user_id", "left")
         shops = _offsets(with_user, "business_id", F.col("r") - F.coalesce(F.col("ub"), F.lit(0.0)),
                          business_reg).checkpoint(eager=True)
-    return RatingModel(mean, float(summary["lo"]), float(summary["hi"]), int(summary["n"]), users, shops)
+    return users, shops
+
+
+def _summary(ratings: DataFrame):
+    row = ratings.agg(
+        F.avg("stars").alias("mean"), F.min("stars").alias("lo"), F.max("stars").alias("hi"),
+        F.count(F.lit(1)).alias("n"),
+    ).first()
+    if row is None or row["n"] == 0:
+        raise ValueError("no review has both ids and a valid rating")
+    return row
+
+
+# Candidate regularisers, weakest first; None stands for "no offsets": the
+# mean alone, which wins when users and businesses show no tendency at all.
+DEFAULT_REGULARIZERS = (2.0, 10.0, 50.0, 250.0, None)
+
+# Share of rated pairs held out to choose the regulariser.
+VALIDATION_SHARE = 0.1
+
+
+def _validation_split(ratings: DataFrame, share: float) -> Column:
+    """Deterministic hold-out by (user, business) pair, so one pair never sits on both sides."""
+    buckets = 1000
+    return F.pmod(F.xxhash64("user_id", "business_id"), F.lit(buckets)) < F.lit(int(share * buckets))
+
+
+def fit_rating_model(reviews: DataFrame, iterations: int = 2,
+                     regularizers: tuple[float | None, ...] = DEFAULT_REGULARIZERS,
+                     validation_share: float = VALIDATION_SHARE) -> RatingModel:
+    """Fit the mean and the offsets on all valid reviews.
+
+    The regulariser is chosen by the error on a held-out share of the rated
+    pairs; the model is then refitted on all of them with that choice.
+    """
+    if iterations < 1:
+        raise ValueError("iterations must be at least 1")
+    # Re-read and re-parsed in each step: a pruned Parquet scan is cheaper
+    # than writing the whole projection to the checkpoint folder.
+    ratings = training_ratings(reviews)
+    best = regularizers[0]
+    if len(regularizers) > 1:
+        held = _validation_split(ratings, validation_share)
+        train, valid = ratings.where(~held), ratings.where(held)
+        train_summary = _summary(train)
+        errors = {reg: rmse(_model(train, train_summary, iterations, reg).predict(valid))
+                  for reg in regularizers}
+        best = min(regularizers, key=lambda reg: errors[reg])
+    return _model(ratings, _summary(ratings), iterations, best)
+
+
+def _model(ratings: DataFrame, summary, iterations: int, reg: float | None) -> RatingModel:
+    mean = float(summary["mean"])
+    if reg is None:
+        spark = ratings.sparkSession
+        users = spark.createDataFrame([], "user_id string, bias double, review_count bigint")
+        shops = spark.createDataFrame([], "business_id string, bias double, review_count bigint")
+    else:
+        users, shops = fit_offsets(ratings, mean, iterations, reg, reg)
+    return RatingModel(mean, float(summary["lo"]), float(summary["hi"]), int(summary["n"]), users, shops,
+                       reg)
 
 
 def rmse(scored: DataFrame, actual: str = "stars", predicted: str = "predicted_stars") -> float:

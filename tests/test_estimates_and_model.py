@@ -1,0 +1,127 @@
+"""Estimates against brute force, the rating model on held-out reviews, and
+invariance of results under repartitioning and reordering of the input."""
+
+from __future__ import annotations
+
+import math
+
+import pytest
+from pyspark.sql import functions as F
+
+from conftest import bag, tables_dir
+from reviewlens.plans import categories, estimates, model, ratings
+from reviewlens.plans.places import reviewers_in_place, unique_categories
+from reviewlens.plans.quality import deduplicate_reviews, invalid_review_stars
+
+
+@pytest.fixture(scope="module")
+def reviews(spark):
+    return spark.read.parquet(f"{tables_dir('sf0.01')}/reviews.parquet")
+
+
+@pytest.fixture(scope="module")
+def businesses(spark):
+    return spark.read.parquet(f"{tables_dir('sf0.01')}/businesses.parquet")
+
+
+def test_distinct_reviewers_estimate_within_tolerance(spark, reviews):
+    got = {r.business_id: r.approx_reviewers
+           for r in estimates.approx_distinct_reviewers_by_business(reviews).collect()}
+    exact = {r.business_id: r.n for r in reviews.where("business_id IS NOT NULL AND user_id IS NOT NULL")
+             .groupBy("business_id").agg(F.countDistinct("user_id").alias("n")).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[b] - n) <= 0.05 * n + 1 for b, n in exact.items())
+
+
+def test_distinct_reviewers_estimate_on_a_large_group(spark):
+    # Made-up reviews: one business with 200,000 distinct reviewers.
+    df = spark.range(200_000).select(F.lit("hot").alias("business_id"),
+                                     F.concat(F.lit("u"), F.col("id").cast("string")).alias("user_id"))
+    (row,) = estimates.approx_distinct_reviewers_by_business(df).collect()
+    assert abs(row.approx_reviewers - 200_000) <= 0.05 * 200_000 + 1
+
+
+def test_median_rank_bound(spark, reviews, businesses):
+    got = {r.category: r.median_stars for r in categories.median_stars_by_category(reviews, businesses).collect()}
+    pairs = categories.business_categories(businesses)
+    from reviewlens.operators.projections import valid_ratings
+    stars = pairs.join(valid_ratings(reviews, "business_id"), "business_id").groupBy("category").agg(
+        F.sort_array(F.collect_list("stars")).alias("s"))
+    for row in stars.collect():
+        values, n = row.s, len(row.s)
+        target = math.ceil(n / 2)
+        ranks = [i + 1 for i, v in enumerate(values) if v == got[row.category]]
+        assert any(abs(r - target) <= 0.01 * n for r in ranks)
+    assert set(got) == {r.category for r in stars.collect()}
+
+
+def test_heavy_hitters_threshold(spark, reviews):
+    got = {r.business_id: r.approx_count for r in estimates.approx_most_reviewed_businesses(reviews).collect()}
+    counts = reviews.where("business_id IS NOT NULL").groupBy("business_id").count().collect()
+    total = sum(r["count"] for r in counts)
+    for r in counts:
+        if r["count"] > 0.01 * total:
+            assert abs(got[r.business_id] - r["count"]) <= 0.001 * total
+        if r["count"] < 0.005 * total:
+            assert r.business_id not in got
+
+
+def held_out_scores(reviews):
+    rated = model.training_ratings(reviews)
+    held_out = F.pmod(F.xxhash64("user_id", "business_id", F.lit("test")), F.lit(5)) == 0
+    train, test = rated.where(~held_out), rated.where(held_out)
+    fitted = model.fit_rating_model(train.withColumn("stars", F.col("stars").cast("string")))
+    baseline = test.withColumn("predicted_stars", F.lit(fitted.mean))
+    return fitted, model.rmse(fitted.predict(test)), model.rmse(baseline)
+
+
+def test_model_is_no_worse_than_the_mean_on_held_out_reviews(spark, reviews):
+    fitted, error, baseline = held_out_scores(reviews)
+    assert error <= baseline + 1e-3
+    params = fitted.parameters()
+    assert params.where("kind = 'global'").count() == 1
+
+
+def test_model_learns_planted_tendencies(spark):
+    # Made-up ratings: 300 users and 60 businesses with known offsets, plus noise.
+    grid = spark.range(300 * 60).select((F.col("id") / 60).cast("int").alias("u"), (F.col("id") % 60).alias("b"))
+    pairs = grid.where(F.rand(1) < 0.3).select(
+        F.concat(F.lit("u"), F.col("u").cast("string")).alias("user_id"),
+        F.concat(F.lit("b"), F.col("b").cast("string")).alias("business_id"),
+        ((F.col("u") % 5) * 0.4 - 0.8).alias("ub"),
+        ((F.col("b") % 3) * 0.6 - 0.6).alias("bb"),
+    )
+    stars = F.round(F.lit(3.0) + F.col("ub") + F.col("bb") + F.randn(2) * 0.5)
+    reviews = pairs.select(F.monotonically_increasing_id().cast("string").alias("review_id"), "user_id",
+                           "business_id", F.least(F.greatest(stars, F.lit(1.0)), F.lit(5.0)).cast("string")
+                           .alias("stars"))
+    fitted, error, baseline = held_out_scores(reviews)
+    assert fitted.regularizer is not None
+    assert error < 0.75 * baseline
+
+
+def test_unknown_pairs_fall_back_to_the_mean(spark, reviews):
+    fitted = model.fit_rating_model(reviews)
+    # Made-up ids that occur in no review.
+    pairs = spark.createDataFrame([("nobody", "nowhere")], "user_id string, business_id string")
+    (row,) = fitted.predict(pairs).collect()
+    assert math.isclose(row.predicted_stars, fitted.mean)
+
+
+@pytest.mark.parametrize("plan", [
+    lambda r, b: ratings.average_rating_by_business(r),
+    lambda r, b: ratings.top_rated(r),
+    lambda r, b: ratings.top_rated_details(r, b),
+    lambda r, b: reviewers_in_place(r, b),
+    lambda r, b: unique_categories(b),
+    lambda r, b: categories.average_rating_by_category(r, b),
+    lambda r, b: categories.top_rated_per_category(r, b),
+    lambda r, b: deduplicate_reviews(r),
+    lambda r, b: invalid_review_stars(r),
+])
+def test_results_do_not_depend_on_partitioning(spark, reviews, businesses, plan):
+    first = plan(reviews, businesses).collect()
+    shuffled_reviews = reviews.repartition(13, F.rand(3)).orderBy(F.rand(5))
+    shuffled_businesses = businesses.repartition(5, F.rand(11))
+    second = plan(shuffled_reviews, shuffled_businesses).collect()
+    assert bag(first) == bag(second)
