@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,31 +80,58 @@ def training_ratings(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _offsets(ratings: DataFrame, key: str, residual: Column, reg: float) -> DataFrame:
-    return ratings.groupBy(key).agg(
-        (F.sum(residual) / (F.lit(reg) + F.count(F.lit(1)))).alias("bias"),
-        F.count(F.lit(1)).alias("review_count"),
+def _offsets(ratings: DataFrame, key: str, residuals: list[Column], regs: list[float]) -> DataFrame:
+    """Per key: review count and one offset column `b{j}` per regulariser.
+
+    All candidates come out of one grouped aggregate, so trying several
+    regularisers costs no extra pass over the reviews.
+    """
+    sums = [F.sum(res).alias(f"s{j}") for j, res in enumerate(residuals)]
+    grouped = ratings.groupBy(key).agg(F.count(F.lit(1)).alias("review_count"), *sums)
+    return grouped.select(
+        key, "review_count",
+        *[(F.col(f"s{j}") / (F.lit(reg) + F.col("review_count"))).alias(f"b{j}") for j, reg in enumerate(regs)],
     )
 
 
-def fit_offsets(ratings: DataFrame, mean: float, iterations: int, user_reg: float,
-                business_reg: float) -> tuple[DataFrame, DataFrame]:
-    """Alternating offset updates; returns (users, businesses) offset tables."""
-    ensure_checkpoint_dir(ratings.sparkSession)
-    centered = ratings.withColumn("r", F.col("stars") - F.lit(mean))
-    shops = _offsets(centered, "business_id", F.col("r"), business_reg).checkpoint(eager=True)
-    users = None
-    for step in range(iterations):
-        with_shop = centered.join(broadcast_if_small(shops.select("business_id", F.col("bias").alias("bb"))),
-                                  "business_id", "left")
-        users = _offsets(with_shop, "user_id", F.col("r") - F.coalesce(F.col("bb"), F.lit(0.0)),
-                         user_reg).checkpoint(eager=True)
-        if step == iterations - 1:
-            break
-        with_user = centered.join(broadcast_if_small(users.select("user_id", F.col("bias").alias("ub"))),
-                                  "user_id", "left")
-        shops = _offsets(with_user, "business_id", F.col("r") - F.coalesce(F.col("ub"), F.lit(0.0)),
-                         business_reg).checkpoint(eager=True)
+def _renamed(offsets: DataFrame, key: str, prefix: str, count: int) -> DataFrame:
+    return offsets.select(key, *[F.col(f"b{j}").alias(f"{prefix}{j}") for j in range(count)])
+
+
+def fit_offsets(ratings: DataFrame, mean: float, iterations: int,
+                regs: list[float]) -> tuple[DataFrame, DataFrame]:
+    """Alternating offset updates for every regulariser in `regs` at once.
+
+    Returns (users, businesses) tables with columns key, review_count and
+    b0..b{m-1}. The ratings are hash-partitioned by user once and kept for
+    the fit: user updates then aggregate without a shuffle, and user offsets
+    (aggregated on that partitioning and checkpointed with it) join back
+    without one. Business offsets are broadcast after a size check.
+    """
+    spark = ratings.sparkSession
+    ensure_checkpoint_dir(spark)
+    m = len(regs)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_user = (
+        ratings.select("user_id", "business_id", (F.col("stars") - F.lit(mean)).alias("r"))
+        .repartition(partitions, "user_id")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        shops = _offsets(by_user, "business_id", [F.col("r")] * m, regs).checkpoint(eager=True)
+        users = None
+        for step in range(iterations):
+            with_shop = by_user.join(broadcast_if_small(_renamed(shops, "business_id", "bb", m)),
+                                     "business_id", "left")
+            residuals = [F.col("r") - F.coalesce(F.col(f"bb{j}"), F.lit(0.0)) for j in range(m)]
+            users = _offsets(with_shop, "user_id", residuals, regs).checkpoint(eager=True)
+            if step == iterations - 1:
+                break
+            with_user = by_user.join(_renamed(users, "user_id", "ub", m), "user_id", "left")
+            residuals = [F.col("r") - F.coalesce(F.col(f"ub{j}"), F.lit(0.0)) for j in range(m)]
+            shops = _offsets(with_user, "business_id", residuals, regs).checkpoint(eager=True)
+    finally:
+        by_user.unpersist()
     return users, shops
 
 
@@ -117,54 +145,76 @@ def _summary(ratings: DataFrame):
     return row
 
 
-# Candidate regularisers, weakest first; None stands for "no offsets": the
-# mean alone, which wins when users and businesses show no tendency at all.
-DEFAULT_REGULARIZERS = (2.0, 10.0, 50.0, 250.0, None)
+# Candidate regularisers, weakest first. Predicting the mean alone is always
+# a candidate too: it wins when users and businesses show no tendency.
+DEFAULT_REGULARIZERS = (2.0, 10.0, 50.0, 250.0)
 
 # Share of rated pairs held out to choose the regulariser.
 VALIDATION_SHARE = 0.1
 
 
-def _validation_split(ratings: DataFrame, share: float) -> Column:
+def _validation_split(share: float) -> Column:
     """Deterministic hold-out by (user, business) pair, so one pair never sits on both sides."""
     buckets = 1000
     return F.pmod(F.xxhash64("user_id", "business_id"), F.lit(buckets)) < F.lit(int(share * buckets))
 
 
+def _validation_errors(valid: DataFrame, users: DataFrame, shops: DataFrame, summary,
+                       regs: list[float]) -> list[float]:
+    """Squared error of the mean alone, then of each candidate, in one pass."""
+    m = len(regs)
+    mean, lo, hi = float(summary["mean"]), float(summary["lo"]), float(summary["hi"])
+    scored = (valid.join(broadcast_if_small(_renamed(shops, "business_id", "bb", m)), "business_id", "left")
+              .join(_renamed(users, "user_id", "ub", m), "user_id", "left"))
+
+    def error(pred: Column) -> Column:
+        clipped = F.least(F.greatest(pred, F.lit(lo)), F.lit(hi))
+        return F.avg(F.pow(F.col("stars") - clipped, 2))
+
+    errors = [error(F.lit(mean))] + [
+        error(F.lit(mean) + F.coalesce(F.col(f"ub{j}"), F.lit(0.0)) + F.coalesce(F.col(f"bb{j}"), F.lit(0.0)))
+        for j in range(m)
+    ]
+    row = scored.agg(*[e.alias(f"e{i}") for i, e in enumerate(errors)]).first()
+    return [float(row[f"e{i}"]) for i in range(m + 1)]
+
+
 def fit_rating_model(reviews: DataFrame, iterations: int = 2,
-                     regularizers: tuple[float | None, ...] = DEFAULT_REGULARIZERS,
+                     regularizers: tuple[float, ...] = DEFAULT_REGULARIZERS,
                      validation_share: float = VALIDATION_SHARE) -> RatingModel:
     """Fit the mean and the offsets on all valid reviews.
 
-    The regulariser is chosen by the error on a held-out share of the rated
-    pairs; the model is then refitted on all of them with that choice.
+    Every candidate regulariser is fitted on most rated pairs in the same
+    passes and scored on the held-out rest, next to the mean alone; the model
+    is then refitted on all pairs with the best choice.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
-    # Re-read and re-parsed in each step: a pruned Parquet scan is cheaper
-    # than writing the whole projection to the checkpoint folder.
+    if not regularizers:
+        raise ValueError("at least one regulariser is needed")
+    # Read and parsed from the source: a pruned Parquet scan is cheaper than
+    # writing the whole projection to the checkpoint folder.
     ratings = training_ratings(reviews)
-    best = regularizers[0]
-    if len(regularizers) > 1:
-        held = _validation_split(ratings, validation_share)
-        train, valid = ratings.where(~held), ratings.where(held)
-        train_summary = _summary(train)
-        errors = {reg: rmse(_model(train, train_summary, iterations, reg).predict(valid))
-                  for reg in regularizers}
-        best = min(regularizers, key=lambda reg: errors[reg])
-    return _model(ratings, _summary(ratings), iterations, best)
-
-
-def _model(ratings: DataFrame, summary, iterations: int, reg: float | None) -> RatingModel:
-    mean = float(summary["mean"])
-    if reg is None:
-        spark = ratings.sparkSession
+    regs = list(regularizers)
+    held = _validation_split(validation_share)
+    train, valid = ratings.where(~held), ratings.where(held)
+    train_summary = _summary(train)
+    users, shops = fit_offsets(train, float(train_summary["mean"]), iterations, regs)
+    errors = _validation_errors(valid, users, shops, train_summary, regs)
+    choice = min(range(len(errors)), key=lambda i: errors[i])
+    best = None if choice == 0 else regs[choice - 1]
+
+    summary = _summary(ratings)
+    spark = ratings.sparkSession
+    if best is None:
         users = spark.createDataFrame([], "user_id string, bias double, review_count bigint")
         shops = spark.createDataFrame([], "business_id string, bias double, review_count bigint")
     else:
-        users, shops = fit_offsets(ratings, mean, iterations, reg, reg)
-    return RatingModel(mean, float(summary["lo"]), float(summary["hi"]), int(summary["n"]), users, shops,
-                       reg)
+        users, shops = fit_offsets(ratings, float(summary["mean"]), iterations, [best])
+        users = users.select("user_id", F.col("b0").alias("bias"), "review_count")
+        shops = shops.select("business_id", F.col("b0").alias("bias"), "review_count")
+    return RatingModel(float(summary["mean"]), float(summary["lo"]), float(summary["hi"]), int(summary["n"]),
+                       users, shops, best)
 
 
 def rmse(scored: DataFrame, actual: str = "stars", predicted: str = "predicted_stars") -> float:
