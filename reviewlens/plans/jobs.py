@@ -214,14 +214,17 @@ def top_rated_job(review_lines: DataFrame, output_dir: str, quarantine_dir: str,
     ranking (business_id, avg_rating).
     """
     _refuse_all([review_lines], [output_dir, quarantine_dir])
-    best = _top_rated_from_lines(review_lines, quarantine_dir, k, sep)
+    ensure_checkpoint_dir(review_lines.sparkSession)
+    # The k rows feed both the size row and the ranking: materialize them once.
+    best = _top_rated_from_lines(review_lines, quarantine_dir, k, sep).checkpoint(eager=True)
     ranked = best.withColumn("_order", F.row_number().over(Window.orderBy(*rating_order())))
     size = best.agg(F.count(F.lit(1)).cast("float").alias("size"))
     size_row = size.select(F.lit(SIZE_LABEL).alias("key"), F.col("size").cast("string").alias("value"),
                            F.lit(0).alias("_order"))
     body = ranked.select(F.col("business_id").alias("key"), F.col("avg_rating").cast("string").alias("value"),
                          "_order")
-    lines = size_row.unionByName(body).orderBy("_order").select("key", "value")
+    # At most k + 1 lines: one ordered output file.
+    lines = size_row.unionByName(body).coalesce(1).sortWithinPartitions("_order").select("key", "value")
     write_delimited(lines, output_dir, TAB)
     return read_top_rated_output(review_lines.sparkSession, output_dir)
 
@@ -230,9 +233,10 @@ def read_top_rated_output(spark: SparkSession, output_dir: str) -> DataFrame:
     """The ranking written by `top_rated_job`, without its size row, best first."""
     rows = _read_delimited(spark, output_dir, ("business_id", "avg_rating"))
     rows = rows.where(F.col("business_id") != F.lit(SIZE_LABEL))
-    return rows.select("business_id", F.col("avg_rating").cast("float").alias("avg_rating")).orderBy(
-        *rating_order()
-    )
+    # The output holds at most k rows, so one task orders them.
+    return rows.select("business_id", F.col("avg_rating").cast("float").alias("avg_rating")).coalesce(
+        1
+    ).sortWithinPartitions(*rating_order())
 
 
 def top_rated_details_job(review_lines: DataFrame, business_lines: DataFrame, output_dir: str,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.stars import stars_value
-from reviewlens.functions.text import FIELD_SEPARATOR, split_fields
+from reviewlens.functions.text import FIELD_SEPARATOR, field_array, field_at, split_fields
 
 BUSINESS_FIELDS = ("business_id", "full_address", "categories")
 REVIEW_FIELDS = ("review_id", "user_id", "business_id", "stars")
@@ -33,12 +33,16 @@ def read_lines(spark: SparkSession, path: str | list[str], line_sep: str = "\n")
 
 def parse_fields(lines: DataFrame, names: tuple[str, ...], sep: str = FIELD_SEPARATOR,
                  keep_line: bool = False) -> DataFrame:
-    """Split the `line` column into the named positional fields."""
-    fields = split_fields(F.col(LINE), len(names), sep)
-    columns = [f.alias(n) for f, n in zip(fields, names)]
-    if keep_line:
-        columns = [F.col(LINE)] + columns
-    return lines.select(*columns)
+    """Split the `line` column into the named positional fields.
+
+    Each line is split once. The split array is produced by a generator (one
+    row per line), which Catalyst does not inline into later filters, so a
+    filter on the fields (a quarantine test, say) reuses the split instead of
+    repeating it for every field it mentions.
+    """
+    keep = [F.col(LINE)] if keep_line else []
+    split = lines.select(*keep, F.explode(F.array(field_array(F.col(LINE), sep))).alias("_fields"))
+    return split.select(*keep, *[field_at(F.col("_fields"), i).alias(n) for i, n in enumerate(names)])
 
 
 def parse_business_lines(lines: DataFrame, sep: str = FIELD_SEPARATOR) -> DataFrame:
