@@ -74,7 +74,9 @@ def _existing(spark: SparkSession, path: str, schema: T.StructType, buckets: lis
 
 
 def _write_buckets(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+    """Replace the touched buckets; each bucket is written by one task, as one file."""
+    (df.repartition(F.col("bucket")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(path))
 
 
 class ReviewState:
