@@ -103,35 +103,36 @@ def fit_offsets(ratings: DataFrame, mean: float, iterations: int,
     """Alternating offset updates for every regulariser in `regs` at once.
 
     Returns (users, businesses) tables with columns key, review_count and
-    b0..b{m-1}. The ratings are hash-partitioned by user once and kept for
-    the fit: user updates then aggregate without a shuffle, and user offsets
-    (aggregated on that partitioning and checkpointed with it) join back
-    without one. Business offsets are broadcast after a size check.
+    b0..b{m-1}. The parsed ratings are kept (memory, then local disk) for the
+    fit and stay in their scan partitioning: every offset aggregate combines
+    partially in each task before its shuffle, so a user or business holding
+    a third of all reviews never lands in one task. Offset tables are
+    broadcast after a size check; otherwise the joins shuffle and adaptive
+    execution splits skewed keys.
     """
     spark = ratings.sparkSession
     ensure_checkpoint_dir(spark)
     m = len(regs)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    by_user = (
+    centered = (
         ratings.select("user_id", "business_id", (F.col("stars") - F.lit(mean)).alias("r"))
-        .repartition(partitions, "user_id")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        shops = _offsets(by_user, "business_id", [F.col("r")] * m, regs).checkpoint(eager=True)
+        shops = _offsets(centered, "business_id", [F.col("r")] * m, regs).checkpoint(eager=True)
         users = None
         for step in range(iterations):
-            with_shop = by_user.join(broadcast_if_small(_renamed(shops, "business_id", "bb", m)),
-                                     "business_id", "left")
+            with_shop = centered.join(broadcast_if_small(_renamed(shops, "business_id", "bb", m)),
+                                      "business_id", "left")
             residuals = [F.col("r") - F.coalesce(F.col(f"bb{j}"), F.lit(0.0)) for j in range(m)]
             users = _offsets(with_shop, "user_id", residuals, regs).checkpoint(eager=True)
             if step == iterations - 1:
                 break
-            with_user = by_user.join(_renamed(users, "user_id", "ub", m), "user_id", "left")
+            with_user = centered.join(broadcast_if_small(_renamed(users, "user_id", "ub", m)),
+                                      "user_id", "left")
             residuals = [F.col("r") - F.coalesce(F.col(f"ub{j}"), F.lit(0.0)) for j in range(m)]
             shops = _offsets(with_user, "business_id", residuals, regs).checkpoint(eager=True)
     finally:
-        by_user.unpersist()
+        centered.unpersist()
     return users, shops
 
 
@@ -165,7 +166,7 @@ def _validation_errors(valid: DataFrame, users: DataFrame, shops: DataFrame, sum
     m = len(regs)
     mean, lo, hi = float(summary["mean"]), float(summary["lo"]), float(summary["hi"])
     scored = (valid.join(broadcast_if_small(_renamed(shops, "business_id", "bb", m)), "business_id", "left")
-              .join(_renamed(users, "user_id", "ub", m), "user_id", "left"))
+              .join(broadcast_if_small(_renamed(users, "user_id", "ub", m)), "user_id", "left"))
 
     def error(pred: Column) -> Column:
         clipped = F.least(F.greatest(pred, F.lit(lo)), F.lit(hi))

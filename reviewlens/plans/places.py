@@ -10,14 +10,15 @@ broadcast when the id set has been checked to be small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.operators.aggregates import average_by_key
+from reviewlens.functions.text import strip_controls
+from reviewlens.operators.aggregates import average_by_key, one_row_per_key
 from reviewlens.operators.joins import DEFAULT_BROADCAST_ROWS, semi_join
 from reviewlens.operators.projections import explode_categories, filter_address_contains, valid_ratings
-from reviewlens.operators.ranking import order_by_key, rating_order, top_k
-from reviewlens.plans.sql import category_items_sql, stars_value_sql
+from reviewlens.operators.ranking import order_by_key, rating_order, top_k, top_k_per_group
+from reviewlens.plans.sql import CHOSEN_BUSINESS_SQL, category_items_sql, stars_value_sql, strip_sql
 
 CATEGORY_PLACE = "Palo Alto"
 REVIEW_PLACE = "Stanford"
@@ -119,3 +120,51 @@ FROM (SELECT business_id, {stars_value_sql('stars')} AS v FROM reviews
 WHERE v IS NOT NULL
 GROUP BY business_id ORDER BY avg_rating DESC, business_id LIMIT 10
 """
+
+
+# --------------------------------------------------------------------------
+# Cities
+
+
+def city_of(address: Column) -> Column:
+    """The city of an address written `number street [unit], city, state zip`.
+
+    The second-to-last comma-separated part, stripped of characters up to
+    U+0020 and kept as written (case and accents matter). NULL for an
+    address with fewer than three parts.
+    """
+    parts = F.split(address, ",", -1)
+    return F.when(F.size(parts) >= 3, strip_controls(F.get(parts, F.size(parts) - 2)))
+
+
+def top_rated_per_city(reviews: DataFrame, businesses: DataFrame, k: int = 10) -> DataFrame:
+    """The k best-rated businesses of every city, ranked from 1.
+
+    Each business takes the city of its chosen row (the greatest
+    (full_address, categories)); businesses whose address names no city are
+    left out. Averages and order as in `top_rated`; the per-city top k is a
+    row_number window that Spark limits per city before the shuffle.
+    """
+    chosen = one_row_per_key(businesses, "business_id")
+    cities = chosen.select("business_id", city_of(F.col("full_address")).alias("city")).where(
+        F.col("city").isNotNull() & (F.col("city") != "")
+    )
+    ratings = average_by_key(valid_ratings(reviews, "business_id"), "business_id").drop("review_count")
+    ranked = top_k_per_group(cities.join(ratings, "business_id"), "city", k, rating_order())
+    return ranked.select("city", "rank", "business_id", "avg_rating")
+
+
+TOP_RATED_PER_CITY_SQL = f"""
+SELECT city, rank, business_id, avg_rating FROM (
+  SELECT c.city, a.business_id, a.avg_rating,
+         CAST(row_number() OVER (PARTITION BY c.city ORDER BY a.avg_rating DESC, a.business_id) AS INTEGER)
+           AS rank
+  FROM (SELECT business_id,
+               CASE WHEN len(p) >= 3 THEN {strip_sql('p[len(p) - 1]')} END AS city
+        FROM (SELECT business_id, string_split(full_address, ',') AS p FROM ({CHOSEN_BUSINESS_SQL}))) c
+  JOIN (SELECT business_id, CAST(avg(v) AS FLOAT) AS avg_rating
+        FROM (SELECT business_id, {stars_value_sql('stars')} AS v FROM reviews)
+        WHERE business_id IS NOT NULL AND v IS NOT NULL GROUP BY business_id) a USING (business_id)
+  WHERE c.city IS NOT NULL AND c.city <> '')
+WHERE rank <= 10
+"""

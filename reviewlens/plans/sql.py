@@ -51,3 +51,15 @@ SELECT business_id, full_address, categories FROM businesses
 QUALIFY row_number() OVER (PARTITION BY business_id
                            ORDER BY full_address DESC NULLS LAST, categories DESC NULLS LAST) = 1
 """
+
+
+# The current version of every review_id of the feed, kept only when it is an upsert.
+CURRENT_FEED_VERSION_SQL = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY review_id
+    ORDER BY updated_at DESC, received_at DESC, CAST(op = 'delete' AS INTEGER) DESC,
+             stars DESC NULLS LAST, user_id DESC NULLS LAST, business_id DESC NULLS LAST) AS rn
+  FROM review_feed)
+WHERE rn = 1 AND op = 'upsert'
+"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens import operators
-from reviewlens.plans import categories, estimates, jobs, model, places, quality, ratings
+from reviewlens.plans import categories, estimates, jobs, model, places, quality, ratings, trends
 from reviewlens.plans.sql import CHOSEN_BUSINESS_SQL, category_items_sql, fields_sql, stars_value_sql
 from reviewlens.session import fresh_dir
 from reviewlens.sources import lines, sinks
@@ -145,6 +145,14 @@ def top_rated_in_place(spark: SparkSession, tables_dir: str) -> DataFrame:
     return places.top_rated_in_place(_reviews(spark, tables_dir), _businesses(spark, tables_dir))
 
 
+def top_rated_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return places.top_rated_per_city(_reviews(spark, tables_dir), _businesses(spark, tables_dir))
+
+
+def monthly_review_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.monthly_review_trend(load(spark, tables_dir, "review_feed"))
+
+
 # Categories ----------------------------------------------------------------
 
 def average_rating_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:

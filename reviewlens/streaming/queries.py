@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.plans.places import UNIQUE_CATEGORIES_SQL
-from reviewlens.plans.sql import stars_value_sql
+from reviewlens.plans.sql import CURRENT_FEED_VERSION_SQL as _CURRENT_SQL, stars_value_sql
 from reviewlens.session import fresh_dir
 from reviewlens.streaming import jobs
 from reviewlens.streaming.feed import read_feed_stream
@@ -77,16 +77,6 @@ def streaming_unique_categories(spark: SparkSession, tables_dir: str) -> DataFra
 
 # Reference SQL (DuckDB, views named after the tables) for the final tables.
 
-_CURRENT_SQL = """
-SELECT * FROM (
-  SELECT *, row_number() OVER (
-    PARTITION BY review_id
-    ORDER BY updated_at DESC, received_at DESC, CAST(op = 'delete' AS INTEGER) DESC,
-             stars DESC NULLS LAST, user_id DESC NULLS LAST, business_id DESC NULLS LAST) AS rn
-  FROM review_feed)
-WHERE rn = 1 AND op = 'upsert'
-"""
-
 REVIEW_FEED_MERGE_SQL = f"SELECT review_id, user_id, business_id, stars, updated_at FROM ({_CURRENT_SQL})"
 
 STREAMING_RATING_UPSERT_SQL = f"""

@@ -29,7 +29,8 @@ ALL_QUERIES = [
     "category_business_counts_in_place", "top_rated_in_place", "average_rating_by_category",
     "top_rated_per_category", "approx_median_stars_by_category", "orphan_reviews", "businesses_without_reviews",
     "conflicting_business_records", "deduplicate_reviews", "invalid_review_stars",
-    "approx_distinct_reviewers_by_business", "approx_most_reviewed_businesses",
+    "approx_distinct_reviewers_by_business", "approx_most_reviewed_businesses", "top_rated_per_city",
+    "monthly_review_trend",
 ]
 
 

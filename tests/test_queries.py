@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import bag, duck, tables_dir
-from reviewlens.plans import categories, estimates, jobs, places, quality, ratings, tables
+from reviewlens.plans import categories, estimates, jobs, places, quality, ratings, tables, trends
 from reviewlens.streaming import queries as streaming
 
 CASES = [
@@ -40,6 +40,8 @@ CASES = [
     ("category_business_counts_in_place", tables.category_business_counts_in_place,
      places.CATEGORY_BUSINESS_COUNTS_IN_PLACE_SQL),
     ("top_rated_in_place", tables.top_rated_in_place, places.TOP_RATED_IN_PLACE_SQL),
+    ("top_rated_per_city", tables.top_rated_per_city, places.TOP_RATED_PER_CITY_SQL),
+    ("monthly_review_trend", tables.monthly_review_trend, trends.MONTHLY_REVIEW_TREND_SQL),
     ("average_rating_by_category", tables.average_rating_by_category, categories.AVERAGE_RATING_BY_CATEGORY_SQL),
     ("top_rated_per_category", tables.top_rated_per_category, categories.TOP_RATED_PER_CATEGORY_SQL),
     ("approx_median_stars_by_category", tables.approx_median_stars_by_category,
