@@ -1,8 +1,4 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the tables.
-
-The folder holding the sf0.001, sf0.01 and sf0.1 tables comes from the
-TEST_DATA_DIR environment variable.
-"""
+"""Shared fixtures: one local Spark session and a scratch folder per test."""
 
 from __future__ import annotations
 
@@ -10,18 +6,11 @@ import os
 import sys
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-TABLES = ("businesses", "reviews", "business_lines", "review_lines", "review_feed")
-
-
-def tables_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -33,7 +22,6 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -45,24 +33,3 @@ def spark():
 def scratch():
     """A new folder for one test's files."""
     return tempfile.mkdtemp(prefix="run-")
-
-
-def duck(scale: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.sql("SET TimeZone='UTC'")
-    for name in TABLES:
-        con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir(scale)}/{name}.parquet')")
-    return con
-
-
-def normalize(value):
-    if isinstance(value, float):
-        return round(value, 5)
-    if hasattr(value, "tzinfo") and getattr(value, "tzinfo", None) is not None:
-        return value.replace(tzinfo=None)
-    return value
-
-
-def bag(rows) -> list:
-    """Rows as a sorted list of tuples: a multiset comparison that ignores order."""
-    return sorted((tuple(normalize(v) for v in row) for row in rows), key=repr)

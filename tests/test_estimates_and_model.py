@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import bag, tables_dir
+from support import bag, tables_dir
 from reviewlens.plans import categories, estimates, model, ratings
 from reviewlens.plans.places import reviewers_in_place, unique_categories
 from reviewlens.plans.quality import deduplicate_reviews, invalid_review_stars

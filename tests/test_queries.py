@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import bag, duck, tables_dir
+from support import bag, duck, tables_dir
 from reviewlens.plans import categories, estimates, jobs, places, quality, ratings, tables, trends
 from reviewlens.streaming import queries as streaming
 

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import bag, tables_dir
+from support import bag, tables_dir
 from reviewlens.plans.places import unique_categories
 from reviewlens.streaming import jobs
 from reviewlens.streaming.feed import current_reviews, read_feed_stream
