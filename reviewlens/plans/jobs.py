@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -196,12 +198,28 @@ class TopRatedFolders:
 
 def _top_rated_from_lines(review_lines: DataFrame, quarantine_dir: str, k: int,
                           sep: str) -> DataFrame:
-    """Quarantine unusable review lines and return the top k (business_id, avg_rating)."""
+    """Quarantine unusable review lines and return the top k (business_id, avg_rating).
+
+    The lines are parsed once. What the quarantine and the averages need
+    (the raw line only for rejected lines, the id and value for the rest) is
+    kept on executor disk while both are computed; a lost block is rebuilt
+    from the text. The k result rows are checkpointed to the shared folder,
+    so the caller may use them as often as it likes.
+    """
+    spark = review_lines.sparkSession
+    ensure_checkpoint_dir(spark)
     parsed = parse_reviews_with_reasons(review_lines, sep)
-    write_quarantine(parsed.where(F.col("reason").isNotNull()), quarantine_dir)
-    valid = parsed.where(F.col("reason").isNull()).select("business_id", F.col("stars_value").alias("stars"))
-    averages = average_by_key(valid, "business_id").drop("review_count")
-    return top_k(averages, k, rating_order())
+    rejected = F.col("reason").isNotNull()
+    slim = parsed.select(
+        F.when(rejected, F.col("line")).alias("line"), "business_id", "stars_value", "reason"
+    ).persist(StorageLevel.DISK_ONLY)
+    try:
+        write_quarantine(slim.where(rejected), quarantine_dir)
+        valid = slim.where(~rejected).select("business_id", F.col("stars_value").alias("stars"))
+        averages = average_by_key(valid, "business_id").drop("review_count")
+        return top_k(averages, k, rating_order()).checkpoint(eager=True)
+    finally:
+        slim.unpersist()
 
 
 def top_rated_job(review_lines: DataFrame, output_dir: str, quarantine_dir: str, k: int = 10,
@@ -214,9 +232,8 @@ def top_rated_job(review_lines: DataFrame, output_dir: str, quarantine_dir: str,
     ranking (business_id, avg_rating).
     """
     _refuse_all([review_lines], [output_dir, quarantine_dir])
-    ensure_checkpoint_dir(review_lines.sparkSession)
-    # The k rows feed both the size row and the ranking: materialize them once.
-    best = _top_rated_from_lines(review_lines, quarantine_dir, k, sep).checkpoint(eager=True)
+    # The k rows are materialized; they feed both the size row and the ranking.
+    best = _top_rated_from_lines(review_lines, quarantine_dir, k, sep)
     ranked = best.withColumn("_order", F.row_number().over(Window.orderBy(*rating_order())))
     size = best.agg(F.count(F.lit(1)).cast("float").alias("size"))
     size_row = size.select(F.lit(SIZE_LABEL).alias("key"), F.col("size").cast("string").alias("value"),
