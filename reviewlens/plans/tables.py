@@ -153,6 +153,10 @@ def monthly_review_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.monthly_review_trend(load(spark, tables_dir, "review_feed"))
 
 
+def late_events_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.late_events_by_day(load(spark, tables_dir, "review_feed"))
+
+
 # Categories ----------------------------------------------------------------
 
 def average_rating_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Trends over the review feed: what the current reviews say, month by month."""
+"""Trends over the review feed: the current reviews month by month, and arrival lateness per day."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.stars import stars_value
 from reviewlens.plans.sql import CURRENT_FEED_VERSION_SQL, stars_value_sql
-from reviewlens.streaming.feed import current_reviews
-from reviewlens.streaming.jobs import utc_day
+from reviewlens.streaming.feed import FEED_COLUMNS, UPSERT, current_reviews
+from reviewlens.streaming.jobs import day_deadline, utc_day
 
 
 def monthly_review_trend(feed: DataFrame) -> DataFrame:
@@ -40,3 +40,34 @@ FROM (SELECT business_id, updated_at, CAST({stars_value_sql('stars')} AS DOUBLE)
 WHERE business_id IS NOT NULL
 GROUP BY ALL
 """
+
+
+def late_events_by_day(feed: DataFrame, lateness_hours: int = 48) -> DataFrame:
+    """Per UTC day of updated_at: how many upsert events arrived, and how many too late.
+
+    Exact redeliveries count once. An event is late when its received_at is
+    after the end of its day plus `lateness_hours`, the rule by which the
+    daily statistics drop it. max_delay_hours is the longest arrival delay
+    (received_at minus updated_at) of the day's events, in hours.
+    """
+    events = feed.select(*FEED_COLUMNS).distinct().where(
+        (F.col("op") == F.lit(UPSERT)) & F.col("business_id").isNotNull()
+    )
+    day = utc_day(F.col("updated_at"))
+    late = F.col("received_at") > day_deadline(day, lateness_hours)
+    delay = (F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("updated_at"))) / F.lit(3.6e9)
+    return events.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("event_count"),
+        F.count(F.when(late, F.lit(1))).alias("late_count"),
+        F.max(delay).alias("max_delay_hours"),
+    )
+
+
+LATE_EVENTS_BY_DAY_SQL = """
+SELECT CAST(to_timestamp(d * 86400) AS DATE) AS day, count(*) AS event_count,
+       count(*) FILTER (WHERE epoch_us(received_at) > ((d + 1) * 86400 + 48 * 3600) * 1000000) AS late_count,
+       max((epoch_us(received_at) - epoch_us(updated_at)) / 3.6e9) AS max_delay_hours
+FROM (SELECT DISTINCT *, floor(epoch(updated_at) / 86400) AS d FROM review_feed)
+WHERE op = 'upsert' AND business_id IS NOT NULL
+GROUP BY d
+"""

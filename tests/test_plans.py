@@ -30,7 +30,7 @@ ALL_QUERIES = [
     "top_rated_per_category", "approx_median_stars_by_category", "orphan_reviews", "businesses_without_reviews",
     "conflicting_business_records", "deduplicate_reviews", "invalid_review_stars",
     "approx_distinct_reviewers_by_business", "approx_most_reviewed_businesses", "top_rated_per_city",
-    "monthly_review_trend",
+    "monthly_review_trend", "late_events_by_day",
 ]
 
 

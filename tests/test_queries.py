@@ -42,6 +42,7 @@ CASES = [
     ("top_rated_in_place", tables.top_rated_in_place, places.TOP_RATED_IN_PLACE_SQL),
     ("top_rated_per_city", tables.top_rated_per_city, places.TOP_RATED_PER_CITY_SQL),
     ("monthly_review_trend", tables.monthly_review_trend, trends.MONTHLY_REVIEW_TREND_SQL),
+    ("late_events_by_day", tables.late_events_by_day, trends.LATE_EVENTS_BY_DAY_SQL),
     ("average_rating_by_category", tables.average_rating_by_category, categories.AVERAGE_RATING_BY_CATEGORY_SQL),
     ("top_rated_per_category", tables.top_rated_per_category, categories.TOP_RATED_PER_CATEGORY_SQL),
     ("approx_median_stars_by_category", tables.approx_median_stars_by_category,
