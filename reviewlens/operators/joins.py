@@ -37,18 +37,28 @@ def key_set(df: DataFrame, key: str) -> DataFrame:
 
 
 def semi_join(df: DataFrame, keys: DataFrame, on: str, how: str = "left_semi",
-              max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+              max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+              distinct_keys: bool = False) -> DataFrame:
     """Rows of `df` whose `on` value is (left_semi) or is not (left_anti) in `keys`.
 
-    Duplicate keys never multiply rows. The key set is broadcast when its
-    size has been checked to be at most `max_broadcast_rows`; pass None to
-    leave the choice to the planner.
+    Duplicate keys never multiply rows. The distinct key set is broadcast
+    when its size has been checked to be at most `max_broadcast_rows`; pass
+    None to leave the choice to the planner. Otherwise both sides shuffle on
+    the key. The key column then goes in as it is, so that adaptive execution
+    can split a key holding a large share of `df` over several tasks (it
+    cannot split a join whose other side is an aggregate). Pass
+    `distinct_keys=True` when `keys` itself is the skewed side, such as the
+    business ids of all reviews: partial aggregation then collapses a hot key
+    before the shuffle.
     """
     if how not in ("left_semi", "left_anti"):
         raise ValueError("how must be left_semi or left_anti")
-    build = key_set(keys, on)
+    column = keys.select(on).where(F.col(on).isNotNull())
     if max_broadcast_rows is not None:
-        build = broadcast_if_small(build, max_broadcast_rows)
+        distinct = column.distinct()
+        if fits_in(distinct, max_broadcast_rows):
+            return df.join(F.broadcast(distinct), on, how).select(*df.columns)
+    build = column.distinct() if distinct_keys else column
     return df.join(build, on, how).select(*df.columns)
 
 

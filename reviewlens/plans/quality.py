@@ -31,8 +31,8 @@ def businesses_without_reviews(businesses: DataFrame, reviews: DataFrame,
     per task), so a business holding a third of all reviews costs one row.
     """
     ids = key_set(businesses, "business_id")
-    return semi_join(ids, key_set(reviews, "business_id"), "business_id", how="left_anti",
-                     max_broadcast_rows=max_broadcast_rows)
+    return semi_join(ids, reviews, "business_id", how="left_anti",
+                     max_broadcast_rows=max_broadcast_rows, distinct_keys=True)
 
 
 def conflicting_business_records(businesses: DataFrame) -> DataFrame:

@@ -91,3 +91,36 @@ def test_attach_details_reuses_the_aggregate_partitioning(spark, d):
     # One exchange per aggregate and none added for the join.
     assert "SortMergeJoin" in plan
     assert plan.count("Exchange hashpartitioning(business_id") == 2
+
+
+def test_shuffled_semi_join_splits_a_hot_key(spark):
+    from pyspark.sql import functions as F
+    from reviewlens.operators import semi_join
+    # Made-up reviews: a third of 300,000 rows name one business.
+    reviews = spark.range(300_000).select(
+        F.col("id").cast("string").alias("review_id"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 5000).cast("string"))
+        .alias("business_id"),
+    )
+    keys = spark.range(5000).select(F.col("id").cast("string").alias("business_id")).union(
+        spark.createDataFrame([("hot",)], "business_id string"))
+    # With 8 shuffle partitions a third of the rows is exactly five times the
+    # median partition, the skew factor; a wider shuffle, as on a cluster, exceeds it.
+    settings = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64KB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64KB",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        df = semi_join(reviews, keys, "business_id", max_broadcast_rows=0)
+        plan = executed_plan(df)
+        assert df.count() == 300_000
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert "SortMergeJoin" in plan and "skew=true" in plan
