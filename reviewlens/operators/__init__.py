@@ -10,7 +10,14 @@ from reviewlens.operators.projections import (
     reviewer_ratings,
     valid_ratings,
 )
-from reviewlens.operators.ranking import order_by_key, rating_order, top_k, top_k_per_group, top_k_ranked
+from reviewlens.operators.ranking import (
+    order_by_key,
+    rating_order,
+    top_k,
+    top_k_by,
+    top_k_per_group,
+    top_k_ranked,
+)
 
 __all__ = [
     "attach_details",
@@ -30,6 +37,7 @@ __all__ = [
     "reviewer_ratings",
     "semi_join",
     "top_k",
+    "top_k_by",
     "top_k_per_group",
     "top_k_ranked",
     "valid_ratings",

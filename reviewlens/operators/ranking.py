@@ -19,19 +19,24 @@ def rating_order(score: str = "avg_rating", key: str = "business_id") -> list[Co
     return [F.col(score).desc(), F.col(key).asc()]
 
 
-def top_k(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
+def top_k_by(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
     """The first k rows of `df` in `order`; all rows if there are fewer."""
     if k < 0:
         raise ValueError("k must not be negative")
     return df.orderBy(*order).limit(k)
 
 
+def top_k(df: DataFrame, score: str = "avg_rating", key: str = "business_id", k: int = 10) -> DataFrame:
+    """The k rows with the highest `score`, ties to the smaller `key` by bytes."""
+    return top_k_by(df, k, rating_order(score, key))
+
+
 def top_k_ranked(df: DataFrame, k: int, order: list[Column], rank_name: str = "rank") -> DataFrame:
-    """`top_k` with a 1-based rank column numbering the rows in `order`.
+    """`top_k_by` with a 1-based rank column numbering the rows in `order`.
 
     The rank window runs over at most k rows, the output of the top-k.
     """
-    best = top_k(df, k, order)
+    best = top_k_by(df, k, order)
     return best.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)))
 
 

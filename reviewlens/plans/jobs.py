@@ -47,8 +47,7 @@ def _reason(*checks: tuple[Column, str]) -> Column:
 
 def _refuse_all(inputs: list[DataFrame], folders: list[str]) -> None:
     for df in inputs:
-        for folder in folders:
-            refuse_input_overlap(df, folder)
+        refuse_input_overlap(df, *folders)
 
 
 # --------------------------------------------------------------------------
@@ -217,7 +216,7 @@ def _top_rated_from_lines(review_lines: DataFrame, quarantine_dir: str, k: int,
         write_quarantine(slim.where(rejected), quarantine_dir)
         valid = slim.where(~rejected).select("business_id", F.col("stars_value").alias("stars"))
         averages = average_by_key(valid, "business_id").drop("review_count")
-        return top_k(averages, k, rating_order()).checkpoint(eager=True)
+        return top_k(averages, k=k).checkpoint(eager=True)
     finally:
         slim.unpersist()
 

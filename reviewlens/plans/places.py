@@ -81,7 +81,7 @@ def top_rated_in_place(reviews: DataFrame, businesses: DataFrame, needle: str =
     """
     matched = reviews_of_matching_businesses(reviews, businesses, needle, max_broadcast_rows)
     averages = average_by_key(valid_ratings(matched, "business_id"), "business_id").drop("review_count")
-    return top_k(averages, k, rating_order())
+    return top_k(averages, k=k)
 
 
 _PLACE_IDS = "SELECT DISTINCT business_id FROM businesses WHERE contains(full_address, '{needle}')"

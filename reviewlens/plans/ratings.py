@@ -37,7 +37,7 @@ def top_rated(reviews: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     There is no minimum review count: one 5.0 review outranks many 4.9s.
     """
     averages = average_rating_by_business(reviews).drop("review_count")
-    return top_k(averages, k, rating_order())
+    return top_k(averages, k=k)
 
 
 def top_k_rated(reviews: DataFrame, k: int = 25) -> DataFrame:
@@ -49,7 +49,7 @@ def top_k_rated(reviews: DataFrame, k: int = 25) -> DataFrame:
 def top_rated_min_reviews(reviews: DataFrame, k: int = DEFAULT_K, min_reviews: int = 5) -> DataFrame:
     """Top k among businesses with at least `min_reviews` valid reviews."""
     averages = average_rating_by_business(reviews).where(F.col("review_count") >= min_reviews)
-    return top_k(averages, k, rating_order()).select("business_id", "review_count", "avg_rating")
+    return top_k(averages, k=k).select("business_id", "review_count", "avg_rating")
 
 
 def top_rated_result_size(reviews: DataFrame, k: int = DEFAULT_K) -> DataFrame:

@@ -28,15 +28,19 @@ def delimited_line(columns: list[str | Column], sep: str = TAB) -> Column:
     return F.concat_ws(sep, *[as_text(c) for c in cols]).alias("value")
 
 
-def refuse_input_overlap(df: DataFrame, path: str) -> None:
-    """Raise before anything is deleted if `path` holds a file `df` reads."""
+def refuse_input_overlap(df: DataFrame, *paths: str) -> None:
+    """Raise before anything is deleted if one of `paths` holds a file `df` reads.
+
+    The input files are listed once, whatever the number of paths.
+    """
     spark = df.sparkSession
-    target = fs.qualify(spark, path)
+    targets = [(path, fs.qualify(spark, path)) for path in paths]
     for source in df.inputFiles():
-        if fs.is_inside(fs.normalize_uri(source), target):
-            raise OutputHoldsInputError(
-                f"output folder {path} holds input file {source}; refusing to replace it"
-            )
+        for path, target in targets:
+            if fs.is_inside(fs.normalize_uri(source), target):
+                raise OutputHoldsInputError(
+                    f"output folder {path} holds input file {source}; refusing to replace it"
+                )
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = TAB) -> None:

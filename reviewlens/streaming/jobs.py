@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reviewlens.functions.stars import stars_value
 from reviewlens.functions.text import contains_literal
 from reviewlens.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, key_set
-from reviewlens.operators.projections import explode_categories
+from reviewlens.operators.projections import explode_categories, filter_address_contains
 from reviewlens.operators.ranking import rating_order, top_k
 from reviewlens.streaming.feed import DELETE, FEED_COLUMNS, UPSERT
 from reviewlens.streaming.upsert import (
@@ -82,7 +82,7 @@ def feed_batch_handler(tables: FeedTables, keep_ratings: bool = False, k: int |
         finally:
             merged.unpersist()
         if k is not None:
-            best = top_k(ratings_of(tables.ratings, batch.sparkSession).drop("review_count"), k, rating_order())
+            best = top_k(ratings_of(tables.ratings, batch.sparkSession).drop("review_count"), k=k)
             best.write.mode("overwrite").parquet(f"{tables.top}/batch_id={batch_id}")
 
     return handle
@@ -132,8 +132,8 @@ def reviewers_in_place_stream(feed_stream: DataFrame, businesses: DataFrame, out
     late rows (a redelivery repeats the original's received_at). Deletes and
     later edits never retract a written row.
     """
-    ids = businesses.where(contains_literal(F.col("full_address"), needle))
-    ids = broadcast_if_small(key_set(ids, "business_id"), max_broadcast_rows)
+    ids = broadcast_if_small(key_set(filter_address_contains(businesses, needle), "business_id"),
+                             max_broadcast_rows)
     upserts = feed_stream.where(F.col("op") == F.lit(UPSERT))
     matched = upserts.join(ids, "business_id", "left_semi")
     distinct = matched.withWatermark("received_at", dedupe_delay).dropDuplicatesWithinWatermark(
