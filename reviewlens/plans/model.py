@@ -36,7 +36,13 @@ from reviewlens.session import ensure_checkpoint_dir
 
 @dataclass
 class RatingModel:
-    """Fitted offsets; `predict` scores any (user_id, business_id) pairs."""
+    """Fitted tendencies; `predict` scores any (user_id, business_id) pairs.
+
+    `users` and `businesses` hold each id's offset. When `regularizer` is
+    None the mean alone predicted held-out stars best: the offsets are then
+    reported (fitted with the strongest candidate regulariser) but not
+    applied by `predict`.
+    """
 
     mean: float
     lowest: float
@@ -44,13 +50,19 @@ class RatingModel:
     review_count: int
     users: DataFrame       # user_id, bias, review_count
     businesses: DataFrame  # business_id, bias, review_count
-    regularizer: float | None = None  # None: the mean alone predicted best
+    regularizer: float | None = None
+
+    @property
+    def uses_offsets(self) -> bool:
+        return self.regularizer is not None
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """`pairs` with `predicted_stars` added, clipped to the observed star range.
 
         Unknown users or businesses get offset 0.
         """
+        if not self.uses_offsets:
+            return pairs.withColumn("predicted_stars", F.lit(self.mean))
         users = broadcast_if_small(self.users.select("user_id", F.col("bias").alias("_ub")))
         shops = broadcast_if_small(self.businesses.select("business_id", F.col("bias").alias("_bb")))
         scored = pairs.join(users, "user_id", "left").join(shops, "business_id", "left")
@@ -59,16 +71,23 @@ class RatingModel:
         return scored.withColumn("predicted_stars", clipped).drop("_ub", "_bb")
 
     def parameters(self) -> DataFrame:
-        """All parameters as rows: kind ('global', 'user', 'business'), id, bias, review_count."""
+        """All parameters as rows.
+
+        kind ('global', 'user', 'business'), id, bias (the mean for the global
+        row, the offset otherwise), review_count, and in_use: whether
+        `predict` applies the row (the offsets only when they beat the mean
+        on held-out pairs).
+        """
         spark = self.users.sparkSession
         head = spark.createDataFrame(
-            [("global", None, float(self.mean), int(self.review_count))],
-            "kind string, id string, bias double, review_count bigint",
+            [("global", None, float(self.mean), int(self.review_count), True)],
+            "kind string, id string, bias double, review_count bigint, in_use boolean",
         )
+        in_use = F.lit(self.uses_offsets)
         users = self.users.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "bias",
-                                  "review_count")
+                                  "review_count", in_use.alias("in_use"))
         shops = self.businesses.select(F.lit("business").alias("kind"), F.col("business_id").alias("id"),
-                                       "bias", "review_count")
+                                       "bias", "review_count", in_use.alias("in_use"))
         return head.unionByName(users).unionByName(shops)
 
 
@@ -206,14 +225,12 @@ def fit_rating_model(reviews: DataFrame, iterations: int = 2,
     best = None if choice == 0 else regs[choice - 1]
 
     summary = _summary(ratings)
-    spark = ratings.sparkSession
-    if best is None:
-        users = spark.createDataFrame([], "user_id string, bias double, review_count bigint")
-        shops = spark.createDataFrame([], "business_id string, bias double, review_count bigint")
-    else:
-        users, shops = fit_offsets(ratings, float(summary["mean"]), iterations, [best])
-        users = users.select("user_id", F.col("b0").alias("bias"), "review_count")
-        shops = shops.select("business_id", F.col("b0").alias("bias"), "review_count")
+    # The tendencies are reported either way; without a winning regulariser
+    # they are the most strongly shrunk ones, and `predict` leaves them out.
+    reported = max(regs) if best is None else best
+    users, shops = fit_offsets(ratings, float(summary["mean"]), iterations, [reported])
+    users = users.select("user_id", F.col("b0").alias("bias"), "review_count")
+    shops = shops.select("business_id", F.col("b0").alias("bias"), "review_count")
     return RatingModel(float(summary["mean"]), float(summary["lo"]), float(summary["hi"]), int(summary["n"]),
                        users, shops, best)
 

@@ -72,14 +72,18 @@ def held_out_scores(reviews):
     train, test = rated.where(~held_out), rated.where(held_out)
     fitted = model.fit_rating_model(train.withColumn("stars", F.col("stars").cast("string")))
     baseline = test.withColumn("predicted_stars", F.lit(fitted.mean))
-    return fitted, model.rmse(fitted.predict(test)), model.rmse(baseline)
+    return fitted, model.rmse(fitted.predict(test)), model.rmse(baseline), train
 
 
 def test_model_is_no_worse_than_the_mean_on_held_out_reviews(spark, reviews):
-    fitted, error, baseline = held_out_scores(reviews)
+    fitted, error, baseline, rated = held_out_scores(reviews)
     assert error <= baseline + 1e-3
     params = fitted.parameters()
-    assert params.where("kind = 'global'").count() == 1
+    assert params.where("kind = 'global' AND in_use").count() == 1
+    assert params.where("kind = 'business'").count() == rated.select("business_id").distinct().count()
+    assert params.where("kind = 'user'").count() == rated.select("user_id").distinct().count()
+    assert {r.in_use for r in params.where("kind <> 'global'").select("in_use").distinct().collect()} == {
+        fitted.uses_offsets}
 
 
 def test_model_learns_planted_tendencies(spark):
@@ -95,7 +99,7 @@ def test_model_learns_planted_tendencies(spark):
     reviews = pairs.select(F.monotonically_increasing_id().cast("string").alias("review_id"), "user_id",
                            "business_id", F.least(F.greatest(stars, F.lit(1.0)), F.lit(5.0)).cast("string")
                            .alias("stars"))
-    fitted, error, baseline = held_out_scores(reviews)
+    fitted, error, baseline, _ = held_out_scores(reviews)
     assert fitted.regularizer is not None
     assert error < 0.75 * baseline
 
