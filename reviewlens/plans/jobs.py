@@ -10,6 +10,7 @@ are refused before anything is written or deleted.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -45,6 +46,24 @@ def _reason(*checks: tuple[Column, str]) -> Column:
     return expr
 
 
+@contextmanager
+def _parsed_once(parsed: DataFrame, keep_line_when: Column | None = None):
+    """`parsed` kept on executor disk while several outputs are written from it.
+
+    Splitting and validating a line costs far more than reading it back from
+    local disk, so each job parses its input once. With `keep_line_when` the
+    raw line is kept only for rows that may be quarantined. A lost block is
+    rebuilt from the input.
+    """
+    if keep_line_when is not None:
+        parsed = parsed.withColumn("line", F.when(keep_line_when, F.col("line")))
+    kept = parsed.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def _refuse_all(inputs: list[DataFrame], folders: list[str]) -> None:
     for df in inputs:
         refuse_input_overlap(df, *folders)
@@ -87,9 +106,10 @@ def ingest_business_lines(lines: DataFrame, table_dir: str, quarantine_dir: str,
     the same input writes the same rows. Returns the written table.
     """
     _refuse_all([lines], [table_dir, quarantine_dir])
-    parsed = parse_business_with_reasons(lines, sep)
-    write_quarantine(parsed.where(F.col("reason").isNotNull()), quarantine_dir)
-    parsed.where(F.col("reason").isNull()).select(*BUSINESS_FIELDS).write.mode("overwrite").parquet(table_dir)
+    rejected = F.col("reason").isNotNull()
+    with _parsed_once(parse_business_with_reasons(lines, sep), rejected) as parsed:
+        write_quarantine(parsed.where(rejected), quarantine_dir)
+        parsed.where(~rejected).select(*BUSINESS_FIELDS).write.mode("overwrite").parquet(table_dir)
     return lines.sparkSession.read.parquet(table_dir)
 
 
@@ -101,11 +121,10 @@ def ingest_review_lines(lines: DataFrame, table_dir: str, quarantine_dir: str,
     user_id stays NULL. Returns the written table.
     """
     _refuse_all([lines], [table_dir, quarantine_dir])
-    parsed = parse_reviews_with_reasons(lines, sep)
-    write_quarantine(parsed.where(F.col("reason").isNotNull()), quarantine_dir)
-    parsed.where(F.col("reason").isNull()).select(*REVIEW_FIELDS, "stars_value").write.mode(
-        "overwrite"
-    ).parquet(table_dir)
+    rejected = F.col("reason").isNotNull()
+    with _parsed_once(parse_reviews_with_reasons(lines, sep), rejected) as parsed:
+        write_quarantine(parsed.where(rejected), quarantine_dir)
+        parsed.where(~rejected).select(*REVIEW_FIELDS, "stars_value").write.mode("overwrite").parquet(table_dir)
     return lines.sparkSession.read.parquet(table_dir)
 
 
@@ -127,11 +146,12 @@ def unique_categories_job(lines: DataFrame, output_dir: str, quarantine_dir: str
         (F.col("full_address").isNull(), "missing full_address"),
         (in_place & F.col("categories").isNull(), "missing categories"),
     )
-    parsed = parsed.withColumn("reason", reason)
-    write_quarantine(parsed.where(F.col("reason").isNotNull()), quarantine_dir)
-    kept = parsed.where(F.col("reason").isNull() & in_place)
-    categories = explode_categories(kept).select("category").distinct().orderBy("category")
-    write_delimited(categories, output_dir)
+    rejected = F.col("reason").isNotNull()
+    with _parsed_once(parsed.withColumn("reason", reason).withColumn("in_place", in_place), rejected) as kept:
+        write_quarantine(kept.where(rejected), quarantine_dir)
+        usable = kept.where(~rejected & F.col("in_place"))
+        categories = explode_categories(usable).select("category").distinct().orderBy("category")
+        write_delimited(categories, output_dir)
     written = lines.sparkSession.read.text(output_dir).withColumnRenamed("value", "category")
     return written.orderBy("category")
 
@@ -159,20 +179,22 @@ def reviewers_in_place_job(review_lines: DataFrame, business_lines: DataFrame, o
     matching = business.where(
         F.col("reason").isNull() & contains_literal(F.col("full_address"), needle)
     )
-    reviews = parse_fields(review_lines, REVIEW_FIELDS, sep, keep_line=True)
-    with_id = reviews.where(F.col("business_id").isNotNull())
-    matched = semi_join(with_id, matching, "business_id", max_broadcast_rows=max_broadcast_rows)
-
-    rejected_reviews = reviews.where(F.col("business_id").isNull()).select(
-        "line", F.lit("missing business_id").alias("reason")
-    ).unionByName(matched.where(F.col("stars").isNull()).select(
-        "line", F.lit("missing stars").alias("reason")
-    ))
-    write_quarantine(business.where(F.col("reason").isNotNull()), f"{quarantine_dir}/business_lines")
-    write_quarantine(rejected_reviews, f"{quarantine_dir}/review_lines")
-
-    rows = matched.where(F.col("stars").isNotNull()).select("user_id", "stars")
-    write_delimited(rows, output_dir, TAB)
+    parsed = parse_fields(review_lines, REVIEW_FIELDS, sep, keep_line=True)
+    # Parsed once and kept on executor disk for the quarantine and the output;
+    # the raw line is kept only where a line may be quarantined.
+    unusable = F.col("business_id").isNull() | F.col("stars").isNull()
+    with _parsed_once(parsed.select("line", "user_id", "business_id", "stars"), unusable) as reviews:
+        with_id = reviews.where(F.col("business_id").isNotNull())
+        matched = semi_join(with_id, matching, "business_id", max_broadcast_rows=max_broadcast_rows)
+        rejected_reviews = reviews.where(F.col("business_id").isNull()).select(
+            "line", F.lit("missing business_id").alias("reason")
+        ).unionByName(matched.where(F.col("stars").isNull()).select(
+            "line", F.lit("missing stars").alias("reason")
+        ))
+        write_quarantine(business.where(F.col("reason").isNotNull()), f"{quarantine_dir}/business_lines")
+        write_quarantine(rejected_reviews, f"{quarantine_dir}/review_lines")
+        rows = matched.where(F.col("stars").isNotNull()).select("user_id", "stars")
+        write_delimited(rows, output_dir, TAB)
     return _read_delimited(review_lines.sparkSession, output_dir, ("user_id", "stars"))
 
 
@@ -207,18 +229,13 @@ def _top_rated_from_lines(review_lines: DataFrame, quarantine_dir: str, k: int,
     """
     spark = review_lines.sparkSession
     ensure_checkpoint_dir(spark)
-    parsed = parse_reviews_with_reasons(review_lines, sep)
+    parsed = parse_reviews_with_reasons(review_lines, sep).select("line", "business_id", "stars_value", "reason")
     rejected = F.col("reason").isNotNull()
-    slim = parsed.select(
-        F.when(rejected, F.col("line")).alias("line"), "business_id", "stars_value", "reason"
-    ).persist(StorageLevel.DISK_ONLY)
-    try:
+    with _parsed_once(parsed, rejected) as slim:
         write_quarantine(slim.where(rejected), quarantine_dir)
         valid = slim.where(~rejected).select("business_id", F.col("stars_value").alias("stars"))
         averages = average_by_key(valid, "business_id").drop("review_count")
         return top_k(averages, k=k).checkpoint(eager=True)
-    finally:
-        slim.unpersist()
 
 
 def top_rated_job(review_lines: DataFrame, output_dir: str, quarantine_dir: str, k: int = 10,
@@ -304,7 +321,10 @@ def _details_stage(spark: SparkSession, business_lines: DataFrame, folders: TopR
     candidates = complete.join(F.broadcast(stored.select("business_id")), "business_id", "left_semi")
     details = one_row_per_key(candidates, "business_id")
     joined = attach_details(stored, details, "business_id", broadcast_details=True)
-    ordered = joined.select("business_id", "full_address", "categories", "avg_rating").orderBy("business_id")
+    # At most k rows: one task orders them.
+    ordered = joined.select("business_id", "full_address", "categories", "avg_rating").coalesce(
+        1
+    ).sortWithinPartitions("business_id")
     # Materialize the k rows in the shared checkpoint folder: the result then
     # outlives the stored ratings, and text fields holding a TAB need no
     # parsing back from the written lines.
@@ -329,7 +349,7 @@ def read_top_rated_details_output(spark: SparkSession, output_dir: str) -> DataF
         F.array_join(F.slice(parts, 3, size - 3), TAB).alias("categories"),
         F.get(parts, size - 1).cast("float").alias("avg_rating"),
     )
-    return rows.orderBy("business_id")
+    return rows.coalesce(1).sortWithinPartitions("business_id")
 
 
 def stage_top_ratings(review_lines: DataFrame, stage_dir: str, quarantine_dir: str, k: int = 10,
