@@ -10,7 +10,7 @@ pass e.g. `{"processingTime": "1 minute"}` for a continuously running job.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -244,11 +244,14 @@ def open_days(feed: DataFrame, watermark: datetime | None, lateness_hours: int =
 
     When a bounded input has been fully processed, days whose end lies after
     the final watermark are still open; their rows are computed from the same
-    events with the same rules, reading only the tail of the feed.
+    events with the same rules. Their events are younger than the watermark
+    less one day, a predicate on updated_at that Parquet statistics use to
+    skip the rest of the feed.
     """
-    stats = daily_review_stats(feed, lateness_hours)
     if watermark is None:
-        return stats
+        return daily_review_stats(feed, lateness_hours)
+    tail = feed.where(F.col("updated_at") > F.lit(watermark - timedelta(days=1)))
+    stats = daily_review_stats(tail, lateness_hours)
     day_end = F.timestamp_seconds((F.unix_date(F.col("day")).cast("long") + F.lit(1)) * F.lit(86400))
     return stats.where(day_end > F.lit(watermark))
 
