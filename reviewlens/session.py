@@ -16,15 +16,15 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
-# Settings the library relies on: UTC day boundaries, adaptive execution
-# (runtime re-planning, skew splitting, partition coalescing) and dynamic
-# partition overwrite for the incremental upserts of the streaming jobs.
+# Settings the library relies on: UTC rendering of timestamps and adaptive
+# execution (runtime re-planning, skew splitting, partition coalescing). Day
+# boundaries are computed in UTC whatever the session time zone, and the
+# streaming upserts ask for dynamic partition overwrite on their own writes.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }
 
