@@ -231,3 +231,33 @@ def test_write_delimited_keeps_columns_aligned(spark, scratch):
     assert sorted(output_lines(f"{scratch}/out")) == sorted(["a\t\tc", "\tb\t", "x\"y\t\t z "])
     write_delimited(df.where(F.col("p") == "a"), f"{scratch}/out", "::")
     assert output_lines(f"{scratch}/out") == ["a::::c"]
+
+
+def test_business_line_without_categories(spark, scratch):
+    # Made-up lines: b1 has an empty last field, so it has no categories.
+    business = write_file(scratch, "business.txt", "b1::Stanford::\nb2::1 Elm St, Austin::List(A)\n")
+    review = write_file(scratch, "review.txt", "r1::u1::b1::4.0\nr2::u2::b1::bad\nr3::u3::b2::5\nr4::u4::b7\n")
+    rows = jobs.reviewers_in_place_job(read_lines(spark, review), read_lines(spark, business),
+                                       f"{scratch}/q2", f"{scratch}/q2_bad")
+    # The reviewers job needs only the address; bad stars are passed on verbatim.
+    assert sorted(tuple(r) for r in rows.collect()) == [("u1", "4.0"), ("u2", "bad")]
+    jobs.top_rated_details_job(read_lines(spark, review), read_lines(spark, business), f"{scratch}/q4",
+                               f"{scratch}/q4_bad", f"{scratch}/q4_stage")
+    assert output_lines(f"{scratch}/q4") == ["b1\t\t\t4.0", "b2\t1 Elm St, Austin\tList(A)\t5.0"]
+    business_bad = {r.line: r.reason for r in spark.read.parquet(f"{scratch}/q4_bad/business_lines").collect()}
+    assert business_bad == {"b1::Stanford::": "missing categories"}
+    review_bad = {r.line: r.reason for r in spark.read.parquet(f"{scratch}/q4_bad/review_lines").collect()}
+    assert review_bad == {"r2::u2::b1::bad": "invalid stars", "r4::u4::b7": "missing stars"}
+
+
+def test_top_rated_job_without_reviews(spark, scratch):
+    empty = write_file(scratch, "review.txt", "")
+    result = jobs.top_rated_job(read_lines(spark, empty), f"{scratch}/q3", f"{scratch}/q3_bad")
+    assert output_lines(f"{scratch}/q3") == ["Tree Map Size = \t0.0"]
+    assert result.count() == 0
+
+
+def test_fewer_than_k_businesses_give_a_smaller_size_row(spark, scratch):
+    review = write_file(scratch, "review.txt", "r1::u1::b9::4\nr2::u1::b10::4\nr3::u2::b9::5\n")
+    jobs.top_rated_job(read_lines(spark, review), f"{scratch}/q3", f"{scratch}/q3_bad")
+    assert output_lines(f"{scratch}/q3") == ["Tree Map Size = \t2.0", "b9\t4.5", "b10\t4.0"]
