@@ -360,7 +360,7 @@ def stage_top_ratings(review_lines: DataFrame, stage_dir: str, quarantine_dir: s
     write_delimited(best, stage_dir, FIELD_SEPARATOR)
 
 
-# Reference SQL over the raw line tables (DuckDB, views named after the tables).
+# Expected-result SQL over the raw line tables (DuckDB, views named after the tables).
 
 _BL = fields_sql("line", 3)
 _RL = fields_sql("line", 4)

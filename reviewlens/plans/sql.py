@@ -1,6 +1,6 @@
-"""SQL fragments shared by the reference queries that test the plans.
+"""SQL fragments shared by the DuckDB statements that state what each query returns.
 
-The reference queries are plain DuckDB SQL over views named after the tables
+These statements are plain DuckDB SQL over views named after the tables
 (businesses, reviews, business_lines, review_lines, review_feed). They state
 each result declaratively so that tests can compare a Spark plan with an
 independent engine.

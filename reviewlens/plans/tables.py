@@ -247,7 +247,7 @@ def ingest_review_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     f"{base}/reviews", f"{base}/quarantine")
 
 
-# Reference SQL for the table-level projections (DuckDB, views named after
+# Expected-result SQL for the table-level projections (DuckDB, views named after
 # the tables). The plan modules hold the SQL of the other queries.
 
 ONE_ROW_PER_BUSINESS_SQL = CHOSEN_BUSINESS_SQL

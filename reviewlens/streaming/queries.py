@@ -75,7 +75,7 @@ def streaming_unique_categories(spark: SparkSession, tables_dir: str) -> DataFra
     return spark.read.parquet(f"{base}/output").orderBy("category")
 
 
-# Reference SQL (DuckDB, views named after the tables) for the final tables.
+# Expected-result SQL (DuckDB, views named after the tables) for the final tables.
 
 REVIEW_FEED_MERGE_SQL = f"SELECT review_id, user_id, business_id, stars, updated_at FROM ({_CURRENT_SQL})"
 

@@ -89,7 +89,7 @@ def connection(scale):
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name, query, sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, scale, name, query, sql):
+def test_matches_expected_sql(spark, scale, name, query, sql):
     result = query(spark, tables_dir(scale))
     got = result.collect()
     want = connection(scale).sql(sql).fetchall()
