@@ -155,14 +155,20 @@ def fit_offsets(ratings: DataFrame, mean: float, iterations: int,
     return users, shops
 
 
-def _summary(ratings: DataFrame):
-    row = ratings.agg(
-        F.avg("stars").alias("mean"), F.min("stars").alias("lo"), F.max("stars").alias("hi"),
-        F.count(F.lit(1)).alias("n"),
-    ).first()
-    if row is None or row["n"] == 0:
+def _summaries(ratings: DataFrame, held: Column) -> tuple[dict, dict]:
+    """Mean, range and count of the training pairs and of all pairs, in one pass."""
+    def stats(col: Column, prefix: str) -> list[Column]:
+        return [F.avg(col).alias(f"{prefix}mean"), F.min(col).alias(f"{prefix}lo"),
+                F.max(col).alias(f"{prefix}hi"), F.count(col).alias(f"{prefix}n")]
+
+    train_stars = F.when(~held, F.col("stars"))
+    row = ratings.agg(*stats(train_stars, "t_"), *stats(F.col("stars"), "a_")).first()
+    if row is None or row["a_n"] == 0:
         raise ValueError("no review has both ids and a valid rating")
-    return row
+    if row["t_n"] == 0:
+        raise ValueError("no rated pair is left for training after the hold-out")
+    pick = (lambda prefix: {key: row[prefix + key] for key in ("mean", "lo", "hi", "n")})
+    return pick("t_"), pick("a_")
 
 
 # Candidate regularisers, weakest first. Predicting the mean alone is always
@@ -218,13 +224,12 @@ def fit_rating_model(reviews: DataFrame, iterations: int = 2,
     regs = list(regularizers)
     held = _validation_split(validation_share)
     train, valid = ratings.where(~held), ratings.where(held)
-    train_summary = _summary(train)
+    train_summary, summary = _summaries(ratings, held)
     users, shops = fit_offsets(train, float(train_summary["mean"]), iterations, regs)
     errors = _validation_errors(valid, users, shops, train_summary, regs)
     choice = min(range(len(errors)), key=lambda i: errors[i])
     best = None if choice == 0 else regs[choice - 1]
 
-    summary = _summary(ratings)
     # The tendencies are reported either way; without a winning regulariser
     # they are the most strongly shrunk ones, and `predict` leaves them out.
     reported = max(regs) if best is None else best
