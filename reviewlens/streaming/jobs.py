@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewlens.functions.stars import stars_value
-from reviewlens.functions.text import contains_literal
-from reviewlens.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, key_set
+from reviewlens.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, key_set, semi_join
 from reviewlens.operators.projections import explode_categories, filter_address_contains
 from reviewlens.operators.ranking import rating_order, top_k
+from reviewlens.sources import fs
 from reviewlens.streaming.feed import DELETE, FEED_COLUMNS, UPSERT
 from reviewlens.streaming.upsert import (
     DEFAULT_RATINGS_BUCKETS,
@@ -152,13 +152,28 @@ def unique_categories_stream(business_stream: DataFrame, output_dir: str, checkp
                              needle: str = "Palo Alto", trigger: dict | None = None) -> StreamingQuery:
     """Append every category of the place to `output_dir` the first time it is seen.
 
-    The deduplication state holds one entry per distinct category, the
-    vocabulary, not the records.
+    Each micro-batch takes its distinct categories (partial aggregation per
+    task, so a category listed by a third of all records costs one row per
+    task), drops those that earlier batches emitted (the vocabulary, broadcast
+    after a size check) and writes the rest to `output_dir/batch_id=<n>`.
+    A replayed batch rewrites its own folder and compares only with earlier
+    batches, so a restart never emits a category twice. Read the result with
+    `emitted_categories`.
     """
-    kept = business_stream.where(contains_literal(F.col("full_address"), needle))
-    items = explode_categories(kept).select("category").dropDuplicates(["category"])
-    return _run(items.writeStream.format("parquet").option("path", output_dir).outputMode("append"),
-                checkpoint_dir, trigger)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = explode_categories(filter_address_contains(batch, needle)).select("category").distinct()
+        if fs.exists(spark, output_dir):
+            earlier = emitted_categories(spark, output_dir).where(F.col("batch_id") < F.lit(batch_id))
+            new = semi_join(new, earlier, "category", how="left_anti")
+        new.write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
+
+    return _run(business_stream.writeStream.foreachBatch(handle), checkpoint_dir, trigger)
+
+
+def emitted_categories(spark: SparkSession, output_dir: str) -> DataFrame:
+    """category and the batch_id that first emitted it, from `unique_categories_stream`."""
+    return spark.read.schema("category string, batch_id long").parquet(output_dir)
 
 
 # --------------------------------------------------------------------------
@@ -262,6 +277,7 @@ __all__ = [
     "counted_events",
     "daily_review_stats",
     "daily_review_stats_stream",
+    "emitted_categories",
     "latest_top",
     "merged_review_table",
     "open_days",

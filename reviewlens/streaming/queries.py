@@ -72,7 +72,7 @@ def streaming_unique_categories(spark: SparkSession, tables_dir: str) -> DataFra
         "pathGlobFilter", BUSINESS_FILE
     ).parquet(tables_dir)
     jobs.unique_categories_stream(source, f"{base}/output", f"{base}/_checkpoint")
-    return spark.read.parquet(f"{base}/output").orderBy("category")
+    return jobs.emitted_categories(spark, f"{base}/output").select("category").orderBy("category")
 
 
 # Expected-result SQL (DuckDB, views named after the tables) for the final tables.

@@ -158,7 +158,7 @@ def test_unique_categories_stream_emits_each_category_once(spark, scratch):
         stage_files(paths, inbox, visible)
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(inbox)
         jobs.unique_categories_stream(stream, out, checkpoint)
-    written = [r.category for r in spark.read.parquet(out).collect()]
+    written = [r.category for r in jobs.emitted_categories(spark, out).collect()]
     assert len(written) == len(set(written))
     expected = [r.category for r in unique_categories(spark.read.parquet(source)).collect()]
     assert sorted(written) == expected
