@@ -54,152 +54,187 @@ def write_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Projections and filters -------------------------------------------------
 
 def numeric_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """business_id and FLOAT stars of reviews with an id and a valid rating."""
     return operators.numeric_ratings(_reviews(spark, tables_dir))
 
 
 def reviewer_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """user_id and stars of every review, verbatim."""
     return operators.reviewer_ratings(_reviews(spark, tables_dir))
 
 
 def filter_address_contains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Business rows whose address contains 'Palo Alto'."""
     return operators.filter_address_contains(_businesses(spark, tables_dir))
 
 
 def explode_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per category item of each business row."""
     return operators.explode_categories(_businesses(spark, tables_dir))
 
 
 def one_row_per_business(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One whole row per business id, the greatest (full_address, categories) winning."""
     return operators.one_row_per_key(_businesses(spark, tables_dir), "business_id")
 
 
 # Ratings -------------------------------------------------------------------
 
 def average_rating_by_business(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid review count and FLOAT mean stars per business."""
     return ratings.average_rating_by_business(_reviews(spark, tables_dir))
 
 
 def ratings_by_business_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every business's mean stars, ordered by business_id."""
     return ratings.ratings_by_business_id(_reviews(spark, tables_dir))
 
 
 def top_rated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten businesses with the highest mean stars."""
     return ratings.top_rated(_reviews(spark, tables_dir))
 
 
 def top_k_rated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 25 best-rated businesses with their rank."""
     return ratings.top_k_rated(_reviews(spark, tables_dir), k=25)
 
 
 def top_rated_min_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-rated businesses among those with at least five valid reviews."""
     return ratings.top_rated_min_reviews(_reviews(spark, tables_dir))
 
 
 def top_rated_result_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The size row of the top-rated output."""
     return ratings.top_rated_result_size(_reviews(spark, tables_dir))
 
 
 def top_rated_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-rated businesses with address and categories, by business_id."""
     return ratings.top_rated_details(_reviews(spark, tables_dir), _businesses(spark, tables_dir))
 
 
 def attach_business_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rated business with the address and categories of its chosen row."""
     return ratings.attach_business_details(_reviews(spark, tables_dir), _businesses(spark, tables_dir))
 
 
 def reviewer_average_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid review count and FLOAT mean stars given per user."""
     return ratings.reviewer_average_rating(_reviews(spark, tables_dir))
 
 
 def distinct_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each non-NULL user_id once."""
     return ratings.distinct_reviewers(_reviews(spark, tables_dir))
 
 
 def most_active_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten users with the most review rows, ranked."""
     return ratings.most_active_reviewers(_reviews(spark, tables_dir))
 
 
 # Places --------------------------------------------------------------------
 
 def unique_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct categories of businesses in 'Palo Alto', sorted."""
     return places.unique_categories(_businesses(spark, tables_dir))
 
 
 def reviewers_in_place(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """user_id and stars of every review of a business in 'Stanford'."""
     return places.reviewers_in_place(_reviews(spark, tables_dir), _businesses(spark, tables_dir))
 
 
 def reviews_of_matching_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every review row of a business in 'Stanford'."""
     return places.reviews_of_matching_businesses(_reviews(spark, tables_dir), _businesses(spark, tables_dir))
 
 
 def distinct_reviewers_in_place(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user who reviewed a business in 'Stanford', with that count."""
     return places.distinct_reviewers_in_place(_reviews(spark, tables_dir), _businesses(spark, tables_dir))
 
 
 def category_business_counts_in_place(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category in 'Palo Alto', its distinct businesses."""
     return places.category_business_counts_in_place(_businesses(spark, tables_dir))
 
 
 def top_rated_in_place(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-rated businesses in 'Palo Alto', counting only their reviews."""
     return places.top_rated_in_place(_reviews(spark, tables_dir), _businesses(spark, tables_dir))
 
 
 def top_rated_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-rated businesses of every city."""
     return places.top_rated_per_city(_reviews(spark, tables_dir), _businesses(spark, tables_dir))
 
 
 def monthly_review_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per business and month, the merged feed's current reviews."""
     return trends.monthly_review_trend(load(spark, tables_dir, "review_feed"))
 
 
 def late_events_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, feed events and those that arrived after the 48-hour cutoff."""
     return trends.late_events_by_day(load(spark, tables_dir, "review_feed"))
 
 
 # Categories ----------------------------------------------------------------
 
 def average_rating_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category, businesses and reviews with valid stars and their mean."""
     return categories.average_rating_by_category(_reviews(spark, tables_dir), _businesses(spark, tables_dir))
 
 
 def top_rated_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three best-rated businesses of every category."""
     return categories.top_rated_per_category(_reviews(spark, tables_dir), _businesses(spark, tables_dir))
 
 
 def approx_median_stars_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The median valid stars of every category."""
     return categories.median_stars_by_category(_reviews(spark, tables_dir), _businesses(spark, tables_dir))
 
 
 # Quality -------------------------------------------------------------------
 
 def orphan_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review rows naming a business the business table lacks."""
     return quality.orphan_reviews(_reviews(spark, tables_dir), _businesses(spark, tables_dir))
 
 
 def businesses_without_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Business ids that no review names."""
     return quality.businesses_without_reviews(_businesses(spark, tables_dir), _reviews(spark, tables_dir))
 
 
 def conflicting_business_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Business ids with two or more different records."""
     return quality.conflicting_business_records(_businesses(spark, tables_dir))
 
 
 def deduplicate_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct whole review row."""
     return quality.deduplicate_reviews(_reviews(spark, tables_dir))
 
 
 def invalid_review_stars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each star text that is not a valid rating, with its row count."""
     return quality.invalid_review_stars(_reviews(spark, tables_dir))
 
 
 # Estimates and the model ---------------------------------------------------
 
 def approx_distinct_reviewers_by_business(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct reviewers per business."""
     return estimates.approx_distinct_reviewers_by_business(_reviews(spark, tables_dir))
 
 
 def approx_most_reviewed_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Businesses holding more than 1% of all reviews, with their counts."""
     return estimates.approx_most_reviewed_businesses(_reviews(spark, tables_dir))
 
 
@@ -211,12 +246,14 @@ def star_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Jobs over the raw files ---------------------------------------------------
 
 def unique_categories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The categories job over the raw business lines, written and read back."""
     base = fresh_dir(spark, "unique_categories_job")
     return jobs.unique_categories_job(load(spark, tables_dir, "business_lines"),
                                       f"{base}/output", f"{base}/quarantine")
 
 
 def reviewers_in_place_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reviewers job over the raw files, written and read back."""
     base = fresh_dir(spark, "reviewers_in_place_job")
     return jobs.reviewers_in_place_job(load(spark, tables_dir, "review_lines"),
                                        load(spark, tables_dir, "business_lines"),
@@ -224,11 +261,13 @@ def reviewers_in_place_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_rated_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top-rated job over the raw review lines, written and read back."""
     base = fresh_dir(spark, "top_rated_job")
     return jobs.top_rated_job(load(spark, tables_dir, "review_lines"), f"{base}/output", f"{base}/quarantine")
 
 
 def top_rated_details_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two-stage details job over the raw files, written and read back."""
     base = fresh_dir(spark, "top_rated_details_job")
     return jobs.top_rated_details_job(load(spark, tables_dir, "review_lines"),
                                       load(spark, tables_dir, "business_lines"),
@@ -236,12 +275,14 @@ def top_rated_details_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_business_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed business table from the raw lines, unusable lines quarantined."""
     base = fresh_dir(spark, "ingest_business_lines")
     return jobs.ingest_business_lines(load(spark, tables_dir, "business_lines"),
                                       f"{base}/businesses", f"{base}/quarantine")
 
 
 def ingest_review_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed review table from the raw lines, unusable lines quarantined."""
     base = fresh_dir(spark, "ingest_review_lines")
     return jobs.ingest_review_lines(load(spark, tables_dir, "review_lines"),
                                     f"{base}/reviews", f"{base}/quarantine")
