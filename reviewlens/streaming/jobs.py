@@ -160,6 +160,12 @@ def unique_categories_stream(business_stream: DataFrame, output_dir: str, checkp
     batches, so a restart never emits a category twice. Read the result with
     `emitted_categories`.
     """
+    return _run(business_stream.writeStream.foreachBatch(first_seen_categories_handler(output_dir, needle)),
+                checkpoint_dir, trigger)
+
+
+def first_seen_categories_handler(output_dir: str, needle: str = "Palo Alto"):
+    """The foreachBatch function of `unique_categories_stream`; safe to rerun for a batch id."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         new = explode_categories(filter_address_contains(batch, needle)).select("category").distinct()
@@ -168,7 +174,7 @@ def unique_categories_stream(business_stream: DataFrame, output_dir: str, checkp
             new = semi_join(new, earlier, "category", how="left_anti")
         new.write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
 
-    return _run(business_stream.writeStream.foreachBatch(handle), checkpoint_dir, trigger)
+    return handle
 
 
 def emitted_categories(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -278,6 +284,7 @@ __all__ = [
     "daily_review_stats",
     "daily_review_stats_stream",
     "emitted_categories",
+    "first_seen_categories_handler",
     "latest_top",
     "merged_review_table",
     "open_days",

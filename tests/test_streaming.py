@@ -162,3 +162,19 @@ def test_unique_categories_stream_emits_each_category_once(spark, scratch):
     assert len(written) == len(set(written))
     expected = [r.category for r in unique_categories(spark.read.parquet(source)).collect()]
     assert sorted(written) == expected
+
+
+def test_first_seen_categories_survive_replays(spark, scratch):
+    source = f"{tables_dir('sf0.01')}/businesses.parquet"
+    paths = split_table(source, f"{scratch}/all", 3, shuffle=True, prefix="biz")
+    batches = [spark.read.parquet(p) for p in paths]
+    out = f"{scratch}/out"
+    handle = jobs.first_seen_categories_handler(out)
+    handle(batches[0], 0)
+    handle(batches[1], 1)
+    handle(batches[1], 1)  # replayed after a failure
+    handle(batches[2], 2)
+    written = [r.category for r in jobs.emitted_categories(spark, out).collect()]
+    assert len(written) == len(set(written))
+    expected = [r.category for r in unique_categories(spark.read.parquet(source)).collect()]
+    assert sorted(written) == expected
