@@ -73,6 +73,26 @@ def _existing(spark: SparkSession, path: str, schema: T.StructType, buckets: lis
     return spark.createDataFrame([], schema)
 
 
+class BucketLayoutError(ValueError):
+    """Raised when a bucketed table is opened with another bucket count than it was written with."""
+
+
+def check_bucket_layout(spark: SparkSession, path: str, buckets: int) -> None:
+    """Record the bucket count of a new table, or refuse a different one.
+
+    A key's bucket depends on the count, so reopening a table with another
+    count would file the same key under two buckets. The count is kept in a
+    hidden `_layout` folder, which partition discovery skips.
+    """
+    layout = f"{path.rstrip('/')}/_layout"
+    if fs.is_complete(spark, layout):
+        recorded = spark.read.parquet(layout).first()["buckets"]
+        if recorded != buckets:
+            raise BucketLayoutError(f"{path} was written with {recorded} buckets, not {buckets}")
+        return
+    spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(layout)
+
+
 def _write_buckets(df: DataFrame, path: str) -> None:
     """Replace the touched buckets; each bucket is written by one task, as one file."""
     (df.repartition(F.col("bucket")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -104,6 +124,7 @@ class ReviewState:
         touched = _touched_buckets(best)
         if not touched:
             return None
+        check_bucket_layout(spark, self.path, self.buckets)
         current = _existing(spark, self.path, REVIEW_STATE_SCHEMA, touched)
         replayed = F.col("changed_in") == F.lit(batch_id)
         base = current.select(
@@ -180,6 +201,7 @@ class RatingsTable:
         touched = _touched_buckets(keyed)
         if not touched:
             return False
+        check_bucket_layout(spark, self.path, self.buckets)
         current = _existing(spark, self.path, RATINGS_SCHEMA, touched)
         replayed = F.col("changed_in") == F.lit(batch_id)
         base = current.select(

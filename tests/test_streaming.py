@@ -178,3 +178,13 @@ def test_first_seen_categories_survive_replays(spark, scratch):
     assert len(written) == len(set(written))
     expected = [r.category for r in unique_categories(spark.read.parquet(source)).collect()]
     assert sorted(written) == expected
+
+
+def test_state_refuses_another_bucket_count(spark, scratch, feed_path):
+    from reviewlens.streaming.upsert import BucketLayoutError
+    batch = spark.read.parquet(feed_path)
+    jobs.feed_batch_handler(jobs.FeedTables(scratch), keep_ratings=True, state_buckets=8)(batch, 0)
+    with pytest.raises(BucketLayoutError):
+        jobs.feed_batch_handler(jobs.FeedTables(scratch), keep_ratings=True, state_buckets=16)(batch, 1)
+    # The state still reads as before: the hidden layout folder is not data.
+    assert jobs.merged_review_table(spark, jobs.FeedTables(scratch)).count() > 0
