@@ -41,7 +41,7 @@ def _trailing_separators(sep: str) -> str | None:
     if not sep or len(set(sep)) != 1:
         return None
     c = re.escape(sep[0])
-    return f"(?<!{c})({c}{{{len(sep)}}})+$"
+    return f"(?<!{c})({c}{{{len(sep)}}})+\\z"
 
 
 def field_array(line: Column, sep: str = FIELD_SEPARATOR) -> Column:

@@ -1,7 +1,7 @@
 """DataFrame-to-DataFrame operators the query plans are built from."""
 
 from reviewlens.operators.aggregates import average_by_key, distinct_values, one_row_per_key, result_size
-from reviewlens.operators.joins import attach_details, broadcast_if_small, fits_in, key_set, semi_join
+from reviewlens.operators.joins import attach_details, broadcast_if_small, key_set, measured, semi_join
 from reviewlens.operators.projections import (
     explode_categories,
     filter_address_contains,
@@ -27,7 +27,7 @@ __all__ = [
     "explode_categories",
     "filter_address_contains",
     "filter_contains",
-    "fits_in",
+    "measured",
     "key_set",
     "numeric_ratings",
     "one_row_per_key",

@@ -2,9 +2,9 @@
 
 A broadcast ships a whole table to every executor, so it is only used for a
 side whose size has been checked: either it is bounded by construction (the
-k rows of a top-k) or a bounded probe (`fits_in`) has counted it. Beyond the
-limit the join falls back to a shuffle join, where adaptive execution splits
-skewed keys.
+k rows of a top-k) or it has been stored once and measured (`measured`).
+Beyond the limit the join falls back to a shuffle join, where adaptive
+execution splits skewed keys.
 """
 
 from __future__ import annotations
@@ -12,23 +12,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest key set broadcast after a size check: one million ids of about two
-# dozen bytes stay well below executor memory.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+from reviewlens.session import ensure_checkpoint_dir
 
+# Largest table broadcast after a size check, which stays well below executor memory.
+DEFAULT_BROADCAST_BYTES = 64 << 20
+ROW_OVERHEAD_BYTES = 32
 
-def fits_in(df: DataFrame, max_rows: int) -> bool:
-    """True when `df` has at most `max_rows` rows.
 
-    Counts at most `max_rows + 1` rows, so the probe stops early on a large
-    input instead of counting it in full.
+def measured(df: DataFrame) -> tuple[DataFrame, int]:
+    """`df` computed once into the shared checkpoint folder, and its size in bytes.
+
+    The size comes from a plain aggregate, one row per task, over the stored
+    rows, so nothing is computed twice and no rows meet in one task.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    ensure_checkpoint_dir(df.sparkSession)
+    stored = df.checkpoint()
+    width = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns), F.lit(ROW_OVERHEAD_BYTES))
+    return stored, stored.agg(F.sum(width)).first()[0] or 0
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """`df` marked for broadcast if it has at most `max_rows` rows, else unchanged."""
-    return F.broadcast(df) if fits_in(df, max_rows) else df
+def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """`df`, stored, and marked for broadcast if it has at most `max_bytes` bytes."""
+    stored, size = measured(df)
+    return F.broadcast(stored) if size <= max_bytes else stored
 
 
 def key_set(df: DataFrame, key: str) -> DataFrame:
@@ -37,12 +43,12 @@ def key_set(df: DataFrame, key: str) -> DataFrame:
 
 
 def semi_join(df: DataFrame, keys: DataFrame, on: str, how: str = "left_semi",
-              max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+              max_broadcast_bytes: int | None = DEFAULT_BROADCAST_BYTES,
               distinct_keys: bool = False) -> DataFrame:
     """Rows of `df` whose `on` value is (left_semi) or is not (left_anti) in `keys`.
 
     Duplicate keys never multiply rows. The distinct key set is broadcast
-    when its size has been checked to be at most `max_broadcast_rows`; pass
+    when it has been stored and measures at most `max_broadcast_bytes`; pass
     None to leave the choice to the planner. Otherwise both sides shuffle on
     the key. The key column then goes in as it is, so that adaptive execution
     can split a key holding a large share of `df` over several tasks (it
@@ -54,9 +60,9 @@ def semi_join(df: DataFrame, keys: DataFrame, on: str, how: str = "left_semi",
     if how not in ("left_semi", "left_anti"):
         raise ValueError("how must be left_semi or left_anti")
     column = keys.select(on).where(F.col(on).isNotNull())
-    if max_broadcast_rows is not None:
-        distinct = column.distinct()
-        if fits_in(distinct, max_broadcast_rows):
+    if max_broadcast_bytes is not None:
+        distinct, size = measured(column.distinct())
+        if size <= max_broadcast_bytes:
             return df.join(F.broadcast(distinct), on, how).select(*df.columns)
     build = column.distinct() if distinct_keys else column
     return df.join(build, on, how).select(*df.columns)

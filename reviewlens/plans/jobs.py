@@ -10,10 +10,8 @@ are refused before anything is written or deleted.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +20,7 @@ from reviewlens.functions.stars import stars_value
 from reviewlens.functions.text import FIELD_SEPARATOR, contains_literal
 from reviewlens.session import ensure_checkpoint_dir
 from reviewlens.operators.aggregates import average_by_key, one_row_per_key
-from reviewlens.operators.joins import DEFAULT_BROADCAST_ROWS, attach_details, semi_join
+from reviewlens.operators.joins import DEFAULT_BROADCAST_BYTES, attach_details, semi_join
 from reviewlens.operators.projections import explode_categories
 from reviewlens.operators.ranking import rating_order, top_k
 from reviewlens.plans.sql import category_items_sql, fields_sql, stars_value_sql
@@ -33,7 +31,7 @@ from reviewlens.sources.lines import (
     parse_fields,
     read_ratings,
 )
-from reviewlens.sources.sinks import TAB, refuse_input_overlap, write_delimited, write_quarantine
+from reviewlens.sources.sinks import TAB, refuse_folder_overlap, refuse_input_overlap, write_delimited, write_quarantine
 
 SIZE_LABEL = "Tree Map Size = "
 
@@ -46,27 +44,10 @@ def _reason(*checks: tuple[Column, str]) -> Column:
     return expr
 
 
-@contextmanager
-def _parsed_once(parsed: DataFrame, keep_line_when: Column | None = None):
-    """`parsed` kept on executor disk while several outputs are written from it.
-
-    Splitting and validating a line costs far more than reading it back from
-    local disk, so each job parses its input once. With `keep_line_when` the
-    raw line is kept only for rows that may be quarantined. A lost block is
-    rebuilt from the input.
-    """
-    if keep_line_when is not None:
-        parsed = parsed.withColumn("line", F.when(keep_line_when, F.col("line")))
-    kept = parsed.persist(StorageLevel.DISK_ONLY)
-    try:
-        yield kept
-    finally:
-        kept.unpersist()
-
-
 def _refuse_all(inputs: list[DataFrame], folders: list[str]) -> None:
     for df in inputs:
         refuse_input_overlap(df, *folders)
+    refuse_folder_overlap(inputs[0].sparkSession, *folders)
 
 
 # --------------------------------------------------------------------------
@@ -107,9 +88,9 @@ def ingest_business_lines(lines: DataFrame, table_dir: str, quarantine_dir: str,
     """
     _refuse_all([lines], [table_dir, quarantine_dir])
     rejected = F.col("reason").isNotNull()
-    with _parsed_once(parse_business_with_reasons(lines, sep), rejected) as parsed:
-        write_quarantine(parsed.where(rejected), quarantine_dir)
-        parsed.where(~rejected).select(*BUSINESS_FIELDS).write.mode("overwrite").parquet(table_dir)
+    parsed = parse_business_with_reasons(lines, sep)
+    write_quarantine(parsed.where(rejected), quarantine_dir)
+    parsed.where(~rejected).select(*BUSINESS_FIELDS).write.mode("overwrite").parquet(table_dir)
     return lines.sparkSession.read.parquet(table_dir)
 
 
@@ -122,9 +103,9 @@ def ingest_review_lines(lines: DataFrame, table_dir: str, quarantine_dir: str,
     """
     _refuse_all([lines], [table_dir, quarantine_dir])
     rejected = F.col("reason").isNotNull()
-    with _parsed_once(parse_reviews_with_reasons(lines, sep), rejected) as parsed:
-        write_quarantine(parsed.where(rejected), quarantine_dir)
-        parsed.where(~rejected).select(*REVIEW_FIELDS, "stars_value").write.mode("overwrite").parquet(table_dir)
+    parsed = parse_reviews_with_reasons(lines, sep)
+    write_quarantine(parsed.where(rejected), quarantine_dir)
+    parsed.where(~rejected).select(*REVIEW_FIELDS, "stars_value").write.mode("overwrite").parquet(table_dir)
     return lines.sparkSession.read.parquet(table_dir)
 
 
@@ -147,12 +128,12 @@ def unique_categories_job(lines: DataFrame, output_dir: str, quarantine_dir: str
         (in_place & F.col("categories").isNull(), "missing categories"),
     )
     rejected = F.col("reason").isNotNull()
-    with _parsed_once(parsed.withColumn("reason", reason).withColumn("in_place", in_place), rejected) as kept:
-        write_quarantine(kept.where(rejected), quarantine_dir)
-        usable = kept.where(~rejected & F.col("in_place"))
-        categories = explode_categories(usable).select("category").distinct().orderBy("category")
-        write_delimited(categories, output_dir)
-    written = lines.sparkSession.read.text(output_dir).withColumnRenamed("value", "category")
+    kept = parsed.withColumn("reason", reason).withColumn("in_place", in_place)
+    write_quarantine(kept.where(rejected), quarantine_dir)
+    usable = kept.where(~rejected & F.col("in_place"))
+    categories = explode_categories(usable).select("category").distinct().orderBy("category")
+    write_delimited(categories, output_dir)
+    written = _read_lines(lines.sparkSession, output_dir).withColumnRenamed("value", "category")
     return written.orderBy("category")
 
 
@@ -162,7 +143,7 @@ def unique_categories_job(lines: DataFrame, output_dir: str, quarantine_dir: str
 
 def reviewers_in_place_job(review_lines: DataFrame, business_lines: DataFrame, output_dir: str,
                            quarantine_dir: str, needle: str = "Stanford", sep: str = FIELD_SEPARATOR,
-                           max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                           max_broadcast_bytes: int | None = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Write `user_id<TAB>stars` of every review line of a business in the place.
 
     The set of matching business ids is built once and broadcast after a
@@ -180,28 +161,30 @@ def reviewers_in_place_job(review_lines: DataFrame, business_lines: DataFrame, o
         F.col("reason").isNull() & contains_literal(F.col("full_address"), needle)
     )
     parsed = parse_fields(review_lines, REVIEW_FIELDS, sep, keep_line=True)
-    # Parsed once and kept on executor disk for the quarantine and the output;
-    # the raw line is kept only where a line may be quarantined.
-    unusable = F.col("business_id").isNull() | F.col("stars").isNull()
-    with _parsed_once(parsed.select("line", "user_id", "business_id", "stars"), unusable) as reviews:
-        with_id = reviews.where(F.col("business_id").isNotNull())
-        matched = semi_join(with_id, matching, "business_id", max_broadcast_rows=max_broadcast_rows)
-        rejected_reviews = reviews.where(F.col("business_id").isNull()).select(
-            "line", F.lit("missing business_id").alias("reason")
-        ).unionByName(matched.where(F.col("stars").isNull()).select(
-            "line", F.lit("missing stars").alias("reason")
-        ))
-        write_quarantine(business.where(F.col("reason").isNotNull()), f"{quarantine_dir}/business_lines")
-        write_quarantine(rejected_reviews, f"{quarantine_dir}/review_lines")
-        rows = matched.where(F.col("stars").isNotNull()).select("user_id", "stars")
-        write_delimited(rows, output_dir, TAB)
-    return _read_delimited(review_lines.sparkSession, output_dir, ("user_id", "stars"))
+    reviews = parsed.select("line", "user_id", "business_id", "stars")
+    with_id = reviews.where(F.col("business_id").isNotNull())
+    matched = semi_join(with_id, matching, "business_id", max_broadcast_bytes=max_broadcast_bytes)
+    rejected_reviews = reviews.where(F.col("business_id").isNull()).select(
+        "line", F.lit("missing business_id").alias("reason")
+    ).unionByName(matched.where(F.col("stars").isNull()).select(
+        "line", F.lit("missing stars").alias("reason")
+    ))
+    write_quarantine(business.where(F.col("reason").isNotNull()), f"{quarantine_dir}/business_lines")
+    write_quarantine(rejected_reviews, f"{quarantine_dir}/review_lines")
+    rows = matched.where(F.col("stars").isNotNull()).select("user_id", "stars")
+    write_delimited(rows, output_dir, TAB)
+    return rows
+
+
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Written lines as they were; a carriage return is part of a line."""
+    return spark.read.option("lineSep", "\n").text(path)
 
 
 def _read_delimited(spark: SparkSession, path: str, names: tuple[str, ...], sep: str = TAB) -> DataFrame:
     """Read back unquoted delimited lines written by `write_delimited`."""
     parts = F.split(F.col("value"), sep, len(names))
-    return spark.read.text(path).select(*[F.get(parts, i).alias(n) for i, n in enumerate(names)])
+    return _read_lines(spark, path).select(*[F.get(parts, i).alias(n) for i, n in enumerate(names)])
 
 
 # --------------------------------------------------------------------------
@@ -221,21 +204,18 @@ def _top_rated_from_lines(review_lines: DataFrame, quarantine_dir: str, k: int,
                           sep: str) -> DataFrame:
     """Quarantine unusable review lines and return the top k (business_id, avg_rating).
 
-    The lines are parsed once. What the quarantine and the averages need
-    (the raw line only for rejected lines, the id and value for the rest) is
-    kept on executor disk while both are computed; a lost block is rebuilt
-    from the text. The k result rows are checkpointed to the shared folder,
+    The k result rows are checkpointed to the shared folder,
     so the caller may use them as often as it likes.
     """
     spark = review_lines.sparkSession
     ensure_checkpoint_dir(spark)
     parsed = parse_reviews_with_reasons(review_lines, sep).select("line", "business_id", "stars_value", "reason")
     rejected = F.col("reason").isNotNull()
-    with _parsed_once(parsed, rejected) as slim:
-        write_quarantine(slim.where(rejected), quarantine_dir)
-        valid = slim.where(~rejected).select("business_id", F.col("stars_value").alias("stars"))
-        averages = average_by_key(valid, "business_id").drop("review_count")
-        return top_k(averages, k=k).checkpoint(eager=True)
+    slim = parsed
+    write_quarantine(slim.where(rejected), quarantine_dir)
+    valid = slim.where(~rejected).select("business_id", F.col("stars_value").alias("stars"))
+    averages = average_by_key(valid, "business_id").drop("review_count")
+    return top_k(averages, k=k).checkpoint(eager=True)
 
 
 def top_rated_job(review_lines: DataFrame, output_dir: str, quarantine_dir: str, k: int = 10,
@@ -288,14 +268,17 @@ def top_rated_details_job(review_lines: DataFrame, business_lines: DataFrame, ou
     With `resume=True` a complete stored table from a stopped run is used
     instead of stage one, and after a finished run (no stored table, output
     complete) the output is left as it is. A stored table from an earlier run
-    is left in place, since this run did not create it.
+    is left in place, since this run did not create it, but marked as used, so
+    that no later run takes it for the work of a stopped one.
     """
     spark = review_lines.sparkSession
     stage_dir = stage_dir or output_dir.rstrip("/") + "_ratings"
     folders = TopRatedFolders(output_dir, quarantine_dir, stage_dir)
     _refuse_all([review_lines, business_lines], [output_dir, quarantine_dir, stage_dir])
 
-    stored_before = fs.is_complete(spark, stage_dir)
+    used = stage_dir.rstrip("/") + "/_USED"
+    present = fs.exists(spark, stage_dir)
+    stored_before = fs.is_complete(spark, stage_dir) and not fs.exists(spark, used)
     if resume and not stored_before and fs.is_complete(spark, output_dir):
         return read_top_rated_details_output(spark, output_dir)
 
@@ -303,11 +286,13 @@ def top_rated_details_job(review_lines: DataFrame, business_lines: DataFrame, ou
     if not (resume and stored_before):
         best = _top_rated_from_lines(review_lines, f"{quarantine_dir}/review_lines", k, sep)
         write_delimited(best, stage_dir, FIELD_SEPARATOR)
-        created_stage = not stored_before
+        created_stage = not present
 
     result = _details_stage(spark, business_lines, folders, sep)
     if created_stage:
         fs.delete_own_folder(spark, stage_dir)
+    else:
+        fs.mark(spark, used)
     return result
 
 
@@ -343,7 +328,7 @@ def read_top_rated_details_output(spark: SparkSession, output_dir: str) -> DataF
     """
     parts = F.split(F.col("value"), TAB, -1)
     size = F.size(parts)
-    rows = spark.read.text(output_dir).select(
+    rows = _read_lines(spark, output_dir).select(
         F.get(parts, 0).alias("business_id"),
         F.get(parts, 1).alias("full_address"),
         F.array_join(F.slice(parts, 3, size - 3), TAB).alias("categories"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.text import strip_controls
 from reviewlens.operators.aggregates import average_by_key, one_row_per_key
-from reviewlens.operators.joins import DEFAULT_BROADCAST_ROWS, semi_join
+from reviewlens.operators.joins import DEFAULT_BROADCAST_BYTES, semi_join
 from reviewlens.operators.projections import explode_categories, filter_address_contains, valid_ratings
 from reviewlens.operators.ranking import order_by_key, rating_order, top_k, top_k_per_group
 from reviewlens.plans.sql import CHOSEN_BUSINESS_SQL, category_items_sql, stars_value_sql, strip_sql
@@ -31,27 +31,27 @@ def matching_businesses(businesses: DataFrame, needle: str) -> DataFrame:
 
 def reviews_of_matching_businesses(reviews: DataFrame, businesses: DataFrame,
                                    needle: str = REVIEW_PLACE,
-                                   max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                                   max_broadcast_bytes: int | None = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Every review row (all four columns) of a business in the place."""
     return semi_join(reviews, matching_businesses(businesses, needle), "business_id",
-                     max_broadcast_rows=max_broadcast_rows)
+                     max_broadcast_bytes=max_broadcast_bytes)
 
 
 def reviewers_in_place(reviews: DataFrame, businesses: DataFrame, needle: str = REVIEW_PLACE,
-                       max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                       max_broadcast_bytes: int | None = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """user_id and stars (verbatim) of every review of a business in the place.
 
     With the id set broadcast there is no shuffle at all; row order is open.
     """
-    return reviews_of_matching_businesses(reviews, businesses, needle, max_broadcast_rows).select(
+    return reviews_of_matching_businesses(reviews, businesses, needle, max_broadcast_bytes).select(
         "user_id", "stars"
     )
 
 
 def distinct_reviewers_in_place(reviews: DataFrame, businesses: DataFrame, needle: str = REVIEW_PLACE,
-                                max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                                max_broadcast_bytes: int | None = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Each user who reviewed a business in the place, with that review count."""
-    matched = reviews_of_matching_businesses(reviews, businesses, needle, max_broadcast_rows)
+    matched = reviews_of_matching_businesses(reviews, businesses, needle, max_broadcast_bytes)
     return (
         matched.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
@@ -73,13 +73,13 @@ def category_business_counts_in_place(businesses: DataFrame, needle: str = CATEG
 
 
 def top_rated_in_place(reviews: DataFrame, businesses: DataFrame, needle: str = CATEGORY_PLACE,
-                       k: int = 10, max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                       k: int = 10, max_broadcast_bytes: int | None = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """The k best-rated businesses in the place; only their reviews count.
 
     The place filter is applied to the reviews before the average, so only
     businesses of the place are aggregated.
     """
-    matched = reviews_of_matching_businesses(reviews, businesses, needle, max_broadcast_rows)
+    matched = reviews_of_matching_businesses(reviews, businesses, needle, max_broadcast_bytes)
     averages = average_by_key(valid_ratings(matched, "business_id"), "business_id").drop("review_count")
     return top_k(averages, k=k)
 

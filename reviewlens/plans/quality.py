@@ -11,20 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.stars import is_valid_stars
-from reviewlens.operators.joins import DEFAULT_BROADCAST_ROWS, key_set, semi_join
+from reviewlens.operators.joins import DEFAULT_BROADCAST_BYTES, key_set, semi_join
 from reviewlens.plans.sql import stars_value_sql
 
 
 def orphan_reviews(reviews: DataFrame, businesses: DataFrame,
-                   max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                   max_broadcast_bytes: int | None = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Review rows, repeats kept, whose non-NULL business_id no business row has."""
     named = reviews.where(F.col("business_id").isNotNull())
     return semi_join(named, businesses, "business_id", how="left_anti",
-                     max_broadcast_rows=max_broadcast_rows)
+                     max_broadcast_bytes=max_broadcast_bytes)
 
 
 def businesses_without_reviews(businesses: DataFrame, reviews: DataFrame,
-                               max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                               max_broadcast_bytes: int | None = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Distinct business ids of the business table that no review row names.
 
     Review ids are reduced to their distinct set first (partial aggregation
@@ -32,7 +32,7 @@ def businesses_without_reviews(businesses: DataFrame, reviews: DataFrame,
     """
     ids = key_set(businesses, "business_id")
     return semi_join(ids, reviews, "business_id", how="left_anti",
-                     max_broadcast_rows=max_broadcast_rows, distinct_keys=True)
+                     max_broadcast_bytes=max_broadcast_bytes, distinct_keys=True)
 
 
 def conflicting_business_records(businesses: DataFrame) -> DataFrame:

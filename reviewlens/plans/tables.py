@@ -11,9 +11,10 @@ work folder (`spark.checkpoint.dir`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewlens import operators
-from reviewlens.plans import categories, estimates, jobs, model, places, quality, ratings, trends
+from reviewlens.plans import categories, estimates, jobs, places, predictions, quality, ratings, trends
 from reviewlens.plans.sql import CHOSEN_BUSINESS_SQL, category_items_sql, fields_sql, stars_value_sql
 from reviewlens.session import fresh_dir
 from reviewlens.sources import lines, sinks
@@ -239,8 +240,15 @@ def approx_most_reviewed_businesses(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def star_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rating tendencies (global mean, user and business offsets) fitted on all reviews."""
-    return model.fit_rating_model(_reviews(spark, tables_dir)).parameters()
+    """Predicted stars of the pairs first seen from October 2026 on, learned from earlier reviews.
+
+    The model and its held-out errors stay in a folder of their own below the work folder.
+    """
+    reviews, folder = load(spark, tables_dir, "dated_reviews"), fresh_dir(spark, "star_rating_model")
+    earlier = reviews.where(F.col("reviewed_at") < F.lit(predictions.HELD_OUT_FROM))
+    learned = predictions.learn_tendencies(earlier).stored(f"{folder}/model")
+    predictions.held_out_errors(learned, reviews).write.parquet(f"{folder}/errors")
+    return learned.predict(predictions.new_pairs(reviews))
 
 
 # Jobs over the raw files ---------------------------------------------------

@@ -14,9 +14,9 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def qualify(spark: SparkSession, path: str) -> str:
-    """Fully qualified form of a path (scheme and authority included)."""
+    """Fully qualified form of a path, URL-encoded as `DataFrame.inputFiles` gives paths."""
     fs, hadoop_path = _fs_and_path(spark, path)
-    return normalize_uri(fs.makeQualified(hadoop_path).toString())
+    return normalize_uri(fs.makeQualified(hadoop_path).toUri().toString())
 
 
 def normalize_uri(uri: str) -> str:
@@ -31,6 +31,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _fs_and_path(spark, path)
+    return bool(fs.getFileStatus(hadoop_path).isDirectory())
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, or leave it as it is."""
+    fs, hadoop_path = _fs_and_path(spark, path)
+    fs.create(hadoop_path, True).close()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when `path` holds a finished Spark write (its `_SUCCESS` marker)."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.sources import fs
@@ -14,6 +14,10 @@ class OutputHoldsInputError(ValueError):
     """Raised when an output folder would replace files the query reads."""
 
 
+class OverlappingFoldersError(ValueError):
+    """Raised when a job is to write one of its folders inside another."""
+
+
 def as_text(col: Column) -> Column:
     """A column as text with NULL written as '' so delimited columns never shift.
 
@@ -28,6 +32,14 @@ def delimited_line(columns: list[str | Column], sep: str = TAB) -> Column:
     return F.concat_ws(sep, *[as_text(c) for c in cols]).alias("value")
 
 
+def refuse_folder_overlap(spark: SparkSession, *paths: str) -> None:
+    """Raise if one of the folders a job writes lies inside another, which replacing it would delete."""
+    for path in paths:
+        for other in paths:
+            if path is not other and fs.is_inside(fs.qualify(spark, path), fs.qualify(spark, other)):
+                raise OverlappingFoldersError(f"output folder {path} lies inside {other}")
+
+
 def refuse_input_overlap(df: DataFrame, *paths: str) -> None:
     """Raise before anything is deleted if one of `paths` holds a file `df` reads.
 

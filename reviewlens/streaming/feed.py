@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewlens.sources import fs
+
 FEED_SCHEMA = T.StructType([
     T.StructField("review_id", T.StringType()),
     T.StructField("user_id", T.StringType()),
@@ -61,6 +63,15 @@ def read_feed_stream(spark: SparkSession, path: str, file_glob: str | None = Non
     return reader.parquet(path)
 
 
+def read_table_stream(spark: SparkSession, path: str, schema: T.StructType = FEED_SCHEMA) -> DataFrame:
+    """A stored Parquet table as a stream, whether it is one file or a folder of part files."""
+    reader = spark.readStream.schema(schema)
+    if fs.is_folder(spark, path):
+        return reader.parquet(path)
+    folder, _, name = path.rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder)
+
+
 def current_versions(events: DataFrame) -> DataFrame:
     """review_id and its current version struct `v`, over a static set of events."""
     return events.groupBy("review_id").agg(F.max(version()).alias("v"))

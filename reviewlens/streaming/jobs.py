@@ -14,14 +14,15 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewlens.functions.stars import stars_value
-from reviewlens.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, key_set, semi_join
+from reviewlens.operators.joins import DEFAULT_BROADCAST_BYTES, broadcast_if_small, key_set, semi_join
 from reviewlens.operators.projections import explode_categories, filter_address_contains
 from reviewlens.operators.ranking import rating_order, top_k
 from reviewlens.sources import fs
-from reviewlens.streaming.feed import DELETE, FEED_COLUMNS, UPSERT
+from reviewlens.streaming.feed import DELETE, FEED_COLUMNS, FEED_SCHEMA, UPSERT
 from reviewlens.streaming.upsert import (
     DEFAULT_RATINGS_BUCKETS,
     DEFAULT_STATE_BUCKETS,
@@ -122,26 +123,34 @@ def latest_top(spark: SparkSession, tables: FeedTables) -> DataFrame:
 
 def reviewers_in_place_stream(feed_stream: DataFrame, businesses: DataFrame, output_dir: str,
                               checkpoint_dir: str, needle: str = "Stanford",
-                              dedupe_delay: str = "1 hour", trigger: dict | None = None,
-                              max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> StreamingQuery:
-    """Append each distinct upsert event of a business in the place to `output_dir`.
-
-    The matching business ids are a static table, broadcast after a size
-    check. Exact redeliveries are dropped: within `dedupe_delay` of the
-    arrival-time watermark by the deduplication state, and later ones as
-    late rows (a redelivery repeats the original's received_at). Deletes and
-    later edits never retract a written row.
+                              trigger: dict | None = None,
+                              max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> StreamingQuery:
+    """Append each distinct upsert event of a business in the place to `output_dir`, however late it arrives.
+
+    Each micro-batch drops the events that earlier batches emitted; a
+    redelivery repeats the original's received_at, so only earlier events in
+    the batch's range of arrival times are read back. A batch writes its own
+    folder, `batch_id=<n>`, and a replayed batch rewrites it. Deletes and later
+    edits never retract a written row. Read the result with `emitted_reviews`.
     """
     ids = broadcast_if_small(key_set(filter_address_contains(businesses, needle), "business_id"),
-                             max_broadcast_rows)
-    upserts = feed_stream.where(F.col("op") == F.lit(UPSERT))
-    matched = upserts.join(ids, "business_id", "left_semi")
-    distinct = matched.withWatermark("received_at", dedupe_delay).dropDuplicatesWithinWatermark(
-        list(FEED_COLUMNS)
-    )
-    rows = distinct.select("review_id", "user_id", "stars", "updated_at")
-    return _run(rows.writeStream.format("parquet").option("path", output_dir).outputMode("append"),
-                checkpoint_dir, trigger)
+                             max_broadcast_bytes)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = batch.where(F.col("op") == F.lit(UPSERT)).join(ids, "business_id", "left_semi").select(*FEED_COLUMNS).distinct()
+        if fs.exists(spark, output_dir):
+            first, last = new.agg(F.min("received_at"), F.max("received_at")).first()
+            earlier = emitted_reviews(spark, output_dir).where(F.col("batch_id") < F.lit(batch_id))
+            new = new.subtract(earlier.where(F.col("received_at").between(F.lit(first), F.lit(last))).select(*FEED_COLUMNS))
+        new.write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
+
+    return _run(feed_stream.writeStream.foreachBatch(handle), checkpoint_dir, trigger)
+
+
+def emitted_reviews(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The whole feed events that `reviewers_in_place_stream` has emitted, with the batch_id of each."""
+    return spark.read.schema(T.StructType([*FEED_SCHEMA.fields, T.StructField("batch_id", T.LongType())])).parquet(output_dir)
 
 
 # --------------------------------------------------------------------------
@@ -284,6 +293,7 @@ __all__ = [
     "daily_review_stats",
     "daily_review_stats_stream",
     "emitted_categories",
+    "emitted_reviews",
     "first_seen_categories_handler",
     "latest_top",
     "merged_review_table",

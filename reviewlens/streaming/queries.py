@@ -13,14 +13,10 @@ from reviewlens.plans.places import UNIQUE_CATEGORIES_SQL
 from reviewlens.plans.sql import CURRENT_FEED_VERSION_SQL as _CURRENT_SQL, stars_value_sql
 from reviewlens.session import fresh_dir
 from reviewlens.streaming import jobs
-from reviewlens.streaming.feed import read_feed_stream
-
-FEED_FILE = "review_feed.parquet"
-BUSINESS_FILE = "businesses.parquet"
-
+from reviewlens.streaming.feed import read_table_stream
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_feed_stream(spark, tables_dir, FEED_FILE)
+    return read_table_stream(spark, f"{tables_dir.rstrip('/')}/review_feed.parquet")
 
 
 def _static(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -51,7 +47,7 @@ def streaming_reviewers_in_place(spark: SparkSession, tables_dir: str) -> DataFr
     base = fresh_dir(spark, "streaming_reviewers_in_place")
     jobs.reviewers_in_place_stream(_feed(spark, tables_dir), _static(spark, tables_dir, "businesses"),
                                    f"{base}/output", f"{base}/_checkpoint")
-    return spark.read.parquet(f"{base}/output")
+    return jobs.emitted_reviews(spark, f"{base}/output").select("review_id", "user_id", "stars", "updated_at")
 
 
 def daily_review_stats_late_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,9 +64,8 @@ def daily_review_stats_late_cutoff(spark: SparkSession, tables_dir: str) -> Data
 def streaming_unique_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct categories of businesses in 'Palo Alto', each emitted once, sorted."""
     base = fresh_dir(spark, "streaming_unique_categories")
-    source = spark.readStream.schema(_static(spark, tables_dir, "businesses").schema).option(
-        "pathGlobFilter", BUSINESS_FILE
-    ).parquet(tables_dir)
+    businesses = _static(spark, tables_dir, "businesses")
+    source = read_table_stream(spark, f"{tables_dir.rstrip('/')}/businesses.parquet", businesses.schema)
     jobs.unique_categories_stream(source, f"{base}/output", f"{base}/_checkpoint")
     return jobs.emitted_categories(spark, f"{base}/output").select("category").orderBy("category")
 

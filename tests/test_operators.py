@@ -45,7 +45,7 @@ def test_semi_join_never_multiplies_rows(spark):
     assert got.count() == 2
     anti = op.semi_join(reviews, keys, "business_id", how="left_anti")
     assert sorted(r.user_id for r in anti.collect()) == ["u2", "u3"]
-    shuffled = op.semi_join(reviews, keys, "business_id", max_broadcast_rows=0)
+    shuffled = op.semi_join(reviews, keys, "business_id", max_broadcast_bytes=0)
     assert shuffled.count() == 2
 
 

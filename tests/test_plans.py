@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from support import tables_dir
-from reviewlens.plans import tables
+from reviewlens.plans import places, tables
 
 
 def executed_plan(df) -> str:
@@ -69,7 +69,9 @@ def test_per_category_top_k_limits_groups_before_the_shuffle(spark, d):
 
 
 def test_filters_and_columns_reach_the_scan(spark, d):
-    df = tables.reviewers_in_place(spark, d)
+    reviews, businesses = tables.load(spark, d, "reviews"), tables.load(spark, d, "businesses")
+    # The matching ids are computed before the join by default; this form leaves both scans in one plan.
+    df = places.reviewers_in_place(reviews, businesses, max_broadcast_bytes=None)
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert "StringContains(full_address,Stanford)" in plan or "Contains(full_address" in plan
     assert "ReadSchema: struct<user_id:string,business_id:string,stars:string>" in plan
@@ -116,7 +118,7 @@ def test_shuffled_semi_join_splits_a_hot_key(spark):
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
-        df = semi_join(reviews, keys, "business_id", max_broadcast_rows=0)
+        df = semi_join(reviews, keys, "business_id", max_broadcast_bytes=0)
         plan = executed_plan(df)
         assert df.count() == 300_000
     finally:

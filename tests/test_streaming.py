@@ -145,7 +145,7 @@ def test_reviewers_in_place_stream_restart_does_not_duplicate(spark, scratch, fe
     ids = businesses.where(businesses.full_address.contains("Stanford")).select("business_id")
     expected = (feed_static.where("op = 'upsert'").join(ids, "business_id", "left_semi").distinct()
                 .select("review_id", "user_id", "stars", "updated_at"))
-    assert bag(spark.read.parquet(out).collect()) == bag(expected.collect())
+    assert bag(jobs.emitted_reviews(spark, out).select("review_id", "user_id", "stars", "updated_at").collect()) == bag(expected.collect())
 
 
 def test_unique_categories_stream_emits_each_category_once(spark, scratch):
