@@ -25,6 +25,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 LONG = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 LEAST_RATIO, LEAST_PER_PAIR = 14.0, 0.6  # natural logarithms: of the whole token, and per character pair
+SMOOTHING = 500  # pairs; enough that a few random strings among the ordinary tokens do not pass for ordinary
 LEAST_SECRETS = 20  # pairs of characters that the model of random strings needs, in hundreds
 
 
@@ -78,7 +79,7 @@ def pair_ratios(counts: np.ndarray) -> np.ndarray | None:
         return None
     table = counts.reshape(2, 128, 128) + 0.0
     follow = (table.sum(1, keepdims=True) + 0.5) / (table.sum((1, 2), keepdims=True) + 64)
-    chance = (table + 20 * follow) / (table.sum(2, keepdims=True) + 20)
+    chance = (table + SMOOTHING * follow) / (table.sum(2, keepdims=True) + SMOOTHING)
     return np.log(chance[0] / chance[1]).ravel()
 
 

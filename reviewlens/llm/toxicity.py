@@ -24,7 +24,7 @@ from reviewlens.llm.tables import read_table, stored
 TRAINING_ROWS = 4000  # about so many labelled texts of each label are learned from
 MOST_TERMS = 400
 LEAST_TEXTS, LEAST_PRECISION = 8, 0.98  # toxic texts that must have a term, and their share of the texts that have it
-LEAST_CONTEXTS = 8  # different words that must precede a term, so that copies of one text teach nothing
+LEAST_CONTEXTS = 8  # different pairs of words that must surround a term, so that copies of one text teach nothing
 SHORTEST_STEM, SHORTEST_MISSPELLED = 4, 5
 END = "$"  # after a whole word; without it a term is the beginning of words
 WINDOW = 80  # characters on either side in which quotation marks count
@@ -161,8 +161,9 @@ def _list_contexts(shared):
             found = set()
             for text in batch.column(1).to_pylist():
                 words = WORD.findall(text.lower())
-                found |= {(term, before) for before, word in zip(["", *words], words) for term in beginnings(word[:20]) if term in shared.value}
-            yield pa.record_batch({"term": pa.array([t for t, _ in found], pa.string()), "before": pa.array([b for _, b in found], pa.string())})
+                found |= {(term, f"{before} {after}") for before, word, after in zip(["", *words], words, [*words[1:], ""])
+                          for term in beginnings(word[:20]) if term in shared.value}
+            yield pa.record_batch({"term": pa.array([t for t, _ in found], pa.string()), "around": pa.array([a for _, a in found], pa.string())})
     return contexts
 
 
@@ -186,7 +187,7 @@ def toxicity_scorer(labelled: DataFrame) -> Scorer:
               .agg(F.sum(F.when(F.col("toxic") == 1, F.col("texts")).otherwise(0)).alias("toxic"),
                    F.sum(F.when(F.col("toxic") == 0, F.col("texts")).otherwise(0)).alias("clean")).where(F.col("toxic") >= LEAST_TEXTS))
     rows = counts.where(F.col("clean") <= (1 - LEAST_PRECISION) * F.col("toxic")).collect()  # the sample's size bounds them
-    contexts = sample.where("toxic = 1").mapInArrow(_list_contexts(spark.sparkContext.broadcast({r.term for r in rows})), "term string, before string")
+    contexts = sample.where("toxic = 1").mapInArrow(_list_contexts(spark.sparkContext.broadcast({r.term for r in rows})), "term string, around string")
     varied = {r.term for r in contexts.distinct().groupBy("term").count().where(F.col("count") >= LEAST_CONTEXTS).collect()}
     scorer = Scorer(Matcher(chosen_terms({r.term: r.toxic for r in rows if r.term in varied})))
     kinds = sample.mapInArrow(_count_evidence(spark.sparkContext.broadcast(scorer)), "toxic long, misspelled long, quoted long")
