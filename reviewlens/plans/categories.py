@@ -81,7 +81,7 @@ def median_stars_by_category(reviews: DataFrame, businesses: DataFrame) -> DataF
     )
 
 
-_CATEGORY_PAIRS_SQL = f"""
+CATEGORY_PAIRS_SQL = f"""
 SELECT DISTINCT business_id, unnest({category_items_sql('categories')}) AS category
 FROM ({CHOSEN_BUSINESS_SQL})
 """
@@ -94,7 +94,7 @@ WHERE business_id IS NOT NULL AND v IS NOT NULL
 AVERAGE_RATING_BY_CATEGORY_SQL = f"""
 SELECT c.category, count(DISTINCT r.business_id) AS business_count, count(*) AS review_count,
        avg(CAST(r.v AS DOUBLE)) AS avg_rating
-FROM ({_CATEGORY_PAIRS_SQL}) c JOIN ({_VALID_REVIEWS_SQL}) r USING (business_id)
+FROM ({CATEGORY_PAIRS_SQL}) c JOIN ({_VALID_REVIEWS_SQL}) r USING (business_id)
 GROUP BY c.category
 """
 
@@ -103,12 +103,12 @@ SELECT category, rank, business_id, avg_rating FROM (
   SELECT c.category, c.business_id, a.avg_rating,
          CAST(row_number() OVER (PARTITION BY c.category
                                  ORDER BY a.avg_rating DESC, c.business_id) AS INTEGER) AS rank
-  FROM ({_CATEGORY_PAIRS_SQL}) c JOIN ({AVERAGE_RATING_BY_BUSINESS_SQL}) a USING (business_id))
+  FROM ({CATEGORY_PAIRS_SQL}) c JOIN ({AVERAGE_RATING_BY_BUSINESS_SQL}) a USING (business_id))
 WHERE rank <= 3
 """
 
 MEDIAN_STARS_BY_CATEGORY_SQL = f"""
 SELECT c.category, CAST(quantile_disc(r.v, 0.5) AS DOUBLE) AS median_stars
-FROM ({_CATEGORY_PAIRS_SQL}) c JOIN ({_VALID_REVIEWS_SQL}) r USING (business_id)
+FROM ({CATEGORY_PAIRS_SQL}) c JOIN ({_VALID_REVIEWS_SQL}) r USING (business_id)
 GROUP BY c.category
 """

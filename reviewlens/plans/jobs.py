@@ -10,12 +10,13 @@ are refused before anything is written or deleted.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reviewlens.functions.categories import distinct_category_items
 from reviewlens.functions.stars import stars_value
 from reviewlens.functions.text import FIELD_SEPARATOR, contains_literal
 from reviewlens.session import ensure_checkpoint_dir
@@ -345,6 +346,61 @@ def stage_top_ratings(review_lines: DataFrame, stage_dir: str, quarantine_dir: s
     write_delimited(best, stage_dir, FIELD_SEPARATOR)
 
 
+# --------------------------------------------------------------------------
+# The published directory
+
+
+class UnaccountedLinesError(RuntimeError):
+    """Raised when input lines are neither used, set aside nor quarantined."""
+
+
+def directory_release_job(business_lines: DataFrame, review_lines: DataFrame, release_dir: str,
+                          sep: str = FIELD_SEPARATOR) -> DataFrame:
+    """Publish every business with its address, categories, mean stars and star distribution.
+
+    Each run writes a folder of its own below `release_dir`: the directory, the
+    quarantined lines with their reasons, and `set_aside`, the usable reviews of
+    businesses that the directory lacks. Only when every input line is in one
+    of them does the file `current` name the new folder, so readers see the
+    earlier release until then. Returns the published directory.
+    """
+    spark = business_lines.sparkSession
+    _refuse_all([business_lines, review_lines], [release_dir])
+    run = uuid.uuid4().hex
+    folder = f"{release_dir.rstrip('/')}/{run}"
+    businesses, reviews = parse_business_with_reasons(business_lines, sep), parse_reviews_with_reasons(review_lines, sep)
+    write_quarantine(businesses.where("reason is not null"), f"{folder}/quarantine/business_lines")
+    write_quarantine(reviews.where("reason is not null"), f"{folder}/quarantine/review_lines")
+    usable = reviews.where("reason is null")
+    chosen = businesses.where("reason is null").groupBy("business_id").agg(
+        F.max(F.struct("full_address", "categories")).alias("row"), F.count("*").alias("line_count"))
+    stars = usable.groupBy("business_id", F.col("stars_value").alias("stars")).agg(F.count("*").alias("count"))
+    rated = stars.groupBy("business_id").agg(
+        F.sum("count").alias("review_count"), F.array_sort(F.collect_list(F.struct("stars", "count"))).alias("star_counts"),
+        (F.sum(F.col("stars").cast("double") * F.col("count")) / F.sum("count")).cast("float").alias("avg_rating"))
+    chosen.join(rated, "business_id", "left").select(
+        "business_id", "row.full_address", distinct_category_items(F.col("row.categories")).alias("categories"),
+        F.coalesce("review_count", F.lit(0)).alias("review_count"), "avg_rating",
+        F.coalesce("star_counts", F.array().cast("array<struct<stars:float,count:bigint>>")).alias("star_counts"), "line_count",
+    ).write.parquet(f"{folder}/directory")
+    directory = spark.read.parquet(f"{folder}/directory")
+    semi_join(usable.select("line", "business_id"), directory, "business_id", how="left_anti").write.parquet(f"{folder}/set_aside")
+
+    rows = lambda name: spark.read.parquet(f"{folder}/{name}").count()
+    used = directory.agg(F.coalesce(F.sum("line_count"), F.lit(0)), F.coalesce(F.sum("review_count"), F.lit(0))).first()
+    if business_lines.count() != used[0] + rows("quarantine/business_lines") or \
+            review_lines.count() != used[1] + rows("quarantine/review_lines") + rows("set_aside"):
+        raise UnaccountedLinesError(f"some input lines are missing from {folder}; the earlier release stays")
+    fs.publish_text(spark, f"{release_dir.rstrip('/')}/current", run)
+    return read_directory(spark, release_dir)
+
+
+def read_directory(spark: SparkSession, release_dir: str) -> DataFrame:
+    """The release that was published last."""
+    run = fs.read_text(spark, f"{release_dir.rstrip('/')}/current")
+    return spark.read.parquet(f"{release_dir.rstrip('/')}/{run}/directory").drop("line_count")
+
+
 # Expected-result SQL over the raw line tables (DuckDB, views named after the tables).
 
 _BL = fields_sql("line", 3)
@@ -389,6 +445,21 @@ FROM ({TOP_RATED_JOB_SQL}) t LEFT JOIN (
 ORDER BY t.business_id
 """
 
+DIRECTORY_RELEASE_JOB_SQL = f"""
+WITH b AS (SELECT * FROM ({_BUSINESS_FIELDS_SQL}) WHERE categories IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY full_address DESC, categories DESC) = 1),
+     i AS (SELECT business_id, unnest({category_items_sql('categories')}) AS item, generate_subscripts({category_items_sql('categories')}, 1) AS place FROM b),
+     c AS (SELECT business_id, list(item ORDER BY place) AS categories FROM (
+             SELECT business_id, item, min(place) AS place FROM i GROUP BY ALL) GROUP BY ALL),
+     r AS (SELECT business_id, {stars_value_sql('stars')} AS v FROM ({_REVIEW_FIELDS_SQL})),
+     s AS (SELECT business_id, v, count(*) AS n FROM r WHERE v IS NOT NULL GROUP BY ALL),
+     a AS (SELECT business_id, CAST(sum(n) AS BIGINT) AS n, CAST(sum(CAST(v AS DOUBLE) * n) / sum(n) AS FLOAT) AS mean,
+                  list({{'stars': v, 'count': n}} ORDER BY v) AS counts FROM s GROUP BY ALL)
+SELECT b.business_id, b.full_address, coalesce(c.categories, []) AS categories, coalesce(a.n, 0) AS review_count,
+       a.mean AS avg_rating, coalesce(a.counts, []) AS star_counts
+FROM b LEFT JOIN c USING (business_id) LEFT JOIN a USING (business_id)
+"""
+
 INGEST_BUSINESS_LINES_SQL = f"""
 SELECT business_id, full_address, categories FROM ({_BUSINESS_FIELDS_SQL}) WHERE categories IS NOT NULL
 """
@@ -401,8 +472,10 @@ WHERE business_id IS NOT NULL AND stars_value IS NOT NULL
 
 
 __all__ = [
+    "directory_release_job",
     "ingest_business_lines",
     "ingest_review_lines",
+    "read_directory",
     "read_top_rated_details_output",
     "read_top_rated_output",
     "reviewers_in_place_job",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens import operators
-from reviewlens.plans import categories, estimates, jobs, places, predictions, quality, ratings, trends
+from reviewlens.plans import activity, categories, estimates, jobs, places, predictions, quality, ratings, trends
 from reviewlens.plans.sql import CHOSEN_BUSINESS_SQL, category_items_sql, fields_sql, stars_value_sql
 from reviewlens.session import fresh_dir
 from reviewlens.sources import lines, sinks
@@ -296,6 +296,35 @@ def ingest_review_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     f"{base}/reviews", f"{base}/quarantine")
 
 
+def directory_release_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published directory of all businesses, from the raw files."""
+    return jobs.directory_release_job(load(spark, tables_dir, "business_lines"), load(spark, tables_dir, "review_lines"),
+                                      fresh_dir(spark, "directory_release_job"))
+
+
+# Feed effects and dated reviews ---------------------------------------------
+
+def category_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current reviews and their mean stars per category and month."""
+    return trends.category_monthly_trend(load(spark, tables_dir, "review_feed"), _businesses(spark, tables_dir))
+
+
+def rating_drift_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Businesses whose mean stars move by more than 0.25 through new, edited and deleted reviews."""
+    feed = load(spark, tables_dir, "review_feed").unionByName(load(spark, tables_dir, "review_edits"))
+    return trends.rating_drift(_reviews(spark, tables_dir), feed)
+
+
+def review_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a business got far more reviews than usual."""
+    return activity.review_spikes(load(spark, tables_dir, "dated_reviews"))
+
+
+def businesses_reviewed_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five businesses whose reviewers overlap most with those of each business."""
+    return activity.businesses_reviewed_together(load(spark, tables_dir, "dated_reviews"))
+
+
 # Expected-result SQL for the table-level projections (DuckDB, views named after
 # the tables). The plan modules hold the SQL of the other queries.
 

@@ -18,8 +18,7 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 # Settings the library relies on: UTC rendering of timestamps and adaptive
 # execution (runtime re-planning, skew splitting, partition coalescing). Day
-# boundaries are computed in UTC whatever the session time zone, and the
-# streaming upserts ask for dynamic partition overwrite on their own writes.
+# boundaries are computed in UTC whatever the session time zone.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

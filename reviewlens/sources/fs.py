@@ -3,6 +3,8 @@ HDFS, object stores and local disks behave the same."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -42,6 +44,33 @@ def mark(spark: SparkSession, path: str) -> None:
     fs.create(hadoop_path, True).close()
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder, sorted; none if there is no such folder."""
+    fs, hadoop_path = _fs_and_path(spark, path)
+    return sorted(f.getPath().getName() for f in fs.listStatus(hadoop_path)) if fs.exists(hadoop_path) else []
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that readers see whole or not at all; replaces an earlier one."""
+    fs, hadoop_path = _fs_and_path(spark, path)
+    draft = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hadoop_path.getParent(), f"_draft-{uuid.uuid4().hex}")
+    out = fs.create(draft, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not fs.rename(draft, hadoop_path):
+        fs.delete(hadoop_path, False)
+        fs.rename(draft, hadoop_path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, hadoop_path = _fs_and_path(spark, path)
+    source = fs.open(hadoop_path)
+    try:
+        return bytes(source.readAllBytes()).decode()
+    finally:
+        source.close()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when `path` holds a finished Spark write (its `_SUCCESS` marker)."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")

@@ -10,7 +10,7 @@ pass e.g. `{"processingTime": "1 minute"}` for a continuously running job.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,17 +21,11 @@ from reviewlens.functions.stars import stars_value
 from reviewlens.operators.joins import DEFAULT_BROADCAST_BYTES, broadcast_if_small, key_set, semi_join
 from reviewlens.operators.projections import explode_categories, filter_address_contains
 from reviewlens.operators.ranking import rating_order, top_k
+from reviewlens.session import ensure_checkpoint_dir
 from reviewlens.sources import fs
-from reviewlens.streaming.feed import DELETE, FEED_COLUMNS, FEED_SCHEMA, UPSERT
-from reviewlens.streaming.upsert import (
-    DEFAULT_RATINGS_BUCKETS,
-    DEFAULT_STATE_BUCKETS,
-    RatingsTable,
-    ReviewState,
-    merged_reviews,
-    rating_deltas,
-    ratings_of,
-)
+from reviewlens.streaming import upsert
+from reviewlens.streaming.feed import FEED_COLUMNS, FEED_SCHEMA, UPSERT, current_versions
+from reviewlens.streaming.snapshots import DEFAULT_BUCKETS, newest
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -61,53 +55,77 @@ class FeedTables:
 
 
 def feed_batch_handler(tables: FeedTables, keep_ratings: bool = False, k: int | None = None,
-                       state_buckets: int = DEFAULT_STATE_BUCKETS,
-                       ratings_buckets: int = DEFAULT_RATINGS_BUCKETS):
+                       buckets: int = DEFAULT_BUCKETS):
     """The foreachBatch function: merge reviews, then upsert ratings and the top k.
 
-    The ratings are written before the review state, and both writes can be
-    repeated for the same batch id without changing the outcome.
+    A batch that runs again compares with the review state from before it, so
+    both tables end up the same wherever the first attempt stopped.
     """
-    state = ReviewState(tables.state, state_buckets)
-    ratings = RatingsTable(tables.ratings, ratings_buckets)
+    state, ratings = upsert.review_state(tables.state, buckets), upsert.ratings_state(tables.ratings, buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merged = state.merged(batch.select(*FEED_COLUMNS), batch_id)
-        if merged is None:
+        spark = batch.sparkSession
+        ensure_checkpoint_dir(spark)
+        versions = current_versions(batch).checkpoint()
+        if versions.isEmpty():
             return
-        merged = merged.persist()
-        try:
-            if keep_ratings or k is not None:
-                ratings.apply(rating_deltas(merged, batch_id), batch_id)
-            state.write(merged)
-        finally:
-            merged.unpersist()
+        if keep_ratings or k is not None:
+            changes = upsert.changed_versions(state.touched(versions, batch_id), versions)
+            ratings.update(upsert.rating_changes(changes).checkpoint(), batch_id, upsert.summed_ratings)
+        state.update(versions, batch_id, upsert.latest_versions)
         if k is not None:
-            best = top_k(ratings_of(tables.ratings, batch.sparkSession).drop("review_count"), k=k)
+            best = top_k(upsert.mean_ratings(ratings.read(spark)).drop("review_count"), k=k)
             best.write.mode("overwrite").parquet(f"{tables.top}/batch_id={batch_id}")
 
     return handle
 
 
 def run_feed_upserts(feed_stream: DataFrame, work_dir: str, keep_ratings: bool = False,
-                     k: int | None = None, trigger: dict | None = None,
-                     state_buckets: int = DEFAULT_STATE_BUCKETS,
-                     ratings_buckets: int = DEFAULT_RATINGS_BUCKETS) -> FeedTables:
+                     k: int | None = None, trigger: dict | None = None, buckets: int = DEFAULT_BUCKETS) -> FeedTables:
     """Apply the feed to the review state (and ratings, and the top k) under `work_dir`."""
     tables = FeedTables(work_dir)
-    handler = feed_batch_handler(tables, keep_ratings, k, state_buckets, ratings_buckets)
+    handler = feed_batch_handler(tables, keep_ratings, k, buckets)
     _run(feed_stream.writeStream.foreachBatch(handler), tables.checkpoint, trigger)
     return tables
 
 
 def merged_review_table(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """review_id, user_id, business_id, stars, updated_at of every live review."""
-    return merged_reviews(tables.state, spark)
+    return upsert.live_reviews(upsert.review_state(tables.state).read(spark))
 
 
 def ratings_table(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """business_id, review_count, avg_rating of businesses with a valid current review."""
-    return ratings_of(tables.ratings, spark)
+    return upsert.mean_ratings(upsert.ratings_state(tables.ratings).read(spark))
+
+
+def history_batch_handler(table_dir: str, buckets: int = DEFAULT_BUCKETS):
+    """The foreachBatch function of `run_review_history`; safe to rerun for the newest batch."""
+    table = upsert.history_state(table_dir, buckets)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        ensure_checkpoint_dir(batch.sparkSession)
+        events = upsert.ordered_versions(upsert.history_rows(batch)).checkpoint()
+        if not events.isEmpty():
+            table.update(events, batch_id, upsert.ordered_versions)
+
+    return handle
+
+
+def run_review_history(feed_stream: DataFrame, work_dir: str, trigger: dict | None = None,
+                       buckets: int = DEFAULT_BUCKETS) -> str:
+    """Keep what every review said over time in a table below `work_dir`; returns its folder.
+
+    A late event takes its place between the versions already stored.
+    """
+    table_dir = f"{work_dir.rstrip('/')}/history"
+    _run(feed_stream.writeStream.foreachBatch(history_batch_handler(table_dir, buckets)), f"{work_dir.rstrip('/')}/_checkpoint", trigger)
+    return table_dir
+
+
+def review_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """review_id, user_id, business_id, stars, valid_from and valid_to (null: current) of every version."""
+    return upsert.history_of_reviews(upsert.history_state(table_dir).read(spark))
 
 
 def latest_top(spark: SparkSession, tables: FeedTables) -> DataFrame:
@@ -229,79 +247,62 @@ def daily_review_stats(feed: DataFrame, lateness_hours: int = 48) -> DataFrame:
     return stats.select("business_id", "day", "event_count", "avg_stars")
 
 
-def watermark_delay_hours(lateness_hours: int) -> int:
-    """Event-time watermark delay that never drops a counted event.
+class DailyStats:
+    """The folders of one daily-statistics job and what they hold so far."""
 
-    An event may arrive up to one day (its own day) plus the lateness after
-    its event time and still count; one more hour covers arrival times
-    slightly before event times. A day closes once the watermark passes its
-    end, that is this long after the day ended.
-    """
-    return 24 + lateness_hours + 1
+    def __init__(self, work_dir: str, lateness_hours: int = 48, disorder_hours: int = 24):
+        self.work_dir, self.lateness_hours = work_dir.rstrip("/"), lateness_hours
+        self.closing_hours = lateness_hours + disorder_hours
 
+    def clock(self, spark: SparkSession, before: int | None = None) -> datetime:
+        """The latest arrival time seen, or seen before a batch."""
+        number = newest(spark, f"{self.work_dir}/clock", before)
+        text = fs.read_text(spark, f"{self.work_dir}/clock/{number}") if number is not None else "1970-01-01T00:00:00+00:00"
+        return datetime.fromisoformat(text)
 
-def daily_review_stats_stream(feed_stream: DataFrame, output_dir: str, checkpoint_dir: str,
-                              lateness_hours: int = 48, trigger: dict | None = None) -> StreamingQuery:
-    """Append each (business, day) row once its day has closed.
+    def _is_closed(self, clock: datetime) -> Column:
+        return day_deadline(F.col("day"), self.closing_hours) < F.lit(clock)
 
-    Events arriving after their day's deadline are dropped by an explicit
-    rule on received_at, so the counts follow arrival lateness exactly; the
-    event-time watermark only decides when a day is final and bounds the
-    state kept for open days and for deduplicating exact repeats.
-    """
-    delay = f"{watermark_delay_hours(lateness_hours)} hours"
-    events = counted_events(feed_stream, lateness_hours).withWatermark("updated_at", delay)
-    distinct = events.dropDuplicatesWithinWatermark(list(FEED_COLUMNS))
-    grouped = distinct.groupBy("business_id", F.window("updated_at", "1 day"))
-    stats = _daily_aggregates(grouped).select(
-        "business_id", utc_day(F.col("window.start")).alias("day"), "event_count", "avg_stars"
-    )
-    return _run(stats.writeStream.format("parquet").option("path", output_dir).outputMode("append"),
-                checkpoint_dir, trigger)
+    def _events(self, spark: SparkSession) -> DataFrame:
+        fields = [*FEED_SCHEMA.fields, T.StructField("day", T.DateType()), T.StructField("batch_id", T.LongType())]
+        return spark.read.schema(T.StructType(fields)).parquet(f"{self.work_dir}/events")
 
+    def _stats(self, events: DataFrame) -> DataFrame:
+        distinct = events.select(*FEED_COLUMNS, "day").distinct()
+        return _daily_aggregates(distinct.groupBy("business_id", "day"))
 
-def stream_watermark(query: StreamingQuery) -> datetime | None:
-    """The event-time watermark a stopped or running query has reached."""
-    progress = query.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    if not mark:
-        return None
-    return datetime.strptime(mark, "%Y-%m-%dT%H:%M:%S.%fZ").replace(tzinfo=timezone.utc)
-
-
-def open_days(feed: DataFrame, watermark: datetime | None, lateness_hours: int = 48) -> DataFrame:
-    """Provisional rows of the days a stream has not closed yet.
-
-    When a bounded input has been fully processed, days whose end lies after
-    the final watermark are still open; their rows are computed from the same
-    events with the same rules. Their events are younger than the watermark
-    less one day, a predicate on updated_at that Parquet statistics use to
-    skip the rest of the feed.
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a batch's counted events and write the days that it closes; safe to rerun."""
+        spark = batch.sparkSession
+        before = self.clock(spark, batch_id)
+        latest = batch.agg(F.unix_micros(F.max("received_at"))).first()[0]
+        if latest is None:
+            return
+        clock = max(before, datetime.fromtimestamp(latest / 1e6, timezone.utc))
+        events = counted_events(batch.select(*FEED_COLUMNS), self.lateness_hours).withColumn("day", utc_day(F.col("updated_at")))
+        events.where(~self._is_closed(before)).distinct().write.mode("overwrite").parquet(
+            f"{self.work_dir}/events/batch_id={batch_id}")
+        closing = self._events(spark).where(self._is_closed(clock) & ~self._is_closed(before) & (F.col("batch_id") <= batch_id))
+        self._stats(closing).write.mode("overwrite").parquet(f"{self.work_dir}/closed/batch_id={batch_id}")
+        fs.publish_text(spark, f"{self.work_dir}/clock/{batch_id}", clock.isoformat())
+
+    def closed_days(self, spark: SparkSession) -> DataFrame:
+        """business_id, day, event_count and avg_stars of the closed days, each written once."""
+        return spark.read.schema("business_id string, day date, event_count bigint, avg_stars double").parquet(f"{self.work_dir}/closed").drop("batch_id")
+
+    def open_days(self, spark: SparkSession) -> DataFrame:
+        """The same for the days that may still get events, as they stand."""
+        return self._stats(self._events(spark).where(~self._is_closed(self.clock(spark))))
+
+
+def daily_review_stats_stream(feed_stream: DataFrame, work_dir: str, lateness_hours: int = 48, disorder_hours: int = 24,
+                              trigger: dict | None = None) -> DailyStats:
+    """Write each (business, day) row once, when its day has closed.
+
+    A day closes when an event has arrived later than the day's end plus the
+    lateness, plus `disorder_hours` for files that are read out of order. Only
+    arrival times count, so an event dated in the future closes nothing.
     """
-    if watermark is None:
-        return daily_review_stats(feed, lateness_hours)
-    tail = feed.where(F.col("updated_at") > F.lit(watermark - timedelta(days=1)))
-    stats = daily_review_stats(tail, lateness_hours)
-    day_end = F.timestamp_seconds((F.unix_date(F.col("day")).cast("long") + F.lit(1)) * F.lit(86400))
-    return stats.where(day_end > F.lit(watermark))
-
-
-__all__ = [
-    "DELETE",
-    "FeedTables",
-    "counted_events",
-    "daily_review_stats",
-    "daily_review_stats_stream",
-    "emitted_categories",
-    "emitted_reviews",
-    "first_seen_categories_handler",
-    "latest_top",
-    "merged_review_table",
-    "open_days",
-    "ratings_table",
-    "reviewers_in_place_stream",
-    "run_feed_upserts",
-    "stream_watermark",
-    "unique_categories_stream",
-    "utc_day",
-]
+    stats = DailyStats(work_dir, lateness_hours, disorder_hours)
+    _run(feed_stream.writeStream.foreachBatch(stats.handle), f"{stats.work_dir}/_checkpoint", trigger)
+    return stats

@@ -51,14 +51,14 @@ def streaming_reviewers_in_place(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def daily_review_stats_late_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Closed days from the stream, plus the days still open when the feed ends."""
-    base = fresh_dir(spark, "daily_review_stats_late_cutoff")
-    query = jobs.daily_review_stats_stream(_feed(spark, tables_dir), f"{base}/output", f"{base}/_checkpoint")
-    closed = spark.read.schema("business_id string, day date, event_count bigint, avg_stars double").parquet(
-        f"{base}/output"
-    )
-    tail = jobs.open_days(_static(spark, tables_dir, "review_feed"), jobs.stream_watermark(query))
-    return closed.unionByName(tail)
+    """The days that the stream has closed, and those still open when the feed ends."""
+    stats = jobs.daily_review_stats_stream(_feed(spark, tables_dir), fresh_dir(spark, "daily_review_stats_late_cutoff"))
+    return stats.closed_days(spark).unionByName(stats.open_days(spark))
+
+
+def review_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every review with the time it was valid, kept current by the feed."""
+    return jobs.review_history(spark, jobs.run_review_history(_feed(spark, tables_dir), fresh_dir(spark, "review_history")))
 
 
 def streaming_unique_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,4 +102,14 @@ WHERE op = 'upsert' AND business_id IS NOT NULL
 GROUP BY business_id, d
 """
 
+REVIEW_HISTORY_SQL = """
+SELECT review_id, user_id, business_id, stars, updated_at AS valid_from, following AS valid_to FROM (
+  SELECT *, lead(updated_at) OVER (PARTITION BY review_id ORDER BY updated_at) AS following FROM (
+    SELECT * FROM review_feed
+    QUALIFY row_number() OVER (
+      PARTITION BY review_id, updated_at
+      ORDER BY received_at DESC, op, stars DESC NULLS LAST, user_id DESC NULLS LAST, business_id DESC NULLS LAST) = 1))
+WHERE op = 'upsert'
+"""
+
 STREAMING_UNIQUE_CATEGORIES_SQL = UNIQUE_CATEGORIES_SQL

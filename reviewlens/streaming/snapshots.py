@@ -1,0 +1,96 @@
+"""Tables that a stream keeps current, published batch by batch.
+
+The rows of a table lie in hash buckets of its key. A batch writes the buckets
+it touches to a new folder and then publishes a manifest, one small file that
+names the folder of every bucket. Readers follow the newest manifest, so a stop
+at any point leaves the table as it was before the batch, and a replayed batch
+starts again from the manifest before its own.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reviewlens.sources import fs
+
+DEFAULT_BUCKETS = 16
+
+
+def newest(spark: SparkSession, folder: str, before: int | None = None) -> int | None:
+    """The highest batch number that has a published file in `folder`, below `before` if given."""
+    numbers = [int(name) for name in fs.children(spark, folder) if name.isdigit()]
+    return max((n for n in numbers if before is None or n < before), default=None)
+
+
+class SnapshotTable:
+    """A bucketed table at `path` with columns `schema` (DDL), one of them `key`.
+
+    With another number of buckets than the table was written with, the next
+    batch rewrites the whole table, so the number can grow with the data.
+    """
+
+    def __init__(self, path: str, key: str, schema: str, buckets: int = DEFAULT_BUCKETS):
+        self.path, self.key, self.schema, self.buckets = path.rstrip("/"), key, schema, buckets
+        self.made: list[str] = []
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+
+    def _manifest(self, spark: SparkSession, before: int | None) -> dict:
+        number = newest(spark, f"{self.path}/manifests", before)
+        if number is None:
+            return {"buckets": self.buckets, "folders": {}}
+        return json.loads(fs.read_text(spark, f"{self.path}/manifests/{number}"))
+
+    def _rows(self, spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}/bucket={bucket}" for bucket, folder in folders.items()]
+        return spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema)
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The table after its last batch, or after the last one below `before`."""
+        return self._rows(spark, self._manifest(spark, before)["folders"])
+
+    def touched(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """The stored rows of the buckets that the keys of `rows` fall into."""
+        manifest = self._manifest(rows.sparkSession, before)
+        return self._rows(rows.sparkSession, self._split(rows, manifest)[0])
+
+    def _split(self, rows: DataFrame, manifest: dict) -> tuple[dict[str, str], dict[str, str]]:
+        """The folders of buckets that `rows` touch, and those of the others."""
+        if manifest["buckets"] != self.buckets:
+            return manifest["folders"], {}
+        hit = {str(r[0]) for r in rows.select(self._bucket()).distinct().collect()}  # at most one row a bucket
+        folders = manifest["folders"].items()
+        return {b: f for b, f in folders if b in hit}, {b: f for b, f in folders if b not in hit}
+
+    def update(self, rows: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Add `rows` as batch `batch_id`; `merge` combines stored and new rows of the touched buckets.
+
+        Only the newest batch can be repeated; an earlier number means that the
+        stream lost its checkpoint, and is refused.
+        """
+        spark = rows.sparkSession
+        last = newest(spark, f"{self.path}/manifests")
+        if last is not None and batch_id < last:
+            raise ValueError(f"batch {batch_id} is older than the table at {self.path}, which holds batch {last}")
+        stored, others = self._split(rows, self._manifest(spark, batch_id))
+        folder = f"{batch_id}-{uuid.uuid4().hex}"
+        merged = merge(self._rows(spark, stored).unionByName(rows)).withColumn("bucket", self._bucket())
+        merged.repartition("bucket").write.partitionBy("bucket").parquet(f"{self.path}/{folder}")
+        written = [name.partition("=")[2] for name in fs.children(spark, f"{self.path}/{folder}") if name.startswith("bucket=")]
+        folders = others | {bucket: folder for bucket in written}
+        fs.publish_text(spark, f"{self.path}/manifests/{batch_id}", json.dumps({"buckets": self.buckets, "folders": folders}))
+        self._drop_unused(spark, folder, batch_id)
+
+    def _drop_unused(self, spark: SparkSession, folder: str, batch_id: int) -> None:
+        """Delete folders written by this object that neither the newest manifest nor the one before names."""
+        live = {f for before in (None, batch_id) for f in self._manifest(spark, before)["folders"].values()}
+        for old in [f for f in self.made if f not in live]:
+            fs.delete_own_folder(spark, f"{self.path}/{old}")
+            self.made.remove(old)
+        self.made.append(folder)

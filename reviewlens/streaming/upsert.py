@@ -1,240 +1,89 @@
-"""Replay-safe incremental upserts into bucket-partitioned Parquet tables.
-
-Both tables that the feed jobs keep current (the review state and the
-per-business ratings) are plain Parquet folders partitioned by a hash bucket
-of their key. A micro-batch reads only the buckets it touches, merges, and
-rewrites just those buckets with dynamic partition overwrite, so the cost of
-a batch follows the batch, not the table.
-
-A micro-batch may run again after a failure (Structured Streaming replays
-the last uncommitted batch with the same input). To make that harmless,
-every row remembers the batch that last changed it (`changed_in`) and its
-value before that change (`before`). A rerun of batch b first rolls rows
-with changed_in = b back to `before` and then applies the batch again, so
-the outcome is the same as a single run whether the failure came before,
-between or after the writes.
+"""The tables that the review feed keeps current: reviews, ratings and the history of every review.
+
+Each is a `SnapshotTable`, so a batch costs what it touches and a stop at any
+point loses nothing. All merges are a maximum or a sum over stored and new
+rows, which neither order nor batch boundaries can change.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reviewlens.functions.stars import stars_value
-from reviewlens.sources import fs
-from reviewlens.streaming.feed import version
-
-VERSION_TYPE = T.StructType([
-    T.StructField("updated_at", T.TimestampType()),
-    T.StructField("received_at", T.TimestampType()),
-    T.StructField("is_delete", T.IntegerType()),
-    T.StructField("stars", T.StringType()),
-    T.StructField("user_id", T.StringType()),
-    T.StructField("business_id", T.StringType()),
-])
-
-REVIEW_STATE_SCHEMA = T.StructType([
-    T.StructField("review_id", T.StringType()),
-    T.StructField("v", VERSION_TYPE),
-    T.StructField("changed_in", T.LongType()),
-    T.StructField("before", VERSION_TYPE),
-    T.StructField("bucket", T.IntegerType()),
-])
-
-RATINGS_SCHEMA = T.StructType([
-    T.StructField("business_id", T.StringType()),
-    T.StructField("review_count", T.LongType()),
-    T.StructField("star_sum", T.DoubleType()),
-    T.StructField("changed_in", T.LongType()),
-    T.StructField("before_count", T.LongType()),
-    T.StructField("before_sum", T.DoubleType()),
-    T.StructField("bucket", T.IntegerType()),
-])
-
-# Buckets per table. Each touched bucket is rewritten whole, so more buckets
-# mean smaller rewrites for small batches; scale these with the table.
-DEFAULT_STATE_BUCKETS = 64
-DEFAULT_RATINGS_BUCKETS = 16
-
-
-def bucket_of(key: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def _touched_buckets(df: DataFrame) -> list[int]:
-    """Distinct bucket numbers of a batch: at most the table's bucket count."""
-    return [r[0] for r in df.select("bucket").distinct().collect()]
-
-
-def _existing(spark: SparkSession, path: str, schema: T.StructType, buckets: list[int]) -> DataFrame:
-    if fs.exists(spark, path):
-        return spark.read.schema(schema).parquet(path).where(F.col("bucket").isin(buckets))
-    return spark.createDataFrame([], schema)
-
-
-class BucketLayoutError(ValueError):
-    """Raised when a bucketed table is opened with another bucket count than it was written with."""
-
-
-def check_bucket_layout(spark: SparkSession, path: str, buckets: int) -> None:
-    """Record the bucket count of a new table, or refuse a different one.
-
-    A key's bucket depends on the count, so reopening a table with another
-    count would file the same key under two buckets. The count is kept in a
-    hidden `_layout` folder, which partition discovery skips.
-    """
-    layout = f"{path.rstrip('/')}/_layout"
-    if fs.is_complete(spark, layout):
-        recorded = spark.read.parquet(layout).first()["buckets"]
-        if recorded != buckets:
-            raise BucketLayoutError(f"{path} was written with {recorded} buckets, not {buckets}")
-        return
-    spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(layout)
-
-
-def _write_buckets(df: DataFrame, path: str) -> None:
-    """Replace the touched buckets; each bucket is written by one task, as one file."""
-    (df.repartition(F.col("bucket")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
-
-
-class ReviewState:
-    """Current version of every review_id seen, deletes kept as tombstones.
-
-    Tombstones make a stale upsert that arrives after its delete lose, as
-    the version order says it must.
-    """
-
-    def __init__(self, path: str, buckets: int = DEFAULT_STATE_BUCKETS):
-        self.path = path
-        self.buckets = buckets
-
-    def merged(self, events: DataFrame, batch_id: int) -> DataFrame | None:
-        """The touched state rows after applying `events` as batch `batch_id`.
-
-        Returns None when the batch is empty. Rows whose version changed carry
-        changed_in = batch_id and their previous version in `before`.
-        """
-        spark = events.sparkSession
-        best = (
-            events.groupBy("review_id").agg(F.max(version()).alias("v_new"))
-            .withColumn("bucket", bucket_of(F.col("review_id"), self.buckets))
-        )
-        touched = _touched_buckets(best)
-        if not touched:
-            return None
-        check_bucket_layout(spark, self.path, self.buckets)
-        current = _existing(spark, self.path, REVIEW_STATE_SCHEMA, touched)
-        replayed = F.col("changed_in") == F.lit(batch_id)
-        base = current.select(
-            "review_id", "bucket",
-            F.when(replayed, F.col("before")).otherwise(F.col("v")).alias("v0"),
-            "changed_in", "before",
-        )
-        joined = base.join(best, ["review_id", "bucket"], "full_outer")
-        final = F.greatest(F.col("v0"), F.col("v_new"))
-        changed = ~F.col("v0").eqNullSafe(final)
-        return joined.select(
-            "review_id",
-            final.alias("v"),
-            F.when(changed, F.lit(batch_id)).otherwise(F.col("changed_in")).cast("long").alias("changed_in"),
-            F.when(changed, F.col("v0")).otherwise(F.col("before")).alias("before"),
-            "bucket",
-        ).where(F.col("v").isNotNull())
-
-    def write(self, merged: DataFrame) -> None:
-        _write_buckets(merged, self.path)
-
-    def read(self) -> DataFrame:
-        return merged_reviews(self.path)
-
-
-def merged_reviews(path: str, spark: SparkSession | None = None) -> DataFrame:
-    """Live reviews of a review-state folder (tombstones dropped)."""
-    session = spark or SparkSession.getActiveSession()
-    state = session.read.schema(REVIEW_STATE_SCHEMA).parquet(path)
-    return state.where(F.col("v.is_delete") == 0).select(
-        "review_id",
-        F.col("v.user_id").alias("user_id"),
-        F.col("v.business_id").alias("business_id"),
-        F.col("v.stars").alias("stars"),
-        F.col("v.updated_at").alias("updated_at"),
-    )
-
-
-def rating_deltas(changes: DataFrame, batch_id: int) -> DataFrame:
-    """Per business: the change in (valid review count, star sum) made by batch `batch_id`.
-
-    A changed review removes what its previous version contributed and adds
-    what its new version contributes; only live versions with a business id
-    and a valid rating contribute.
-    """
-    rows = changes.where(F.col("changed_in") == F.lit(batch_id))
-
-    def side(name: str, sign: int) -> DataFrame:
-        value = stars_value(F.col(f"{name}.stars"))
-        return rows.where(
-            F.col(name).isNotNull() & (F.col(f"{name}.is_delete") == 0)
-            & F.col(f"{name}.business_id").isNotNull() & value.isNotNull()
-        ).select(
-            F.col(f"{name}.business_id").alias("business_id"),
-            F.lit(sign).cast("long").alias("d_count"),
-            (F.lit(float(sign)) * value.cast("double")).alias("d_sum"),
-        )
-
-    both = side("before", -1).unionByName(side("v", 1))
-    return both.groupBy("business_id").agg(F.sum("d_count").alias("d_count"), F.sum("d_sum").alias("d_sum"))
-
-
-class RatingsTable:
-    """Valid review count and star sum per business, kept current by deltas."""
-
-    def __init__(self, path: str, buckets: int = DEFAULT_RATINGS_BUCKETS):
-        self.path = path
-        self.buckets = buckets
-
-    def apply(self, deltas: DataFrame, batch_id: int) -> bool:
-        """Apply one batch's deltas; returns False when there was nothing to apply."""
-        spark = deltas.sparkSession
-        keyed = deltas.withColumn("bucket", bucket_of(F.col("business_id"), self.buckets))
-        touched = _touched_buckets(keyed)
-        if not touched:
-            return False
-        check_bucket_layout(spark, self.path, self.buckets)
-        current = _existing(spark, self.path, RATINGS_SCHEMA, touched)
-        replayed = F.col("changed_in") == F.lit(batch_id)
-        base = current.select(
-            "business_id", "bucket",
-            F.when(replayed, F.col("before_count")).otherwise(F.col("review_count")).alias("c0"),
-            F.when(replayed, F.col("before_sum")).otherwise(F.col("star_sum")).alias("s0"),
-            "changed_in", "before_count", "before_sum",
-        )
-        joined = base.join(keyed, ["business_id", "bucket"], "full_outer")
-        c0 = F.coalesce(F.col("c0"), F.lit(0).cast("long"))
-        s0 = F.coalesce(F.col("s0"), F.lit(0.0))
-        has_delta = F.col("d_count").isNotNull()
-        merged = joined.select(
-            "business_id",
-            (c0 + F.coalesce(F.col("d_count"), F.lit(0).cast("long"))).alias("review_count"),
-            (s0 + F.coalesce(F.col("d_sum"), F.lit(0.0))).alias("star_sum"),
-            F.when(has_delta, F.lit(batch_id)).otherwise(F.col("changed_in")).cast("long").alias("changed_in"),
-            F.when(has_delta, c0).otherwise(F.col("before_count")).alias("before_count"),
-            F.when(has_delta, s0).otherwise(F.col("before_sum")).alias("before_sum"),
-            "bucket",
-        )
-        _write_buckets(merged, self.path)
-        return True
-
-    def read(self) -> DataFrame:
-        return ratings_of(self.path)
-
-
-def ratings_of(path: str, spark: SparkSession | None = None) -> DataFrame:
+from reviewlens.streaming.feed import DELETE
+from reviewlens.streaming.snapshots import DEFAULT_BUCKETS, SnapshotTable
+
+VERSION = ("struct<updated_at:timestamp,received_at:timestamp,is_delete:int,"
+           "stars:string,user_id:string,business_id:string>")
+
+
+def review_state(path: str, buckets: int = DEFAULT_BUCKETS) -> SnapshotTable:
+    """The current version of every review_id seen; deletes stay, so that a stale upsert after them loses."""
+    return SnapshotTable(path, "review_id", f"review_id string, v {VERSION}", buckets)
+
+
+def latest_versions(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("review_id").agg(F.max("v").alias("v"))
+
+
+def live_reviews(state: DataFrame) -> DataFrame:
+    """The reviews of a review state that are not deleted."""
+    return state.where(F.col("v.is_delete") == 0).select("review_id", "v.user_id", "v.business_id", "v.stars", "v.updated_at")
+
+
+def changed_versions(state: DataFrame, versions: DataFrame) -> DataFrame:
+    """review_id, before and after, for each of `versions` that replaces what `state` holds."""
+    joined = versions.join(state.select("review_id", F.col("v").alias("before")), "review_id", "left")
+    return joined.where(F.col("before").isNull() | (F.col("v") > F.col("before"))).select("review_id", "before", F.col("v").alias("after"))
+
+
+def ratings_state(path: str, buckets: int = DEFAULT_BUCKETS) -> SnapshotTable:
+    """The number of valid current reviews and the sum of their stars, per business."""
+    return SnapshotTable(path, "business_id", "business_id string, review_count long, star_sum double", buckets)
+
+
+def rating_changes(changes: DataFrame) -> DataFrame:
+    """Per business, what changed versions take from and add to its review count and star sum."""
+    sides = changes.select(F.inline(F.array(F.struct(F.lit(-1).alias("sign"), F.col("before").alias("v")),
+                                            F.struct(F.lit(1).alias("sign"), F.col("after").alias("v")))))
+    rated = sides.where(F.col("v.is_delete") == 0).select("v.business_id", "sign", stars_value(F.col("v.stars")).cast("double").alias("stars"))
+    return summed_ratings(rated.where("business_id is not null and stars is not null").select(
+        "business_id", F.col("sign").cast("long").alias("review_count"), (F.col("sign") * F.col("stars")).alias("star_sum")))
+
+
+def summed_ratings(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("business_id").agg(F.sum("review_count").alias("review_count"), F.sum("star_sum").alias("star_sum"))
+
+
+def mean_ratings(ratings: DataFrame) -> DataFrame:
     """business_id, review_count, avg_rating (FLOAT) of businesses with a valid current review."""
-    session = spark or SparkSession.getActiveSession()
-    table = session.read.schema(RATINGS_SCHEMA).parquet(path)
-    return table.where(F.col("review_count") > 0).select(
-        "business_id", "review_count",
-        (F.col("star_sum") / F.col("review_count")).cast("float").alias("avg_rating"),
-    )
+    return ratings.where("review_count > 0").select(
+        "business_id", "review_count", (F.col("star_sum") / F.col("review_count")).cast("float").alias("avg_rating"))
+
+
+HISTORY_EVENT = "struct<received_at:timestamp,is_delete:int,stars:string,user_id:string,business_id:string>"
+
+
+def history_state(path: str, buckets: int = DEFAULT_BUCKETS) -> SnapshotTable:
+    """Every version of every review with the time it ends; deletes are versions too."""
+    return SnapshotTable(path, "review_id", f"review_id string, valid_from timestamp, valid_to timestamp, event {HISTORY_EVENT}", buckets)
+
+
+def history_rows(events: DataFrame) -> DataFrame:
+    """Feed events in the form of the history table, their end still open."""
+    event = F.struct("received_at", (F.col("op") == DELETE).cast("int").alias("is_delete"), "stars", "user_id", "business_id")
+    return events.select("review_id", F.col("updated_at").alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"), event.alias("event"))
+
+
+def ordered_versions(rows: DataFrame) -> DataFrame:
+    """One row per review and moment, each ending where the review's next one begins."""
+    versions = rows.groupBy("review_id", "valid_from").agg(F.max("event").alias("event"))
+    following = F.lead("valid_from").over(Window.partitionBy("review_id").orderBy("valid_from"))
+    return versions.select("review_id", "valid_from", following.alias("valid_to"), "event")
+
+
+def history_of_reviews(state: DataFrame) -> DataFrame:
+    """What each review said and when: the versions of a history table that are not deletes."""
+    return state.where(F.col("event.is_delete") == 0).select(
+        "review_id", "event.user_id", "event.business_id", "event.stars", "valid_from", "valid_to")

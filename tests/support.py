@@ -10,7 +10,7 @@ import os
 
 import duckdb
 
-TABLES = ("businesses", "reviews", "business_lines", "review_lines", "review_feed")
+TABLES = ("businesses", "reviews", "business_lines", "review_lines", "review_feed", "review_edits", "dated_reviews")
 
 
 def tables_dir(scale: str) -> str:
@@ -26,6 +26,10 @@ def duck(scale: str) -> duckdb.DuckDBPyConnection:
 
 
 def normalize(value):
+    if isinstance(value, dict):
+        value = tuple(value.values())
+    if isinstance(value, (list, tuple)):
+        return [normalize(v) for v in value]
     if isinstance(value, float):
         return round(value, 5)
     if hasattr(value, "tzinfo") and getattr(value, "tzinfo", None) is not None:

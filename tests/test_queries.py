@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from support import bag, duck, tables_dir
-from reviewlens.plans import categories, estimates, jobs, places, quality, ratings, tables, trends
+from reviewlens.plans import activity, categories, estimates, jobs, places, quality, ratings, tables, trends
 from reviewlens.streaming import queries as streaming
 
 CASES = [
@@ -61,6 +61,11 @@ CASES = [
     ("top_rated_details_job", tables.top_rated_details_job, jobs.TOP_RATED_DETAILS_JOB_SQL),
     ("ingest_business_lines", tables.ingest_business_lines, jobs.INGEST_BUSINESS_LINES_SQL),
     ("ingest_review_lines", tables.ingest_review_lines, jobs.INGEST_REVIEW_LINES_SQL),
+    ("directory_release_job", tables.directory_release_job, jobs.DIRECTORY_RELEASE_JOB_SQL),
+    ("category_monthly_trend", tables.category_monthly_trend, trends.CATEGORY_MONTHLY_TREND_SQL),
+    ("rating_drift_from_feed", tables.rating_drift_from_feed, trends.RATING_DRIFT_SQL),
+    ("review_spikes", tables.review_spikes, activity.REVIEW_SPIKES_SQL),
+    ("businesses_reviewed_together", tables.businesses_reviewed_together, activity.BUSINESSES_REVIEWED_TOGETHER_SQL),
     ("review_feed_merge", streaming.review_feed_merge, streaming.REVIEW_FEED_MERGE_SQL),
     ("streaming_rating_upsert", streaming.streaming_rating_upsert, streaming.STREAMING_RATING_UPSERT_SQL),
     ("streaming_top_rated", streaming.streaming_top_rated, streaming.STREAMING_TOP_RATED_SQL),
@@ -68,6 +73,7 @@ CASES = [
      streaming.STREAMING_REVIEWERS_IN_PLACE_SQL),
     ("daily_review_stats_late_cutoff", streaming.daily_review_stats_late_cutoff,
      streaming.DAILY_REVIEW_STATS_LATE_CUTOFF_SQL),
+    ("review_history", streaming.review_history, streaming.REVIEW_HISTORY_SQL),
     ("streaming_unique_categories", streaming.streaming_unique_categories,
      streaming.STREAMING_UNIQUE_CATEGORIES_SQL),
 ]

@@ -7,6 +7,7 @@ final table must equal the same computation over the whole feed at once.
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -15,8 +16,8 @@ import pytest
 from support import bag, tables_dir
 from reviewlens.plans.places import unique_categories
 from reviewlens.streaming import jobs
-from reviewlens.streaming.feed import current_reviews, read_feed_stream
-from reviewlens.streaming.upsert import RatingsTable, ReviewState, rating_deltas
+from reviewlens.streaming.feed import FEED_SCHEMA, current_reviews, current_versions, read_feed_stream
+from reviewlens.streaming import upsert
 from reviewlens.plans.ratings import average_rating_by_business
 
 
@@ -79,10 +80,10 @@ def test_replayed_batches_change_nothing(spark, scratch, feed_path, feed_static)
     handler(batches[0], 0)
     handler(batches[1], 1)
     handler(batches[1], 1)  # replay after a failure past both writes
-    # A failure between the ratings write and the state write, then the replay.
-    state = ReviewState(f"{scratch}/work/review_state")
-    merged = state.merged(batches[2], 2)
-    RatingsTable(f"{scratch}/work/ratings").apply(rating_deltas(merged, 2), 2)
+    # A failure after the ratings were published but not the reviews, then the replay.
+    versions = current_versions(batches[2])
+    changes = upsert.changed_versions(upsert.review_state(f"{scratch}/work/review_state").read(spark), versions)
+    upsert.ratings_state(f"{scratch}/work/ratings").update(upsert.rating_changes(changes), 2, upsert.summed_ratings)
     handler(batches[2], 2)
     handler(batches[2], 2)
     tables = jobs.FeedTables(f"{scratch}/work")
@@ -118,19 +119,58 @@ def test_deletes_and_stale_events(spark, scratch):
     assert ratings == [("b1", 1, 2.0)]
 
 
+def test_a_stop_before_publishing_leaves_the_table_as_it_was(spark, scratch, feed_path, feed_static, monkeypatch):
+    paths = split_table(feed_path, f"{scratch}/all", 2, shuffle=True, prefix="feed")
+    batches = [spark.read.parquet(p) for p in paths]
+    tables = jobs.FeedTables(f"{scratch}/work")
+    jobs.feed_batch_handler(tables)(batches[0], 0)
+    before = bag(jobs.merged_review_table(spark, tables).collect())
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr("reviewlens.sources.fs.publish_text", stop)
+        with pytest.raises(RuntimeError):
+            jobs.feed_batch_handler(tables)(batches[1], 1)
+    assert bag(jobs.merged_review_table(spark, tables).collect()) == before
+    jobs.feed_batch_handler(tables)(batches[1], 1)
+    assert bag(jobs.merged_review_table(spark, tables).collect()) == bag(current_reviews(feed_static).collect())
+
+
+def test_review_history_ignores_order_batches_and_replays(spark, scratch, feed_path, feed_static):
+    paths = split_table(feed_path, f"{scratch}/all", 3, shuffle=True, prefix="feed")
+    handle = jobs.history_batch_handler(f"{scratch}/split")
+    for number, path in enumerate(paths):
+        handle(spark.read.parquet(path), number)
+        handle(spark.read.parquet(path), number)
+    jobs.history_batch_handler(f"{scratch}/whole")(feed_static, 0)
+    split = jobs.review_history(spark, f"{scratch}/split")
+    assert bag(split.collect()) == bag(jobs.review_history(spark, f"{scratch}/whole").collect())
+    current = split.where("valid_to is null").select("review_id", "user_id", "business_id", "stars", "valid_from")
+    assert bag(current.collect()) == bag(current_reviews(feed_static).collect())
+
+
 def test_daily_stats_close_days_once(spark, scratch, feed_path, feed_static):
     paths = split_table(feed_path, f"{scratch}/all", 4, shuffle=False, prefix="feed")
     inbox = f"{scratch}/inbox"
-    stage_files(paths, inbox, 2)
-    out, checkpoint = f"{scratch}/out", f"{scratch}/ck"
-    jobs.daily_review_stats_stream(read_feed_stream(spark, inbox, max_files_per_trigger=1), out, checkpoint)
-    stage_files(paths, inbox, 4)
-    query = jobs.daily_review_stats_stream(read_feed_stream(spark, inbox, max_files_per_trigger=1), out, checkpoint)
-    closed = spark.read.parquet(out)
-    assert closed.count() == closed.select("business_id", "day").distinct().count(), "each day written once"
-    result = closed.unionByName(jobs.open_days(feed_static, jobs.stream_watermark(query)))
+    for visible in (2, 4, 4):  # the last restart finds no new files
+        stage_files(paths, inbox, visible)
+        stats = jobs.daily_review_stats_stream(read_feed_stream(spark, inbox, max_files_per_trigger=1), f"{scratch}/work")
+    closed = stats.closed_days(spark)
+    assert closed.count() == closed.select("business_id", "day").distinct().count() > 0, "each day written once"
+    result = closed.unionByName(stats.open_days(spark))
     assert bag(result.collect()) == bag(jobs.daily_review_stats(feed_static).collect())
-    assert closed.count() > 0
+
+
+def test_an_event_dated_in_the_future_closes_no_day(spark, scratch):
+    at = lambda day, month=1: datetime(2026, month, day, 12)
+    stats = jobs.DailyStats(scratch)
+    for number, (updated, received) in enumerate([(at(1), at(1)), (at(1, 9), at(1)), (at(1), at(2)), (at(8), at(8))]):
+        event = (f"r{number}", "u", "b", "4.0", "upsert", updated, received)  # made-up events
+        stats.handle(spark.createDataFrame([event], FEED_SCHEMA), number)
+    assert [(str(r.day), r.event_count) for r in stats.closed_days(spark).collect()] == [("2026-01-01", 2)]
+    assert sorted(str(r.day) for r in stats.open_days(spark).collect()) == ["2026-01-08", "2026-09-01"]
 
 
 def test_reviewers_in_place_stream_restart_does_not_duplicate(spark, scratch, feed_path, feed_static):
@@ -180,11 +220,9 @@ def test_first_seen_categories_survive_replays(spark, scratch):
     assert sorted(written) == expected
 
 
-def test_state_refuses_another_bucket_count(spark, scratch, feed_path):
-    from reviewlens.streaming.upsert import BucketLayoutError
-    batch = spark.read.parquet(feed_path)
-    jobs.feed_batch_handler(jobs.FeedTables(scratch), keep_ratings=True, state_buckets=8)(batch, 0)
-    with pytest.raises(BucketLayoutError):
-        jobs.feed_batch_handler(jobs.FeedTables(scratch), keep_ratings=True, state_buckets=16)(batch, 1)
-    # The state still reads as before: the hidden layout folder is not data.
-    assert jobs.merged_review_table(spark, jobs.FeedTables(scratch)).count() > 0
+def test_another_bucket_count_rewrites_the_table(spark, scratch, feed_path, feed_static):
+    first, second = (spark.read.parquet(p) for p in split_table(feed_path, f"{scratch}/all", 2, shuffle=True, prefix="feed"))
+    tables = jobs.FeedTables(f"{scratch}/work")
+    jobs.feed_batch_handler(tables, keep_ratings=True, buckets=4)(first, 0)
+    jobs.feed_batch_handler(tables, keep_ratings=True, buckets=8)(second, 1)
+    assert bag(jobs.merged_review_table(spark, tables).collect()) == bag(current_reviews(feed_static).collect())
