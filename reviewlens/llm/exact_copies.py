@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm.tables import read_table, sorted_groups, stored, without
+from reviewlens.operators.joins import broadcast_if_small
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -109,7 +110,7 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     digests = stored(docs.mapInArrow(_digests, "doc_id long, text_sha256 string, fingerprint long"))
-    suspects = digests.join(repeated_fingerprints(digests), "fingerprint", "left_semi").select("doc_id")
+    suspects = broadcast_if_small(digests.join(repeated_fingerprints(digests), "fingerprint", "left_semi").select("doc_id"))
     # Grouping by the text itself compares whole texts; copies collapse before the shuffle.
     text = F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER)
     classes = (docs.join(suspects, docs.doc_id.eqNullSafe(suspects.doc_id), "left_semi")

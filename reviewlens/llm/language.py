@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm.tables import read_table, stored, without
+from reviewlens.operators.joins import broadcast_if_small
 
 ORDER = 4
 TRAINING_ROWS = 1500  # about so many labelled texts per language are learned from, a quarter of them for calibration
@@ -171,7 +172,7 @@ def language_models(labelled: DataFrame) -> LanguageModels | None:
     labelled = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
     shares = labelled.groupBy("lang").agg((F.lit(float(TRAINING_ROWS)) / F.count("*")).alias("share"))
     draw = F.pmod(F.xxhash64("doc_id", "lang"), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    sample = stored(labelled.join(shares, "lang").where(draw < F.col("share")).select(
+    sample = stored(labelled.join(broadcast_if_small(shares), "lang").where(draw < F.col("share")).select(
         "lang", F.substring("text", 1, TRAINING_CHARACTERS).alias("text"), (F.pmod(F.hash("doc_id"), F.lit(4)) == 0).alias("calibrates")))
     counts = sample.where("not calibrates").select("lang", "text").mapInArrow(_count_grams, "lang string, count long, gram string")
     counts = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")).toPandas()

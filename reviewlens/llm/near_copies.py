@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from reviewlens.llm.components import connected_components
 from reviewlens.llm.tables import read_table, sorted_groups, stored, without
 from reviewlens.llm.words import MULTIPLIER, WHITE_SPACE, byte_codes, mix, shingles, word_hashes
+from reviewlens.operators.joins import broadcast_if_small
 
 CODES = byte_codes(WHITE_SPACE)
 BANDS, ROWS = 20, 5  # a pair of similarity 0.8 shares no band with a chance of 0.0004, one of 0.85 of 0.000008
@@ -154,7 +155,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     # Documents with the same set are one class, whose smallest doc_id stands for all.
     classes = stored(signed.where("set_hash is not null and doc_id is not null").groupBy("set_hash").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")))
-    blocks = stored(_comparison_blocks(classes))
+    blocks = broadcast_if_small(_comparison_blocks(classes))
     compared = docs.join(blocks, "doc_id").repartition("bucket", "block").sortWithinPartitions("bucket", "block")
     links = compared.mapInArrow(_links(shingle_words, percent), "a long, b long")
     roots = connected_components(links)

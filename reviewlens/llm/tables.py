@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewlens.operators.joins import broadcast_if_small
 from reviewlens.session import ensure_checkpoint_dir
 
 
@@ -24,8 +25,14 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of docs whose doc_id is not among those of dropped; rows without an id stay."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """The rows of docs whose doc_id is not among those of dropped.
+
+    Rows without an id stay; rows that share an id stay or go together. The ids
+    are stored once. While they are few, each task filters its own rows and no
+    text is shuffled.
+    """
+    ids = dropped.select("doc_id").where("doc_id is not null").distinct()
+    return docs.join(broadcast_if_small(ids), "doc_id", "left_anti").select(docs.columns)
 
 
 def sorted_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
