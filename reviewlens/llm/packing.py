@@ -1,7 +1,9 @@
 """Packing documents into training sequences with related documents side by side.
 
-Documents are dealt into shards, each with its own inverted index of token ids
-weighted by BM25. A window starts with a seed document; the index returns the
+Documents are ordered by a min-hash of their weightiest terms and cut into
+shards, so that related ones tend to meet at every size of the input. Each shard
+has its own inverted index of token ids, weighted by BM25 with the term
+frequencies of all documents. A window starts with a seed document; the index returns the
 seed's unused neighbours, best first, which fill it up. The document that
 crosses the end of the window is cut there, and its rest seeds the next one.
 """
@@ -14,32 +16,60 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.tables import read_table, sorted_groups
+from reviewlens.llm.tables import read_table, stored
 from reviewlens.llm.tokens import word_tokenizer
+from reviewlens.llm.words import mix
 
 WINDOW = 4096
 END_ID = 2
 SHARD_DOCUMENTS = 2000
 QUERY_TERMS, NEIGHBOURS = 16, 32
+SIGNATURE_TERMS = 4
 K1, B = 1.2, 0.75
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
+def term_rarity(holders: np.ndarray, documents: int) -> np.ndarray:
+    """BM25's weight of terms that so many of the documents hold."""
+    return np.log1p((documents - holders + 0.5) / (holders + 0.5))
+
+
+def term_weights(rarity: np.ndarray, times: np.ndarray, relative_length: np.ndarray | float) -> np.ndarray:
+    """BM25 weights of terms that occur so many times in documents of this length, as a multiple of the mean."""
+    return rarity * times * (K1 + 1) / (times + K1 * (1 - B + B * relative_length))
+
+
+def signature(ids: np.ndarray, rarity: np.ndarray, mean_length: float) -> bytes:
+    """The smallest hashes of the document's weightiest terms, in order.
+
+    The more of these terms two documents share, the likelier their signatures start alike.
+    """
+    terms, times = np.unique(ids, return_counts=True)
+    weights = term_weights(rarity[terms], times, len(ids) / mean_length)
+    terms = terms[np.argsort(-weights, kind="stable")[:QUERY_TERMS]]
+    return np.sort(mix(terms.astype(np.uint64)) >> np.uint64(32))[:SIGNATURE_TERMS].astype(">u4").tobytes()
+
+
 class Index:
-    """A BM25 inverted index over documents given as arrays of token ids."""
+    """A BM25 inverted index over documents given as arrays of token ids.
 
-    def __init__(self, docs: list[np.ndarray]):
+    They can be part of a larger collection, given by the rarity of each token
+    id and the mean length of its documents.
+    """
+
+    def __init__(self, docs: list[np.ndarray], rarity: np.ndarray | None = None, mean_length: float | None = None):
         sizes = np.array([len(d) for d in docs], np.int64)
         entries = np.concatenate(docs).astype(np.int64) * len(docs) + np.repeat(np.arange(len(docs)), sizes)
         entries, times = np.unique(entries, return_counts=True)
         terms, self.docs = np.divmod(entries, len(docs))
         starts = np.flatnonzero(np.diff(terms, prepend=-1))
         holders = np.diff(starts, append=len(terms))
-        rarity = np.repeat(np.log1p((len(docs) - holders + 0.5) / (holders + 0.5)), holders)
-        self.weights = rarity * times * (K1 + 1) / (times + K1 * (1 - B + B * sizes[self.docs] / sizes.mean()))
+        rare = term_rarity(holders, len(docs)) if rarity is None else rarity[terms[starts]]
+        self.weights = term_weights(np.repeat(rare, holders), times, sizes[self.docs] / (mean_length or sizes.mean()))
         self.term_starts, self.term_ends = np.repeat(starts, holders), np.repeat(starts + holders, holders)
         by_doc = np.lexsort((-self.weights, self.docs))
         self.queries = np.split(by_doc, np.cumsum(np.bincount(self.docs, minlength=len(docs)))[:-1])
@@ -56,9 +86,9 @@ class Index:
         return best[np.argsort(-scores[best], kind="stable")]
 
 
-def reading_order(docs: list[np.ndarray], window: int) -> Iterator[int]:
+def reading_order(index: Index, docs: list[np.ndarray], window: int) -> Iterator[int]:
     """Every document once: each window's seed followed by its neighbours until the window is full."""
-    index, unused, filled = Index(docs), np.ones(len(docs), bool), 0
+    unused, filled = np.ones(len(docs), bool), 0
     for first in range(len(docs)):
         seed = first
         while unused[seed]:
@@ -82,24 +112,27 @@ def sequence_lengths(total: int, window: int) -> list[int]:
     return [window] * (total // window) + [1 << bit for bit in reversed(range(rest.bit_length())) if rest >> bit & 1]
 
 
-def _pack(window: int, kind: np.dtype):
+def _pack(window: int, kind: np.dtype, rarity: np.ndarray, mean_length: float):
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in sorted_groups(batches, ["shard"]):
-            shard, names = group.column("shard")[0].as_py(), group.column("doc_id").to_pylist()
-            docs = [np.frombuffer(ids, kind) for ids in group.column("ids").to_pylist()]
-            lengths = sequence_lengths(sum(map(len, docs)), window)
-            rows, sequence, offset = [], 0, 0
-            for doc in reading_order(docs, window):
-                ids, start = docs[doc].astype("<u4"), 0
-                while start < len(ids):
-                    length = min(len(ids) - start, lengths[sequence] - offset)
-                    rows.append((names[doc], start, length, zlib.crc32(ids[start : start + length]), len(ids),
-                                 (shard << 24) + sequence, offset))
-                    start, offset = start + length, offset + length
-                    if offset == lengths[sequence]:
-                        sequence, offset = sequence + 1, 0
-            columns = [c.split()[0] for c in PIECES.split(", ")]
-            yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows)], columns)
+        shard, names, docs = TaskContext.get().partitionId(), [], []
+        for batch in batches:
+            names += batch.column(0).to_pylist()
+            docs += [np.frombuffer(ids, kind) for ids in batch.column(1).to_pylist()]
+        if not docs:
+            return
+        lengths = sequence_lengths(sum(map(len, docs)), window)
+        rows, sequence, offset = [], 0, 0
+        for doc in reading_order(Index(docs, rarity, mean_length), docs, window):
+            ids, start = docs[doc].astype("<u4"), 0
+            while start < len(ids):
+                length = min(len(ids) - start, lengths[sequence] - offset)
+                rows.append((names[doc], start, length, zlib.crc32(ids[start : start + length]), len(ids),
+                             (shard << 24) + sequence, offset))
+                start, offset = start + length, offset + length
+                if offset == lengths[sequence]:
+                    sequence, offset = sequence + 1, 0
+        columns = [c.split()[0] for c in PIECES.split(", ")]
+        yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows)], columns)
     return pack
 
 
@@ -108,12 +141,30 @@ def _tokenize(path: str, end_id: int):
         tokenizer = word_tokenizer(path)
         end = np.array([end_id], tokenizer.kind).tobytes()
         for batch in batches:
-            ids = tokenizer.encode([t or "" for t in batch.column(2).to_pylist()])
-            yield pa.record_batch({"shard": batch.column(0), "doc_id": batch.column(1),
-                                   "ids": pa.array([i + end for i in ids], pa.binary())})
+            ids = tokenizer.encode([t or "" for t in batch.column(1).to_pylist()])
+            yield pa.record_batch({"doc_id": batch.column(0), "ids": pa.array([i + end for i in ids], pa.binary())})
     return tokenize
 
 
+def _count_holders(kind: np.dtype, terms: int):
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holders = np.zeros(terms, np.int64)
+        for batch in batches:
+            for ids in batch.column(0).to_pylist():
+                holders[np.frombuffer(ids, kind)] += 1  # once per document, however often it has the id
+        found = np.flatnonzero(holders)
+        yield pa.record_batch({"term": pa.array(found, pa.int64()), "holders": pa.array(holders[found], pa.int64())})
+    return count
+
+
+def _sign(kind: np.dtype, rarity: np.ndarray, mean_length: float):
+    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            signatures = [signature(np.frombuffer(ids, kind), rarity, mean_length) for ids in batch.column(1).to_pylist()]
+            yield pa.record_batch({"doc_id": batch.column(0), "ids": batch.column(1), "signature": pa.array(signatures, pa.binary())})
+    return sign
+
+
 def packed(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
     """Cut and lay all docs (doc_id, text) into sequences of at most `window` tokens; see PIECES for the columns.
 
@@ -122,11 +173,21 @@ def packed(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end_id: i
     each other without gaps. Repeated rows are packed as often as they occur.
     An empty table gives no rows.
     """
-    shards = max(1, docs.count() // SHARD_DOCUMENTS)
-    rows = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("shard"), "doc_id", "text")
-    ids = rows.mapInArrow(_tokenize(tokenizer_path, end_id), "shard long, doc_id long, ids binary")
-    return ids.repartition("shard").sortWithinPartitions("shard").mapInArrow(
-        _pack(window, word_tokenizer(tokenizer_path).kind), PIECES)
+    tokenizer = word_tokenizer(tokenizer_path)
+    kind, terms = tokenizer.kind, max(len(tokenizer.ends), end_id + 1)
+    tokens = stored(docs.select("doc_id", "text").mapInArrow(_tokenize(tokenizer_path, end_id), "doc_id long, ids binary"))
+    documents, size = tokens.agg(F.count("*"), F.sum(F.octet_length("ids"))).first()
+    mean_length = (size or 0) / kind.itemsize / max(documents, 1)
+    # At most one row per entry of the vocabulary.
+    found = tokens.select("ids").mapInArrow(_count_holders(kind, terms), "term long, holders long").groupBy("term").agg(F.sum("holders").alias("holders")).toArrow()
+    holders = np.zeros(terms, np.int64)
+    holders[found["term"].to_numpy()] = found["holders"].to_numpy()
+    rarity = term_rarity(holders, documents)
+    signed = tokens.mapInArrow(_sign(kind, rarity, mean_length), "doc_id long, ids binary, signature binary")
+    # The row number splits documents with equal signatures, which can be more than a shard holds.
+    order = ["signature", "row"]
+    shards = signed.withColumn("row", F.monotonically_increasing_id()).repartitionByRange(max(1, documents // SHARD_DOCUMENTS), *order)
+    return shards.sortWithinPartitions(*order).select("doc_id", "ids").mapInArrow(_pack(window, kind, rarity, mean_length), PIECES)
 
 
 def default_tokenizer() -> str:

@@ -49,6 +49,20 @@ def test_packed_pieces_cover_every_document(spark):
     assert packing.packed(docs.where("false"), PATH).count() == 0
 
 
+@needs_vocabulary
+def test_related_documents_meet_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_DOCUMENTS", 20)
+    draw, rows = random.Random(4), []
+    for pair in range(200):
+        words = ["".join(draw.choice("bdfgklmnprst") + draw.choice("aeiou") for _ in range(3)) for _ in range(30)]
+        rows += [(pair, " ".join(draw.sample(words, 28))), (1000 + pair, " ".join(draw.sample(words, 28)))]
+    draw.shuffle(rows)
+    sequences = {}
+    for piece in packing.packed(spark.createDataFrame(rows, "doc_id long, text string"), PATH, window=512).collect():
+        sequences.setdefault(piece.doc_id, set()).add(piece.sequence_id)
+    assert sum(bool(sequences[pair] & sequences[1000 + pair]) for pair in range(200)) > 100
+
+
 def test_neighbours_share_terms():
     docs = [np.array([1, 1, 2, 3]), np.array([9, 8, 7]), np.array([1, 2, 5]), np.array([6])]
     assert packing.Index(docs).neighbours(0, np.array([False, True, True, True])).tolist() == [2]
