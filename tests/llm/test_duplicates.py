@@ -109,3 +109,13 @@ def test_shared_passages_are_found_and_others_left_alone(spark):
     by_id = dict(texts)
     assert all(by_id[r.doc_id].encode()[r.first_byte : r.end_byte].decode() == " ".join(passage) for r in rows if r.doc_id < 5)
     assert shared_passages.shared_passages(table(spark, [])).count() == 0
+
+
+def test_partners_are_found_among_many_holders_of_a_common_line(spark):
+    line, texts = sentence(60, 45), []
+    for pair in range(300):
+        own, before = sentence(1000 + pair, 10), pair % 11
+        passage = own[:before] + line + own[before:]
+        texts += [(k, " ".join(sentence(k, 60) + passage + sentence(k + 20_000, 60))) for k in (5000 + pair, 10_000 + pair)]
+    found = {frozenset((r.doc_id, r.other_id)) for r in shared_passages.shared_passages(table(spark, texts)).collect()}
+    assert found == {frozenset((5000 + pair, 10_000 + pair)) for pair in range(300)}
