@@ -27,7 +27,7 @@ from reviewlens.llm.words import mix
 WINDOW = 4096
 END_ID = 2
 SHARD_DOCUMENTS = 2000
-QUERY_TERMS, NEIGHBOURS = 16, 32
+QUERY_TERMS = 16
 SIGNATURE_TERMS = 4
 K1, B = 1.2, 0.75
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -75,15 +75,13 @@ class Index:
         self.queries = np.split(by_doc, np.cumsum(np.bincount(self.docs, minlength=len(docs)))[:-1])
 
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
-        """The unused documents that share the seed's weightiest terms, best first."""
+        """All unused documents that share any of the seed's weightiest terms, best first."""
         scores = np.zeros(len(unused))
         for entry in self.queries[seed][:QUERY_TERMS]:
             part = slice(self.term_starts[entry], self.term_ends[entry])
             scores[self.docs[part]] += self.weights[part]
-        scores *= unused
-        best = np.argpartition(-scores, min(NEIGHBOURS, len(scores) - 1))[:NEIGHBOURS]
-        best = best[scores[best] > 0]
-        return best[np.argsort(-scores[best], kind="stable")]
+        found = np.flatnonzero(scores * unused > 0)
+        return found[np.argsort(-scores[found], kind="stable")]
 
 
 def reading_order(index: Index, docs: list[np.ndarray], window: int) -> Iterator[int]:

@@ -68,6 +68,12 @@ def test_neighbours_share_terms():
     assert packing.Index(docs).neighbours(0, np.array([False, True, True, True])).tolist() == [2]
 
 
+def test_windows_of_short_documents_are_filled_with_neighbours():
+    docs = [np.array([1 + k % 2, 10 + k]) for k in range(200)]  # two topics in turn
+    order = list(packing.reading_order(packing.Index(docs), docs, 1000))
+    assert sorted(order) == list(range(200)) and {k % 2 for k in order[:100]} == {0}
+
+
 def test_archived_pages_come_back(spark, scratch):
     long = "<p>" + "é" * 80
     pages = {5: long, 3: long, 9: long, 4: "short", 6: "short", 7: None, 8: "", 1: "x\r\n\r\ny" * 30_000}
