@@ -24,7 +24,6 @@ from reviewlens.operators.joins import broadcast_if_small
 
 ORDER = 4
 TRAINING_ROWS = 1500  # about so many labelled texts per language are learned from, a quarter of them for calibration
-TRAINING_CHARACTERS = 20_000  # of each of these texts; predictions always read whole texts
 UNDETERMINED = "und"
 FACTORS = np.random.default_rng(7).integers(1, 1 << 63, ORDER, np.uint64) | np.uint64(1)
 
@@ -167,13 +166,13 @@ def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def language_models(labelled: DataFrame) -> LanguageModels | None:
     """Models of every language in labelled (doc_id, text, lang); None without a usable row.
 
-    Learns from TRAINING_ROWS texts per language, chosen by a hash of the row.
+    Learns from TRAINING_ROWS whole texts per language, chosen by a hash of the row.
     """
     labelled = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
     shares = labelled.groupBy("lang").agg((F.lit(float(TRAINING_ROWS)) / F.count("*")).alias("share"))
     draw = F.pmod(F.xxhash64("doc_id", "lang"), F.lit(1 << 20)) / F.lit(float(1 << 20))
     sample = stored(labelled.join(broadcast_if_small(shares), "lang").where(draw < F.col("share")).select(
-        "lang", F.substring("text", 1, TRAINING_CHARACTERS).alias("text"), (F.pmod(F.hash("doc_id"), F.lit(4)) == 0).alias("calibrates")))
+        "lang", "text", (F.pmod(F.hash("doc_id"), F.lit(4)) == 0).alias("calibrates")))
     counts = sample.where("not calibrates").select("lang", "text").mapInArrow(_count_grams, "lang string, count long, gram string")
     counts = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")).toPandas()
     if not len(counts):

@@ -34,6 +34,13 @@ def test_languages_are_told_apart_and_strangers_rejected(spark):
     assert language.language_models(spark.createDataFrame([], "doc_id long, text string, lang string")) is None
 
 
+def test_languages_are_learned_from_whole_texts(spark):
+    draw = random.Random(2)
+    rows = [(k, "1 " * 11_000 + syllables(draw, ["ka", "lo", "mi"], 60), "aa") for k in range(12)]
+    models = language.language_models(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert models is not None and models.identify("kalo mika lomi")[0] == "aa"
+
+
 def test_character_probabilities_sum_to_one():
     import pandas as pd
 
