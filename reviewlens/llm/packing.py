@@ -26,7 +26,8 @@ from reviewlens.llm.words import mix
 
 WINDOW = 4096
 END_ID = 2
-SHARD_DOCUMENTS = 2000
+SHARD_DOCUMENTS, SHARD_TOKENS = 2000, 4_000_000  # an index closes at either; a task builds one after the other
+SHARDS_IN_TASK = 16
 QUERY_TERMS = 16
 SIGNATURE_TERMS = 4
 K1, B = 1.2, 0.75
@@ -110,27 +111,37 @@ def sequence_lengths(total: int, window: int) -> list[int]:
     return [window] * (total // window) + [1 << bit for bit in reversed(range(rest.bit_length())) if rest >> bit & 1]
 
 
+def _shards(batches: Iterable[pa.RecordBatch], kind: np.dtype) -> Iterator[tuple[list, list[np.ndarray]]]:
+    """Names and token ids of neighbouring rows, as many as one index may hold."""
+    names, docs, tokens = [], [], 0
+    for batch in batches:
+        for name, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            names.append(name)
+            docs.append(np.frombuffer(ids, kind))
+            tokens += len(docs[-1])
+            if len(docs) == SHARD_DOCUMENTS or tokens >= SHARD_TOKENS:
+                yield names, docs
+                names, docs, tokens = [], [], 0
+    if docs:
+        yield names, docs
+
+
 def _pack(window: int, kind: np.dtype, rarity: np.ndarray, mean_length: float):
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, names, docs = TaskContext.get().partitionId(), [], []
-        for batch in batches:
-            names += batch.column(0).to_pylist()
-            docs += [np.frombuffer(ids, kind) for ids in batch.column(1).to_pylist()]
-        if not docs:
-            return
-        lengths = sequence_lengths(sum(map(len, docs)), window)
-        rows, sequence, offset = [], 0, 0
-        for doc in reading_order(Index(docs, rarity, mean_length), docs, window):
-            ids, start = docs[doc].astype("<u4"), 0
-            while start < len(ids):
-                length = min(len(ids) - start, lengths[sequence] - offset)
-                rows.append((names[doc], start, length, zlib.crc32(ids[start : start + length]), len(ids),
-                             (shard << 24) + sequence, offset))
-                start, offset = start + length, offset + length
-                if offset == lengths[sequence]:
-                    sequence, offset = sequence + 1, 0
-        columns = [c.split()[0] for c in PIECES.split(", ")]
-        yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows)], columns)
+        sequence = TaskContext.get().partitionId() << 32
+        for names, docs in _shards(batches, kind):
+            lengths, rows, offset = iter(sequence_lengths(sum(map(len, docs)), window)), [], 0
+            room = next(lengths)
+            for doc in reading_order(Index(docs, rarity, mean_length), docs, window):
+                ids, start = docs[doc].astype("<u4"), 0
+                while start < len(ids):
+                    length = min(len(ids) - start, room - offset)
+                    rows.append((names[doc], start, length, zlib.crc32(ids[start : start + length]), len(ids), sequence, offset))
+                    start, offset = start + length, offset + length
+                    if offset == room:
+                        sequence, offset, room = sequence + 1, 0, next(lengths, 0)
+            columns = [c.split()[0] for c in PIECES.split(", ")]
+            yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows)], columns)
     return pack
 
 
@@ -172,7 +183,7 @@ def packed(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end_id: i
     An empty table gives no rows.
     """
     tokenizer = word_tokenizer(tokenizer_path)
-    kind, terms = tokenizer.kind, max(len(tokenizer.ends), end_id + 1)
+    kind, terms = tokenizer.kind, max(tokenizer.size, end_id + 1)
     tokens = stored(docs.select("doc_id", "text").mapInArrow(_tokenize(tokenizer_path, end_id), "doc_id long, ids binary"))
     documents, size = tokens.agg(F.count("*"), F.sum(F.octet_length("ids"))).first()
     mean_length = (size or 0) / kind.itemsize / max(documents, 1)
@@ -184,7 +195,9 @@ def packed(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end_id: i
     signed = tokens.mapInArrow(_sign(kind, rarity, mean_length), "doc_id long, ids binary, signature binary")
     # The row number splits documents with equal signatures, which can be more than a shard holds.
     order = ["signature", "row"]
-    shards = signed.withColumn("row", F.monotonically_increasing_id()).repartitionByRange(max(1, documents // SHARD_DOCUMENTS), *order)
+    shards = documents // SHARD_DOCUMENTS
+    tasks = max(1, shards // SHARDS_IN_TASK, min(shards, docs.sparkSession.sparkContext.defaultParallelism))
+    shards = signed.withColumn("row", F.monotonically_increasing_id()).repartitionByRange(tasks, *order)
     return shards.sortWithinPartitions(*order).select("doc_id", "ids").mapInArrow(_pack(window, kind, rarity, mean_length), PIECES)
 
 

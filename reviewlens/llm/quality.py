@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.tables import read_table
+from reviewlens.llm.tables import labelled_sample, read_table
 from reviewlens.llm.words import MULTIPLIER, WHITE_SPACE, byte_codes, shingles, word_hashes
 
 BUCKET_BITS = 17
@@ -117,20 +117,12 @@ def classifier(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING
     of doc_id before any text is read. Rows without a label, id or word teach
     nothing; None if nothing is left.
     """
-    labels = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("doc_id is not null and label >= 0")
-    sizes = dict(labels.groupBy("label").count().collect())
-    if not sizes:
-        return None
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    share = F.element_at(F.create_map(*[F.lit(v) for label, n in sizes.items() for v in (label, training_rows / n)]), F.col("label"))
-    sample = F.broadcast(labels.where(draw < share))  # about training_rows short rows of each class
-    rows = docs.select("doc_id", "text").join(sample, "doc_id").select("label", "text").mapInArrow(
-        _count_features, "label long, buckets binary, shares binary").toArrow()
+    rows = labelled_sample(docs, labels, training_rows).mapInArrow(_count_features, "label long, buckets binary, shares binary").toArrow()
     if not rows.num_rows:
         return None
     order = sorted(zip(rows["label"].to_pylist(), rows["buckets"].to_pylist(), rows["shares"].to_pylist()))
     return trained([np.frombuffer(b, np.int32) for _, b, _ in order], [np.frombuffer(s, np.float32) for _, _, s in order],
-                   np.array([label for label, _, _ in order]), max(sizes) + 1)
+                   np.array([label for label, _, _ in order]), max(2, order[-1][0] + 1))
 
 
 def _score(shared, wanted: int):

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewlens.operators.joins import broadcast_if_small
 from reviewlens.session import ensure_checkpoint_dir
@@ -35,6 +36,20 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(broadcast_if_small(ids), "doc_id", "left_anti").select(docs.columns)
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """label (a number from 0) and text of about `rows` docs of each label, chosen by a hash of doc_id.
+
+    The sample is drawn from labels (doc_id, label) before any text is read, so
+    that only its short rows are broadcast and no text is shuffled. Rows
+    without an id or a label stay out.
+    """
+    labels = labels.select("doc_id", F.col("label").cast("long").alias("label")).where("doc_id is not null and label >= 0")
+    shares = [v for label, n in labels.groupBy("label").count().collect() for v in (F.lit(label).cast("long"), F.lit(rows / n))]
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / F.lit(float(1 << 20))
+    chosen = labels.where(draw < F.element_at(F.create_map(*shares), F.col("label"))) if shares else labels
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text")
+
+
 def sorted_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """The rows of each key as one table, from batches that are sorted by these keys."""
     open_rows: list[pa.RecordBatch] = []

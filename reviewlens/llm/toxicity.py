@@ -19,22 +19,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.tables import read_table, stored
+from reviewlens.llm.tables import labelled_sample, read_table, stored
 
 TRAINING_ROWS = 4000  # about so many labelled texts of each label are learned from
-MOST_TERMS = 400
 LEAST_TEXTS, LEAST_PRECISION = 8, 0.98  # toxic texts that must have a term, and their share of the texts that have it
 LEAST_CONTEXTS = 8  # different pairs of words that must surround a term, so that copies of one text teach nothing
-SHORTEST_STEM, SHORTEST_MISSPELLED = 4, 5
+SHORTEST_STEM, LONGEST_STEM, SHORTEST_MISSPELLED = 4, 20, 5  # letters; whole words have any length
 END = "$"  # after a whole word; without it a term is the beginning of words
 WINDOW = 80  # characters on either side in which quotation marks count
 WORD = re.compile(r"\w+")
 OPENING, CLOSING = "\"“„«‘", "\"”“»’"
 PRIOR = {(0, 0): (3.0, 0.5), (1, 0): (2.0, 1.0), (0, 1): (1.0, 1.5), (1, 1): (0.5, 1.5)}  # (misspelled, quoted): toxic and clean texts assumed
 
+TERM_PRIOR = 30.0  # texts that the general rate counts for against those of one term
+
 
 def beginnings(word: str) -> list[str]:
-    return [word[:k] for k in range(SHORTEST_STEM, len(word) + 1)] + [word + END]
+    return [word[:k] for k in range(SHORTEST_STEM, min(len(word), LONGEST_STEM) + 1)] + [word + END]
 
 
 def chosen_terms(toxic: dict[str, int]) -> list[str]:
@@ -49,9 +50,9 @@ def chosen_terms(toxic: dict[str, int]) -> list[str]:
     telling = [t for t, n in toxic.items() if t.endswith(END) or n > 1.25 * largest[t]]
     kept: set[str] = set()
     for term in sorted(telling, key=lambda t: (len(t), t)):
-        if not any(term[:k] in kept for k in range(SHORTEST_STEM, len(term))):
+        if not any(term[:k] in kept for k in range(SHORTEST_STEM, min(len(term), LONGEST_STEM + 1))):
             kept.add(term)
-    return sorted(kept, key=lambda t: (-toxic[t], t))[:MOST_TERMS]
+    return sorted(kept)
 
 
 class Matcher:
@@ -63,7 +64,7 @@ class Matcher:
 
     def __init__(self, terms: list[str]):
         self.letters = sorted(set("".join(terms)) - {END})
-        self.symbols = np.zeros(0x110000, np.uint8)
+        self.symbols = np.zeros(0x110000, np.int32)
         self.symbols[[c for c in range(0x10000) if chr(c).isalnum()]] = len(self.letters) + 1  # any other letter or digit
         for k, letter in enumerate(self.letters, 1):
             self.symbols[ord(letter)] = k
@@ -75,7 +76,7 @@ class Matcher:
         self.lenient = {t[:k] for t in terms if t.endswith(END) and len(t) > SHORTEST_MISSPELLED for k in range(len(t) + 1)}
         start = self._closed({("", 0)})
         states, order = {frozenset(): 0, start: 1}, [frozenset(), start]
-        rows, self.ends = [], []  # ends: 0 none, 1 exact word, 2 misspelled word, 3 exact beginning
+        rows, self.ends, self.terms = [], [], []  # ends: 0 none, 1 exact word, 2 misspelled word, 3 exact beginning; terms: which one
         for state in order:
             row = [0]
             for letter in [*self.letters, None]:
@@ -85,8 +86,10 @@ class Matcher:
                     order.append(after)
                 row.append(states[after])
             rows.append(row)
-            words = [edits for node, edits in state if node + END in self.children.get(node, ())]
-            self.ends.append(3 if any(n in self.stems and not e for n, e in state) else 1 + min(words) if words else 0)
+            stems = [node for node, edits in state if node in self.stems and not edits]
+            words = sorted((edits, node + END) for node, edits in state if node + END in self.children.get(node, ()))
+            self.ends.append(3 if stems else 1 + words[0][0] if words else 0)
+            self.terms.append(stems[0] if stems else words[0][1] if words else "")
         self.table, self.ends = np.array(rows, np.int32), np.array(self.ends, np.int8)
 
     def _steps(self, node: str, edits: int, letter: str | None) -> Iterator[tuple[str, int]]:
@@ -104,15 +107,15 @@ class Matcher:
         every = state | missing
         return frozenset((n, e) for n, e in every if (e == 0 or n in self.lenient) and not (e and (n, 0) in every))
 
-    def matches(self, text: str) -> list[tuple[int, int]]:
-        """(start, misspelled) of every word that is a term or begins with one."""
-        symbols = np.append(self.symbols[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)], np.uint8(0))
+    def matches(self, text: str) -> list[tuple[int, int, str]]:
+        """(start, misspelled, term) of every word that is a term or begins with one."""
+        symbols = np.append(self.symbols[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)], np.int32(0))
         at = starts = np.flatnonzero((symbols[:-1] != 0) & (np.concatenate([[0], symbols[:-2]]) == 0)) if len(symbols) > 1 else np.zeros(0, int)
         states, found = np.ones(len(at), np.int32), []
         while len(at):
             symbol = symbols[at]
             ended = np.where(symbol == 0, self.ends[states], 3 * (self.ends[states] == 3))
-            found += [(int(s), int(e == 2)) for s, e in zip(starts[ended > 0], ended[ended > 0])]
+            found += [(int(s), int(e == 2), self.terms[k]) for s, e, k in zip(starts[ended > 0], ended[ended > 0], states[ended > 0])]
             states = self.table[states, symbol]
             alive = (states > 0) & (ended == 0)
             at, starts, states = at[alive] + 1, starts[alive], states[alive]
@@ -129,28 +132,36 @@ def quoted(text: str, at: int) -> bool:
 @dataclass
 class Scorer:
     matcher: Matcher
-    toxic: Counter = field(default_factory=Counter)  # by kind of evidence: labelled texts that have it
+    # Labelled texts by their evidence: (misspelled, quoted) of any term, the same with the term, and None for none.
+    toxic: Counter = field(default_factory=Counter)
     clean: Counter = field(default_factory=Counter)
 
-    def evidence(self, text: str | None) -> set[tuple[int, int]]:
-        """The kinds of match in a text: (misspelled, quoted)."""
+    def evidence(self, text: str | None) -> set[tuple[int, int, str]]:
+        """The matches in a text: (misspelled, quoted, term)."""
         text = text or ""
         lower = text.lower()
         source = text if len(text) == len(lower) else lower
-        return {(misspelled, int(quoted(source, start))) for start, misspelled in self.matcher.matches(lower)}
+        return {(misspelled, int(quoted(source, start)), term) for start, misspelled, term in self.matcher.matches(lower)}
+
+    def weight(self, misspelled: int, quoted: int, term: str) -> float:
+        """How likely a text with this match is toxic: what the term's own texts say, added to what all such matches say."""
+        kind, own = (misspelled, quoted), (misspelled, quoted, term)
+        usual = (self.toxic[kind] + PRIOR[kind][0]) / (self.toxic[kind] + self.clean[kind] + sum(PRIOR[kind]))
+        return (self.toxic[own] + TERM_PRIOR * usual) / (self.toxic[own] + self.clean[own] + TERM_PRIOR)
 
     def score(self, text: str | None) -> float:
-        kinds = self.evidence(text)
-        if not kinds:
+        """The weight of the strongest match; without any, how often labelled texts without a match are toxic."""
+        found = self.evidence(text)
+        if not found:
             return (self.toxic[None] + 0.5) / (self.toxic[None] + self.clean[None] + 100.0)
-        return max((self.toxic[k] + PRIOR[k][0]) / (self.toxic[k] + self.clean[k] + sum(PRIOR[k])) for k in kinds)
+        return max(self.weight(*match) for match in found)
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts: Counter = Counter()
         for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            counts.update({(term, toxic) for word in set(WORD.findall(text.lower())) for term in beginnings(word[:20])})
+            counts.update({(term, toxic) for word in set(WORD.findall(text.lower())) for term in beginnings(word)})
         yield pa.record_batch({"term": pa.array([t for t, _ in counts], pa.string()), "toxic": pa.array([x for _, x in counts], pa.int64()),
                                "texts": pa.array(list(counts.values()), pa.int64())})
 
@@ -162,7 +173,7 @@ def _list_contexts(shared):
             for text in batch.column(1).to_pylist():
                 words = WORD.findall(text.lower())
                 found |= {(term, f"{before} {after}") for before, word, after in zip(["", *words], words, [*words[1:], ""])
-                          for term in beginnings(word[:20]) if term in shared.value}
+                          for term in beginnings(word) if term in shared.value}
             yield pa.record_batch({"term": pa.array([t for t, _ in found], pa.string()), "around": pa.array([a for _, a in found], pa.string())})
     return contexts
 
@@ -170,19 +181,20 @@ def _list_contexts(shared):
 def _count_evidence(shared):
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kinds = [(x, *k) for x, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) for k in shared.value.evidence(t) or [(-1, -1)]]
-            yield pa.record_batch([pa.array([k[c] for k in kinds], pa.int64()) for c in range(3)], ["toxic", "misspelled", "quoted"])
+            kinds = []
+            for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                found = shared.value.evidence(text)
+                kinds += [(toxic, *match) for match in found] + [(toxic, *kind, None) for kind in {m[:2] for m in found} or [(-1, -1)]]
+            yield pa.record_batch({"toxic": pa.array([k[0] for k in kinds], pa.int64()), "misspelled": pa.array([k[1] for k in kinds], pa.int64()),
+                                   "quoted": pa.array([k[2] for k in kinds], pa.int64()), "term": pa.array([k[3] for k in kinds], pa.string())})
     return count
 
 
-def toxicity_scorer(labelled: DataFrame) -> Scorer:
-    """Learned from labelled (doc_id, text, toxic), about TRAINING_ROWS texts of each label chosen by a hash of doc_id."""
-    spark = labelled.sparkSession
-    labelled = labelled.select("doc_id", F.col("toxic").cast("long").alias("toxic"), "text").where("text is not null and toxic in (0, 1)")
-    sizes = dict(labelled.groupBy("toxic").count().collect())
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    share = F.when(F.col("toxic") == 1, TRAINING_ROWS / sizes.get(1, 1)).otherwise(TRAINING_ROWS / sizes.get(0, 1))
-    sample = stored(labelled.where(draw < share).select("toxic", "text"))
+def toxicity_scorer(docs: DataFrame, labels: DataFrame) -> Scorer:
+    """Learned from docs (doc_id, text) with labels (doc_id, toxic), about TRAINING_ROWS texts of each label."""
+    spark = docs.sparkSession
+    sample = stored(labelled_sample(docs, labels.select("doc_id", F.col("toxic").alias("label")).where("toxic in (0, 1)"), TRAINING_ROWS)
+                    .select(F.col("label").alias("toxic"), "text").where("text is not null"))
     counts = (sample.mapInArrow(_count_terms, "term string, toxic long, texts long").groupBy("term")
               .agg(F.sum(F.when(F.col("toxic") == 1, F.col("texts")).otherwise(0)).alias("toxic"),
                    F.sum(F.when(F.col("toxic") == 0, F.col("texts")).otherwise(0)).alias("clean")).where(F.col("toxic") >= LEAST_TEXTS))
@@ -190,9 +202,10 @@ def toxicity_scorer(labelled: DataFrame) -> Scorer:
     contexts = sample.where("toxic = 1").mapInArrow(_list_contexts(spark.sparkContext.broadcast({r.term for r in rows})), "term string, around string")
     varied = {r.term for r in contexts.distinct().groupBy("term").count().where(F.col("count") >= LEAST_CONTEXTS).collect()}
     scorer = Scorer(Matcher(chosen_terms({r.term: r.toxic for r in rows if r.term in varied})))
-    kinds = sample.mapInArrow(_count_evidence(spark.sparkContext.broadcast(scorer)), "toxic long, misspelled long, quoted long")
-    for toxic, misspelled, inside, texts in kinds.groupBy("toxic", "misspelled", "quoted").count().collect():
-        (scorer.toxic if toxic else scorer.clean)[(misspelled, inside) if misspelled >= 0 else None] = texts
+    kinds = sample.mapInArrow(_count_evidence(spark.sparkContext.broadcast(scorer)), "toxic long, misspelled long, quoted long, term string")
+    for toxic, misspelled, inside, term, texts in kinds.groupBy("toxic", "misspelled", "quoted", "term").count().collect():
+        kind = None if misspelled < 0 else (misspelled, inside) if term is None else (misspelled, inside, term)
+        (scorer.toxic if toxic else scorer.clean)[kind] = texts
     return scorer
 
 
@@ -218,5 +231,4 @@ def held_out() -> Column:
 def toxicity_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity of every document, learned from four fifths of the labels."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
-    labelled = docs.select("doc_id", "text").join(labels.where(~held_out()).select("doc_id", "toxic"), "doc_id")
-    return toxicity(docs, toxicity_scorer(labelled)).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+    return toxicity(docs, toxicity_scorer(docs, labels.where(~held_out()))).select("doc_id", held_out().alias("held_out"), "score", "predicted")

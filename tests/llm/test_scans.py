@@ -50,6 +50,13 @@ def test_character_probabilities_sum_to_one():
     assert 0.7 < total <= 1.0001  # the rest is for characters never seen
 
 
+def test_terms_of_any_script_and_length_are_learned():
+    long_word = "".join(chr(c) for c in range(0x4E00, 0x4E00 + 300))  # more letters than a byte can number
+    matcher = toxicity.Matcher([long_word + "$", "scum$"])
+    assert matcher.matches(f"a {long_word} b") == [(2, 0, long_word + "$")]
+    assert toxicity.beginnings("x" * 100_000)[-1] == "x" * 100_000 + "$" and len(toxicity.beginnings("x" * 100_000)) < 20
+
+
 PII = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
 
 
@@ -89,8 +96,8 @@ def test_misspelled_terms_match_and_others_do_not():
     matcher = toxicity.Matcher(["idiot$", "scum$", "lowei"])
     near = lambda word: {word[:k] + c + word[k + 1 :] for k in range(len(word)) for c in "xyz"} | {word[:k] + word[k + 1 :] for k in range(len(word))} \
         | {word[:k] + c + word[k:] for k in range(len(word) + 1) for c in "xyz"}
-    assert all(matcher.matches(w) == [(0, 1)] for w in near("idiot") - {"idiot"})
-    assert matcher.matches("an idiot, loweixy") == [(3, 0), (10, 0)]
+    assert all(matcher.matches(w) == [(0, 1, "idiot$")] for w in near("idiot") - {"idiot"})
+    assert matcher.matches("an idiot, loweixy") == [(3, 0, "idiot$"), (10, 0, "lowei")]
     assert not any(matcher.matches(w) for w in ["scam", "scums", "idoti", "idxxt", "lowe", "xlowei", "", " "])
 
 
@@ -98,11 +105,12 @@ def test_toxicity_is_learned_from_labels(spark):
     draw = random.Random(5)
     text = lambda: syllables(draw, ["ka", "lo", "mi", "tu", "re", "sa"], 30)
     rows = [(k, text() + (f" you blockhead {text()}" if k % 4 == 0 else ""), int(k % 4 == 0)) for k in range(200)]
-    scorer = toxicity.toxicity_scorer(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scorer = toxicity.toxicity_scorer(labelled, labelled)
     tests = [(1, text() + " blockhead"), (2, text()), (3, "such a blockheed"), (4, None), (5, f'they wrote "{text()[:20]}" to us')]
     assert {r.doc_id: r.predicted for r in toxicity.toxicity(table(spark, tests), scorer).collect()} == {1: 1, 2: 0, 3: 1, 4: 0, 5: 0}
     assert toxicity.quoted('he said "you blockhead" to me', 13) and not toxicity.quoted('"Hi" you blockhead', 9)
-    nothing = toxicity.toxicity_scorer(spark.createDataFrame([], "doc_id long, text string, toxic int"))
+    nothing = toxicity.toxicity_scorer(labelled.limit(0), labelled.limit(0))
     assert toxicity.toxicity(table(spark, ODD), nothing).where("predicted = 0").count() == len(ODD)
 
 
