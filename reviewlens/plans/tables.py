@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens import operators
-from reviewlens.plans import activity, categories, estimates, jobs, places, predictions, quality, ratings, trends
+from reviewlens.plans import activity, categories, estimates, jobs, places, predictions, quality, ratings, reputation, trends
 from reviewlens.plans.sql import CHOSEN_BUSINESS_SQL, category_items_sql, fields_sql, stars_value_sql
 from reviewlens.session import fresh_dir
 from reviewlens.sources import lines, sinks
@@ -49,7 +49,7 @@ def write_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews written as TAB-separated lines to a new folder, read back as `line`."""
     out = fresh_dir(spark, "write_delimited")
     sinks.write_delimited(_reviews(spark, tables_dir), out)
-    return spark.read.text(out).withColumnRenamed("value", "line")
+    return spark.read.text(out, lineSep="\n").withColumnRenamed("value", "line")
 
 
 # Projections and filters -------------------------------------------------
@@ -362,3 +362,18 @@ SELECT concat_ws(chr(9), coalesce(review_id, ''), coalesce(user_id, ''), coalesc
                  coalesce(stars, '')) AS line
 FROM reviews
 """
+
+
+def rating_at_review_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What rating each business had just before every review."""
+    return reputation.rating_at_review_time(load(spark, tables_dir, "dated_reviews"))
+
+
+def rating_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Businesses whose stars moved to another level, and when."""
+    return reputation.rating_level_shifts(load(spark, tables_dir, "dated_reviews"))
+
+
+def reviewer_credibility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How credible every reviewer is; the fair ratings of businesses go to a new folder."""
+    return reputation.reviewer_credibility(load(spark, tables_dir, "dated_reviews"), fresh_dir(spark, "fair_ratings"))

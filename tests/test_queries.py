@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from support import bag, duck, tables_dir
-from reviewlens.plans import activity, categories, estimates, jobs, places, quality, ratings, tables, trends
+from reviewlens.plans import activity, categories, estimates, jobs, places, quality, ratings, reputation, tables, trends
 from reviewlens.streaming import queries as streaming
 
 CASES = [
@@ -66,6 +66,8 @@ CASES = [
     ("rating_drift_from_feed", tables.rating_drift_from_feed, trends.RATING_DRIFT_SQL),
     ("review_spikes", tables.review_spikes, activity.REVIEW_SPIKES_SQL),
     ("businesses_reviewed_together", tables.businesses_reviewed_together, activity.BUSINESSES_REVIEWED_TOGETHER_SQL),
+    ("rating_at_review_time", tables.rating_at_review_time, reputation.RATING_AT_REVIEW_TIME_SQL),
+    ("rating_level_shifts", tables.rating_level_shifts, reputation.RATING_LEVEL_SHIFTS_SQL),
     ("review_feed_merge", streaming.review_feed_merge, streaming.REVIEW_FEED_MERGE_SQL),
     ("streaming_rating_upsert", streaming.streaming_rating_upsert, streaming.STREAMING_RATING_UPSERT_SQL),
     ("streaming_top_rated", streaming.streaming_top_rated, streaming.STREAMING_TOP_RATED_SQL),
