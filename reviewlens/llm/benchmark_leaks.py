@@ -103,7 +103,7 @@ class Matcher:
                     distance, _ = edit_distance(own, words[max(0, start - budget) : start + len(own) + budget].tolist())
                     if distance <= min(budget, best.get(name, budget)):
                         best[name] = distance
-        return sorted(best.items())
+        return sorted(best.items(), key=lambda match: (match[0] is None, match[0] or 0))
 
 
 def _search(shared):

@@ -40,18 +40,29 @@ def passes_luhn(digits: str) -> bool:
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
 
 
+def local_start(text: str, last: int, at: int) -> int:
+    """Where the run of local-part characters before `at` begins, not before `last`; only the run itself is read."""
+    size = 64
+    while True:
+        begin = max(last, at - size)
+        kept = len(text[begin:at].rstrip(LOCAL_PART))
+        if kept or begin == last:
+            return begin + kept
+        size *= 2
+
+
 def formatted(text: str) -> list[tuple[int, int, int]]:
     """(kind, start, end) of every match of the fixed formats, by kind and start."""
     spans, last, at = [], 0, text.find("@")
     while at >= 0:
-        start = last + len(text[last:at].rstrip(LOCAL_PART))
+        start = local_start(text, last, at)
         domain = DOMAIN.match(text, at) if start < at else None
         if domain:
             last = domain.end()
             spans.append((0, start, last))
         at = text.find("@", max(at + 1, last))
     if DIGIT.search(text):
-        spans += [(1, *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        spans += [(1, *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p.lstrip("0") or 0) < 256 for p in m[0].split("."))]
         for match in CARD.finditer(text):
             digits = match[0].replace(" ", "").replace("-", "")
             if 13 <= len(digits) <= 19 and passes_luhn(digits):

@@ -26,7 +26,8 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 LONG = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 LEAST_RATIO, LEAST_PER_PAIR = 14.0, 0.6  # natural logarithms: of the whole token, and per character pair
 SMOOTHING = 500  # pairs; enough that a few random strings among the ordinary tokens do not pass for ordinary
-LEAST_SECRETS = 20  # pairs of characters that the model of random strings needs, in hundreds
+ASSUMED = 200  # pairs that both models assume to have seen, of any token characters alike
+TOKEN_CHARACTERS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
 
 def formatted(text: str, lower: str) -> tuple[list[tuple[int, int, int]], list[str]]:
@@ -73,12 +74,16 @@ def _count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"kind": pa.array(kind, pa.int64()), "pair": pa.array(pair, pa.int64()), "count": pa.array(counts[kind, pair])})
 
 
-def pair_ratios(counts: np.ndarray) -> np.ndarray | None:
-    """Log-likelihood ratio of every character pair from its counts in secrets and in other tokens."""
-    if counts[0].sum() < 100 * LEAST_SECRETS:
-        return None
+def pair_ratios(counts: np.ndarray) -> np.ndarray:
+    """Log-likelihood ratio of every character pair from its counts in secrets and in other tokens.
+
+    Without any counts both models call all token characters equally likely, so
+    that secrets differ from what they have seen of ordinary tokens at every size.
+    """
     table = counts.reshape(2, 128, 128) + 0.0
-    follow = (table.sum(1, keepdims=True) + 0.5) / (table.sum((1, 2), keepdims=True) + 64)
+    alike = np.full(128, 1e-4)
+    alike[list(TOKEN_CHARACTERS)] = 1 / len(TOKEN_CHARACTERS)
+    follow = (table.sum(1, keepdims=True) + ASSUMED * alike) / (table.sum((1, 2), keepdims=True) + ASSUMED)
     chance = (table + SMOOTHING * follow) / (table.sum(2, keepdims=True) + SMOOTHING)
     return np.log(chance[0] / chance[1]).ravel()
 
@@ -89,7 +94,7 @@ def _score(shared):
         for batch in batches:
             ratios, added = shared.value, []
             for tokens in batch.column(2).to_pylist():
-                own = [(t, ratios[pairs_of(t["value"])]) for t in tokens] if ratios is not None else []
+                own = [(t, ratios[pairs_of(t["value"])]) for t in tokens]
                 added.append([{"kind": 3, "start": t["start"], "end": t["start"] + len(t["value"])}
                               for t, r in own if r.sum() >= LEAST_RATIO and r.mean() >= LEAST_PER_PAIR])
             yield pa.record_batch({"doc_id": batch.column(0), "base": batch.column(1), "added": pa.array(added, pa.list_(span))})
@@ -102,8 +107,7 @@ def secrets(docs: DataFrame) -> DataFrame:
     Returns doc_id; n_assign, n_access and n_hex, the matches of the fixed
     formats; base_sha256, a digest of these spans; and spans, all spans with
     the random strings, as `kind:start:end` in characters, by start and kind.
-    Null texts count as empty. Without enough secrets to learn from, no random
-    strings are reported. An empty table gives no rows.
+    Null texts count as empty. An empty table gives no rows.
     """
     spark = docs.sparkSession
     found = stored(docs.select("doc_id", "text").mapInArrow(

@@ -140,3 +140,27 @@ def test_leaks_within_the_error_budget_are_found(spark):
     found = {(r.doc_id, r.item_id): r.distance for r in benchmark_leaks.benchmark_leaks(table(spark, rows), benchmark).collect()}
     assert found == {(1, 7): 0, (2, 7): 2}
     assert benchmark_leaks.benchmark_leaks(table(spark, rows), benchmark.where("false")).count() == 0
+
+
+def test_benchmark_items_without_an_id_come_last(spark):
+    item, other = "one two three four five six seven eight nine ten", "red green blue black white brown grey pink gold lime"
+    benchmark = spark.createDataFrame([(None, item), (3, other)], "item_id long, text string")
+    found = benchmark_leaks.benchmark_leaks(table(spark, [(1, f"{item} and {other}")]), benchmark).collect()
+    assert [(r.item_id, r.distance) for r in found] == [(3, 0), (None, 0)]
+
+
+def test_long_runs_of_zeros_and_signs_are_read():
+    zeros = "0" * 10_000 + ".1.1.1"
+    assert (1, 0, len(zeros)) in personal_data.formatted(zeros)
+    assert personal_data.formatted("@" * 50_000 + "x" * 200 + "@a.bc") == [(0, 50_000, 50_205)]
+
+
+@pytest.mark.parametrize("size", [60, 2000])
+def test_random_strings_are_found_in_tables_of_any_size(spark, size):
+    draw = random.Random(6)
+    letters = secret_scan.TOKEN_CHARACTERS.decode()[:62]
+    rows = [(k, " ".join("".join(draw.choice(["tion", "ment", "able", "river", "stone", "_"]) for _ in range(7)) for _ in range(5))) for k in range(size)]
+    secret = ["".join(draw.choices(letters, k=40)) for _ in range(6)]  # made up for this test
+    rows += [(-1 - k, f"see {value} below") for k, value in enumerate(secret)]
+    found = {r.doc_id for r in secret_scan.secrets(table(spark, rows)).collect() if "random" in r.spans}
+    assert found == {-1 - k for k in range(6)}
