@@ -240,17 +240,7 @@ def top_rated_job(review_lines: DataFrame, output_dir: str, quarantine_dir: str,
     # At most k + 1 lines: one ordered output file.
     lines = size_row.unionByName(body).coalesce(1).sortWithinPartitions("_order").select("key", "value")
     write_delimited(lines, output_dir, TAB)
-    return read_top_rated_output(review_lines.sparkSession, output_dir)
-
-
-def read_top_rated_output(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The ranking written by `top_rated_job`, without its size row, best first."""
-    rows = _read_delimited(spark, output_dir, ("business_id", "avg_rating"))
-    rows = rows.where(F.col("business_id") != F.lit(SIZE_LABEL))
-    # The output holds at most k rows, so one task orders them.
-    return rows.select("business_id", F.col("avg_rating").cast("float").alias("avg_rating")).coalesce(
-        1
-    ).sortWithinPartitions(*rating_order())
+    return best.coalesce(1).sortWithinPartitions(*rating_order())
 
 
 def top_rated_details_job(review_lines: DataFrame, business_lines: DataFrame, output_dir: str,
@@ -477,7 +467,6 @@ __all__ = [
     "ingest_review_lines",
     "read_directory",
     "read_top_rated_details_output",
-    "read_top_rated_output",
     "reviewers_in_place_job",
     "stage_top_ratings",
     "top_rated_details_job",

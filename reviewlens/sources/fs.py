@@ -50,6 +50,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(f.getPath().getName() for f in fs.listStatus(hadoop_path)) if fs.exists(hadoop_path) else []
 
 
+def newest(spark: SparkSession, folder: str, before: int | None = None) -> int | None:
+    """The highest number that names a file in `folder`, below `before` if given."""
+    numbers = [int(name) for name in children(spark, folder) if name.isdigit()]
+    return max((n for n in numbers if before is None or n < before), default=None)
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file that readers see whole or not at all; replaces an earlier one."""
     fs, hadoop_path = _fs_and_path(spark, path)

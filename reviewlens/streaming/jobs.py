@@ -25,7 +25,7 @@ from reviewlens.session import ensure_checkpoint_dir
 from reviewlens.sources import fs
 from reviewlens.streaming import upsert
 from reviewlens.streaming.feed import FEED_COLUMNS, FEED_SCHEMA, UPSERT, current_versions
-from reviewlens.streaming.snapshots import DEFAULT_BUCKETS, newest
+from reviewlens.streaming.batches import read_batches, write_batch
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -54,78 +54,59 @@ class FeedTables:
         self.checkpoint = f"{self.work_dir}/_checkpoint"
 
 
-def feed_batch_handler(tables: FeedTables, keep_ratings: bool = False, k: int | None = None,
-                       buckets: int = DEFAULT_BUCKETS):
-    """The foreachBatch function: merge reviews, then upsert ratings and the top k.
+def feed_batch_handler(tables: FeedTables, keep_ratings: bool = False, k: int | None = None):
+    """The foreachBatch function: store a batch's newest versions, what they change in the ratings, and the top k.
 
-    A batch that runs again compares with the review state from before it, so
+    A batch that runs again compares with the reviews from before it, so
     both tables end up the same wherever the first attempt stopped.
     """
-    state, ratings = upsert.review_state(tables.state, buckets), upsert.ratings_state(tables.ratings, buckets)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ensure_checkpoint_dir(spark)
         versions = current_versions(batch).checkpoint()
-        if versions.isEmpty():
-            return
         if keep_ratings or k is not None:
-            changes = upsert.changed_versions(state.touched(versions, batch_id), versions)
-            ratings.update(upsert.rating_changes(changes).checkpoint(), batch_id, upsert.summed_ratings)
-        state.update(versions, batch_id, upsert.latest_versions)
+            earlier = semi_join(read_batches(spark, tables.state, upsert.REVIEW_STATE, batch_id), versions, "review_id")
+            changes = upsert.changed_versions(upsert.latest_versions(earlier), versions)
+            write_batch(upsert.rating_changes(changes), tables.ratings, batch_id)
+        write_batch(versions, tables.state, batch_id)
         if k is not None:
-            best = top_k(upsert.mean_ratings(ratings.read(spark)).drop("review_count"), k=k)
-            best.write.mode("overwrite").parquet(f"{tables.top}/batch_id={batch_id}")
+            write_batch(top_k(ratings_table(spark, tables).drop("review_count"), k=k), tables.top, batch_id)
 
     return handle
 
 
 def run_feed_upserts(feed_stream: DataFrame, work_dir: str, keep_ratings: bool = False,
-                     k: int | None = None, trigger: dict | None = None, buckets: int = DEFAULT_BUCKETS) -> FeedTables:
+                     k: int | None = None, trigger: dict | None = None) -> FeedTables:
     """Apply the feed to the review state (and ratings, and the top k) under `work_dir`."""
     tables = FeedTables(work_dir)
-    handler = feed_batch_handler(tables, keep_ratings, k, buckets)
-    _run(feed_stream.writeStream.foreachBatch(handler), tables.checkpoint, trigger)
+    _run(feed_stream.writeStream.foreachBatch(feed_batch_handler(tables, keep_ratings, k)), tables.checkpoint, trigger)
     return tables
 
 
 def merged_review_table(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """review_id, user_id, business_id, stars, updated_at of every live review."""
-    return upsert.live_reviews(upsert.review_state(tables.state).read(spark))
+    return upsert.live_reviews(upsert.latest_versions(read_batches(spark, tables.state, upsert.REVIEW_STATE)))
 
 
 def ratings_table(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """business_id, review_count, avg_rating of businesses with a valid current review."""
-    return upsert.mean_ratings(upsert.ratings_state(tables.ratings).read(spark))
-
-
-def history_batch_handler(table_dir: str, buckets: int = DEFAULT_BUCKETS):
-    """The foreachBatch function of `run_review_history`; safe to rerun for the newest batch."""
-    table = upsert.history_state(table_dir, buckets)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        ensure_checkpoint_dir(batch.sparkSession)
-        events = upsert.ordered_versions(upsert.history_rows(batch)).checkpoint()
-        if not events.isEmpty():
-            table.update(events, batch_id, upsert.ordered_versions)
-
-    return handle
+    return upsert.mean_ratings(read_batches(spark, tables.ratings, upsert.RATING_CHANGES))
 
 
-def run_review_history(feed_stream: DataFrame, work_dir: str, trigger: dict | None = None,
-                       buckets: int = DEFAULT_BUCKETS) -> str:
+def run_review_history(feed_stream: DataFrame, work_dir: str, trigger: dict | None = None) -> str:
     """Keep what every review said over time in a table below `work_dir`; returns its folder.
 
     A late event takes its place between the versions already stored.
     """
     table_dir = f"{work_dir.rstrip('/')}/history"
-    _run(feed_stream.writeStream.foreachBatch(history_batch_handler(table_dir, buckets)), f"{work_dir.rstrip('/')}/_checkpoint", trigger)
+    handle = lambda batch, batch_id: write_batch(upsert.history_rows(batch), table_dir, batch_id)
+    _run(feed_stream.writeStream.foreachBatch(handle), f"{work_dir.rstrip('/')}/_checkpoint", trigger)
     return table_dir
 
 
 def review_history(spark: SparkSession, table_dir: str) -> DataFrame:
     """review_id, user_id, business_id, stars, valid_from and valid_to (null: current) of every version."""
-    return upsert.history_of_reviews(upsert.history_state(table_dir).read(spark))
+    return upsert.history_of_reviews(read_batches(spark, table_dir, upsert.HISTORY))
 
 
 def latest_top(spark: SparkSession, tables: FeedTables) -> DataFrame:
@@ -256,7 +237,7 @@ class DailyStats:
 
     def clock(self, spark: SparkSession, before: int | None = None) -> datetime:
         """The latest arrival time seen, or seen before a batch."""
-        number = newest(spark, f"{self.work_dir}/clock", before)
+        number = fs.newest(spark, f"{self.work_dir}/clock", before)
         text = fs.read_text(spark, f"{self.work_dir}/clock/{number}") if number is not None else "1970-01-01T00:00:00+00:00"
         return datetime.fromisoformat(text)
 
@@ -280,15 +261,20 @@ class DailyStats:
             return
         clock = max(before, datetime.fromtimestamp(latest / 1e6, timezone.utc))
         events = counted_events(batch.select(*FEED_COLUMNS), self.lateness_hours).withColumn("day", utc_day(F.col("updated_at")))
-        events.where(~self._is_closed(before)).distinct().write.mode("overwrite").parquet(
-            f"{self.work_dir}/events/batch_id={batch_id}")
-        closing = self._events(spark).where(self._is_closed(clock) & ~self._is_closed(before) & (F.col("batch_id") <= batch_id))
+        # A task writes each day's events apart, so that later batches read only the days they need.
+        events.distinct().write.mode("overwrite").partitionBy("day").parquet(f"{self.work_dir}/events/batch_id={batch_id}")
+        known = self._events(spark).where(F.col("batch_id") <= batch_id)
+        # Days that had closed before an event of theirs was read are written again; there are few, as files are read nearly in order.
+        late = [r.day for r in known.where((F.col("batch_id") == batch_id) & self._is_closed(before)).select("day").distinct().collect()]
+        closing = known.where((self._is_closed(clock) & ~self._is_closed(before)) | F.col("day").isin(late))
         self._stats(closing).write.mode("overwrite").parquet(f"{self.work_dir}/closed/batch_id={batch_id}")
         fs.publish_text(spark, f"{self.work_dir}/clock/{batch_id}", clock.isoformat())
 
     def closed_days(self, spark: SparkSession) -> DataFrame:
-        """business_id, day, event_count and avg_stars of the closed days, each written once."""
-        return spark.read.schema("business_id string, day date, event_count bigint, avg_stars double").parquet(f"{self.work_dir}/closed").drop("batch_id")
+        """business_id, day, event_count and avg_stars of the closed days, as the last batch that wrote them has them."""
+        written = spark.read.schema("business_id string, day date, event_count bigint, avg_stars double, batch_id long").parquet(f"{self.work_dir}/closed")
+        last = written.groupBy("business_id", "day").agg(F.max(F.struct("batch_id", "event_count", "avg_stars")).alias("s"))
+        return last.select("business_id", "day", "s.event_count", "s.avg_stars")
 
     def open_days(self, spark: SparkSession) -> DataFrame:
         """The same for the days that may still get events, as they stand."""
@@ -297,7 +283,7 @@ class DailyStats:
 
 def daily_review_stats_stream(feed_stream: DataFrame, work_dir: str, lateness_hours: int = 48, disorder_hours: int = 24,
                               trigger: dict | None = None) -> DailyStats:
-    """Write each (business, day) row once, when its day has closed.
+    """Write each (business, day) row when its day has closed, and again if an event of it is read later still.
 
     A day closes when an event has arrived later than the day's end plus the
     lateness, plus `disorder_hours` for files that are read out of order. Only

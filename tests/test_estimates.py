@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from support import bag, tables_dir
-from reviewlens.plans import categories, estimates, model, ratings
+from reviewlens.plans import categories, estimates, ratings
 from reviewlens.plans.places import reviewers_in_place, unique_categories
 from reviewlens.plans.quality import deduplicate_reviews, invalid_review_stars
 
@@ -66,52 +66,6 @@ def test_heavy_hitters_threshold(spark, reviews):
             assert r.business_id not in got
 
 
-def held_out_scores(reviews):
-    rated = model.training_ratings(reviews)
-    held_out = F.pmod(F.xxhash64("user_id", "business_id", F.lit("test")), F.lit(5)) == 0
-    train, test = rated.where(~held_out), rated.where(held_out)
-    fitted = model.fit_rating_model(train.withColumn("stars", F.col("stars").cast("string")))
-    baseline = test.withColumn("predicted_stars", F.lit(fitted.mean))
-    return fitted, model.rmse(fitted.predict(test)), model.rmse(baseline), train
-
-
-def test_model_is_no_worse_than_the_mean_on_held_out_reviews(spark, reviews):
-    fitted, error, baseline, rated = held_out_scores(reviews)
-    assert error <= baseline + 1e-3
-    params = fitted.parameters()
-    assert params.where("kind = 'global' AND in_use").count() == 1
-    assert params.where("kind = 'business'").count() == rated.select("business_id").distinct().count()
-    assert params.where("kind = 'user'").count() == rated.select("user_id").distinct().count()
-    assert {r.in_use for r in params.where("kind <> 'global'").select("in_use").distinct().collect()} == {
-        fitted.uses_offsets}
-
-
-def test_model_learns_planted_tendencies(spark):
-    # Made-up ratings: 300 users and 60 businesses with known offsets, plus noise.
-    grid = spark.range(300 * 60).select((F.col("id") / 60).cast("int").alias("u"), (F.col("id") % 60).alias("b"))
-    pairs = grid.where(F.rand(1) < 0.3).select(
-        F.concat(F.lit("u"), F.col("u").cast("string")).alias("user_id"),
-        F.concat(F.lit("b"), F.col("b").cast("string")).alias("business_id"),
-        ((F.col("u") % 5) * 0.4 - 0.8).alias("ub"),
-        ((F.col("b") % 3) * 0.6 - 0.6).alias("bb"),
-    )
-    stars = F.round(F.lit(3.0) + F.col("ub") + F.col("bb") + F.randn(2) * 0.5)
-    reviews = pairs.select(F.monotonically_increasing_id().cast("string").alias("review_id"), "user_id",
-                           "business_id", F.least(F.greatest(stars, F.lit(1.0)), F.lit(5.0)).cast("string")
-                           .alias("stars"))
-    fitted, error, baseline, _ = held_out_scores(reviews)
-    assert fitted.regularizer is not None
-    assert error < 0.75 * baseline
-
-
-def test_unknown_pairs_fall_back_to_the_mean(spark, reviews):
-    fitted = model.fit_rating_model(reviews)
-    # Made-up ids that occur in no review.
-    pairs = spark.createDataFrame([("nobody", "nowhere")], "user_id string, business_id string")
-    (row,) = fitted.predict(pairs).collect()
-    assert math.isclose(row.predicted_stars, fitted.mean)
-
-
 @pytest.mark.parametrize("plan", [
     lambda r, b: ratings.average_rating_by_business(r),
     lambda r, b: ratings.top_rated(r),

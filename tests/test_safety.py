@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from reviewlens.plans import jobs
+from reviewlens.plans import jobs, tables
 from reviewlens.session import fresh_dir
 from reviewlens.sources.lines import parse_business_lines
 from reviewlens.sources.sinks import OutputHoldsInputError, OverlappingFoldersError, write_delimited
@@ -51,3 +51,15 @@ def test_streams_read_tables_of_part_files(spark, query):
     for name in ("review_feed", "businesses"):
         spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{parts}/{name}.parquet")
     assert bag(query(spark, parts).collect()) == bag(query(spark, source).collect()) != []
+
+
+def test_a_tab_in_a_business_id_is_kept(spark, scratch):
+    lines = spark.createDataFrame([("r1::u::b\t1::4.0",), ("r2::u::b2::3.0",)], "line string")
+    got = jobs.top_rated_job(lines, f"{scratch}/out", f"{scratch}/quarantine").collect()
+    assert [tuple(r) for r in got] == [("b\t1", 4.0), ("b2", 3.0)]
+
+
+def test_a_carriage_return_ends_no_line(spark, scratch):
+    rows = [("r1", "u\r1", "b", "4.0"), ("r2", "u2", "b", "5.0\r")]
+    spark.createDataFrame(rows, "review_id string, user_id string, business_id string, stars string").write.parquet(f"{scratch}/reviews.parquet")
+    assert sorted(r.line for r in tables.write_delimited(spark, scratch).collect()) == ["\t".join(r) for r in rows]

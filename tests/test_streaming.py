@@ -16,8 +16,9 @@ import pytest
 from support import bag, tables_dir
 from reviewlens.plans.places import unique_categories
 from reviewlens.streaming import jobs
-from reviewlens.streaming.feed import FEED_SCHEMA, current_reviews, current_versions, read_feed_stream
+from reviewlens.streaming.feed import FEED_SCHEMA, current_reviews, read_feed_stream
 from reviewlens.streaming import upsert
+from reviewlens.streaming.batches import compact, read_batches, write_batch
 from reviewlens.plans.ratings import average_rating_by_business
 
 
@@ -73,17 +74,18 @@ def test_feed_merge_over_shuffled_batches_with_restart(spark, scratch, feed_path
     assert spark.read.parquet(tables.top).select("batch_id").distinct().count() == 4
 
 
-def test_replayed_batches_change_nothing(spark, scratch, feed_path, feed_static):
+def test_replayed_batches_change_nothing(spark, scratch, feed_path, feed_static, monkeypatch):
     paths = split_table(feed_path, f"{scratch}/all", 3, shuffle=True, prefix="feed")
     batches = [spark.read.parquet(p) for p in paths]
     handler = jobs.feed_batch_handler(jobs.FeedTables(f"{scratch}/work"), keep_ratings=True)
     handler(batches[0], 0)
     handler(batches[1], 1)
     handler(batches[1], 1)  # replay after a failure past both writes
-    # A failure after the ratings were published but not the reviews, then the replay.
-    versions = current_versions(batches[2])
-    changes = upsert.changed_versions(upsert.review_state(f"{scratch}/work/review_state").read(spark), versions)
-    upsert.ratings_state(f"{scratch}/work/ratings").update(upsert.rating_changes(changes), 2, upsert.summed_ratings)
+    # A failure after the ratings were written but not the reviews, then the replay.
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs, "write_batch", lambda rows, folder, number: write_batch(rows, folder, number) if folder.endswith("ratings") else 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            handler(batches[2], 2)
     handler(batches[2], 2)
     handler(batches[2], 2)
     tables = jobs.FeedTables(f"{scratch}/work")
@@ -119,32 +121,33 @@ def test_deletes_and_stale_events(spark, scratch):
     assert ratings == [("b1", 1, 2.0)]
 
 
-def test_a_stop_before_publishing_leaves_the_table_as_it_was(spark, scratch, feed_path, feed_static, monkeypatch):
-    paths = split_table(feed_path, f"{scratch}/all", 2, shuffle=True, prefix="feed")
-    batches = [spark.read.parquet(p) for p in paths]
-    tables = jobs.FeedTables(f"{scratch}/work")
-    jobs.feed_batch_handler(tables)(batches[0], 0)
-    before = bag(jobs.merged_review_table(spark, tables).collect())
+def test_a_deleted_giant_leaves_the_other_stars(spark, scratch):
+    at = lambda day: datetime(2026, 1, day)
+    events = [("r1", "u", "b", "1e30", "upsert", at(1), at(1)), ("r2", "u", "b", "4.0", "upsert", at(1), at(1)), ("r1", None, None, None, "delete", at(2), at(2))]
+    for name, batches in {"one": [events], "three": [[e] for e in events]}.items():
+        tables = jobs.FeedTables(f"{scratch}/{name}")
+        for number, batch in enumerate(batches):
+            jobs.feed_batch_handler(tables, keep_ratings=True)(spark.createDataFrame(batch, FEED_SCHEMA), number)
+        assert [tuple(r) for r in jobs.ratings_table(spark, tables).collect()] == [("b", 1, 4.0)]
 
-    def stop(*_):
-        raise RuntimeError("stopped")
 
-    with monkeypatch.context() as patched:
-        patched.setattr("reviewlens.sources.fs.publish_text", stop)
-        with pytest.raises(RuntimeError):
-            jobs.feed_batch_handler(tables)(batches[1], 1)
-    assert bag(jobs.merged_review_table(spark, tables).collect()) == before
-    jobs.feed_batch_handler(tables)(batches[1], 1)
-    assert bag(jobs.merged_review_table(spark, tables).collect()) == bag(current_reviews(feed_static).collect())
+def test_a_compacted_table_goes_on(spark, scratch, feed_path, feed_static):
+    first, second = (spark.read.parquet(p) for p in split_table(feed_path, f"{scratch}/all", 2, shuffle=True, prefix="feed"))
+    old, new = jobs.FeedTables(f"{scratch}/old"), jobs.FeedTables(f"{scratch}/new")
+    jobs.feed_batch_handler(old, keep_ratings=True)(first, 5)
+    compact(upsert.latest_versions(read_batches(spark, old.state, upsert.REVIEW_STATE)), new.state, 5)
+    compact(upsert.summed_ratings(read_batches(spark, old.ratings, upsert.RATING_CHANGES)), new.ratings, 5)
+    jobs.feed_batch_handler(new, keep_ratings=True)(second, 6)
+    assert bag(jobs.merged_review_table(spark, new).collect()) == bag(current_reviews(feed_static).collect())
+    assert bag(jobs.ratings_table(spark, new).collect()) == bag(average_rating_by_business(current_reviews(feed_static)).collect())
 
 
 def test_review_history_ignores_order_batches_and_replays(spark, scratch, feed_path, feed_static):
     paths = split_table(feed_path, f"{scratch}/all", 3, shuffle=True, prefix="feed")
-    handle = jobs.history_batch_handler(f"{scratch}/split")
     for number, path in enumerate(paths):
-        handle(spark.read.parquet(path), number)
-        handle(spark.read.parquet(path), number)
-    jobs.history_batch_handler(f"{scratch}/whole")(feed_static, 0)
+        for _ in range(2):
+            write_batch(upsert.history_rows(spark.read.parquet(path)), f"{scratch}/split", number)
+    write_batch(upsert.history_rows(feed_static), f"{scratch}/whole", 0)
     split = jobs.review_history(spark, f"{scratch}/split")
     assert bag(split.collect()) == bag(jobs.review_history(spark, f"{scratch}/whole").collect())
     current = split.where("valid_to is null").select("review_id", "user_id", "business_id", "stars", "valid_from")
@@ -173,6 +176,14 @@ def test_an_event_dated_in_the_future_closes_no_day(spark, scratch):
     assert sorted(str(r.day) for r in stats.open_days(spark).collect()) == ["2026-01-08", "2026-09-01"]
 
 
+def test_an_event_read_after_its_day_closed_still_counts(spark, scratch):
+    at = lambda day: datetime(2026, 1, day, 12)
+    stats = jobs.DailyStats(scratch)
+    for number, (review, day) in enumerate([("r1", 1), ("r2", 9), ("r3", 1)]):  # r3 arrived in time but is read last
+        stats.handle(spark.createDataFrame([(review, "u", "b", "4.0", "upsert", at(day), at(day))], FEED_SCHEMA), number)
+    assert [(str(r.day), r.event_count) for r in stats.closed_days(spark).collect()] == [("2026-01-01", 2)]
+
+
 def test_reviewers_in_place_stream_restart_does_not_duplicate(spark, scratch, feed_path, feed_static):
     businesses = spark.read.parquet(f"{tables_dir('sf0.01')}/businesses.parquet")
     paths = split_table(feed_path, f"{scratch}/all", 3, shuffle=False, prefix="feed")
@@ -218,11 +229,3 @@ def test_first_seen_categories_survive_replays(spark, scratch):
     assert len(written) == len(set(written))
     expected = [r.category for r in unique_categories(spark.read.parquet(source)).collect()]
     assert sorted(written) == expected
-
-
-def test_another_bucket_count_rewrites_the_table(spark, scratch, feed_path, feed_static):
-    first, second = (spark.read.parquet(p) for p in split_table(feed_path, f"{scratch}/all", 2, shuffle=True, prefix="feed"))
-    tables = jobs.FeedTables(f"{scratch}/work")
-    jobs.feed_batch_handler(tables, keep_ratings=True, buckets=4)(first, 0)
-    jobs.feed_batch_handler(tables, keep_ratings=True, buckets=8)(second, 1)
-    assert bag(jobs.merged_review_table(spark, tables).collect()) == bag(current_reviews(feed_static).collect())
