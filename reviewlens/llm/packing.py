@@ -49,7 +49,9 @@ def signature(ids: np.ndarray, rarity: np.ndarray, mean_length: float) -> bytes:
 
     The more of these terms two documents share, the likelier their signatures start alike.
     """
-    terms, times = np.unique(ids, return_counts=True)
+    ids = np.sort(ids, kind="stable")  # a radix sort for numbers of 16 bits
+    starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    terms, times = ids[starts], np.diff(starts, append=len(ids))
     weights = term_weights(rarity[terms], times, len(ids) / mean_length)
     terms = terms[np.argsort(-weights, kind="stable")[:QUERY_TERMS]]
     return np.sort(mix(terms.astype(np.uint64)) >> np.uint64(32))[:SIGNATURE_TERMS].astype(">u4").tobytes()
@@ -72,7 +74,8 @@ class Index:
         rare = term_rarity(holders, len(docs)) if rarity is None else rarity[terms[starts]]
         self.weights = term_weights(np.repeat(rare, holders), times, sizes[self.docs] / (mean_length or sizes.mean()))
         self.term_starts, self.term_ends = np.repeat(starts, holders), np.repeat(starts + holders, holders)
-        by_doc = np.lexsort((-self.weights, self.docs))
+        by_weight = np.argsort(-self.weights.astype(np.float32), kind="stable")
+        by_doc = by_weight[np.argsort(self.docs[by_weight].astype(np.uint16), kind="stable")]  # a shard has fewer documents than that
         self.queries = np.split(by_doc, np.cumsum(np.bincount(self.docs, minlength=len(docs)))[:-1])
 
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
@@ -146,24 +149,18 @@ def _pack(window: int, kind: np.dtype, rarity: np.ndarray, mean_length: float):
 
 
 def _tokenize(path: str, end_id: int):
+    """Each row's id and token ids, then a row for every term of the task with the number of rows that hold it."""
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(path)
-        end = np.array([end_id], tokenizer.kind).tobytes()
+        end, holders = np.array([end_id], tokenizer.kind).tobytes(), np.zeros(max(tokenizer.size, end_id + 1), np.int64)
         for batch in batches:
-            ids = tokenizer.encode([t or "" for t in batch.column(1).to_pylist()])
-            yield pa.record_batch({"doc_id": batch.column(0), "ids": pa.array([i + end for i in ids], pa.binary())})
-    return tokenize
-
-
-def _count_holders(kind: np.dtype, terms: int):
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holders = np.zeros(terms, np.int64)
-        for batch in batches:
-            for ids in batch.column(0).to_pylist():
-                holders[np.frombuffer(ids, kind)] += 1  # once per document, however often it has the id
+            ids = [found + end for found in tokenizer.encode([t or "" for t in batch.column(1).to_pylist()])]
+            for found in ids:
+                holders[np.frombuffer(found, tokenizer.kind)] += 1  # once per document, however often it has the id
+            yield pa.record_batch({"doc_id": batch.column(0), "ids": pa.array(ids, pa.binary()), "term": pa.nulls(len(ids), pa.int64()), "holders": pa.nulls(len(ids), pa.int64())})
         found = np.flatnonzero(holders)
-        yield pa.record_batch({"term": pa.array(found, pa.int64()), "holders": pa.array(holders[found], pa.int64())})
-    return count
+        yield pa.record_batch({"doc_id": pa.nulls(len(found), pa.int64()), "ids": pa.nulls(len(found), pa.binary()), "term": pa.array(found, pa.int64()), "holders": pa.array(holders[found])})
+    return tokenize
 
 
 def _sign(kind: np.dtype, rarity: np.ndarray, mean_length: float):
@@ -184,13 +181,14 @@ def packed(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end_id: i
     """
     tokenizer = word_tokenizer(tokenizer_path)
     kind, terms = tokenizer.kind, max(tokenizer.size, end_id + 1)
-    tokens = stored(docs.select("doc_id", "text").mapInArrow(_tokenize(tokenizer_path, end_id), "doc_id long, ids binary"))
+    found = stored(docs.select("doc_id", "text").mapInArrow(_tokenize(tokenizer_path, end_id), "doc_id long, ids binary, term long, holders long"))
+    tokens = found.where("ids is not null").select("doc_id", "ids")
     documents, size = tokens.agg(F.count("*"), F.sum(F.octet_length("ids"))).first()
     mean_length = (size or 0) / kind.itemsize / max(documents, 1)
     # At most one row per entry of the vocabulary.
-    found = tokens.select("ids").mapInArrow(_count_holders(kind, terms), "term long, holders long").groupBy("term").agg(F.sum("holders").alias("holders")).toArrow()
+    counted = found.where("term is not null").groupBy("term").agg(F.sum("holders").alias("holders")).toArrow()
     holders = np.zeros(terms, np.int64)
-    holders[found["term"].to_numpy()] = found["holders"].to_numpy()
+    holders[counted["term"].to_numpy()] = counted["holders"].to_numpy()
     rarity = term_rarity(holders, documents)
     signed = tokens.mapInArrow(_sign(kind, rarity, mean_length), "doc_id long, ids binary, signature binary")
     # The row number splits documents with equal signatures, which can be more than a shard holds.
