@@ -75,7 +75,7 @@ class Index:
         self.weights = term_weights(np.repeat(rare, holders), times, sizes[self.docs] / (mean_length or sizes.mean()))
         self.term_starts, self.term_ends = np.repeat(starts, holders), np.repeat(starts + holders, holders)
         by_weight = np.argsort(-self.weights.astype(np.float32), kind="stable")
-        by_doc = by_weight[np.argsort(self.docs[by_weight].astype(np.uint16), kind="stable")]  # a shard has fewer documents than that
+        by_doc = by_weight[np.argsort(self.docs[by_weight].astype(np.min_scalar_type(len(docs))), kind="stable")]
         self.queries = np.split(by_doc, np.cumsum(np.bincount(self.docs, minlength=len(docs)))[:-1])
 
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
