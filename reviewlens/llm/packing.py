@@ -26,7 +26,7 @@ from reviewlens.llm.words import mix
 
 WINDOW = 4096
 END_ID = 2
-SHARD_DOCUMENTS, SHARD_TOKENS = 2000, 4_000_000  # an index closes at either; a task builds one after the other
+SHARD_DOCUMENTS, SHARD_TOKENS = 2000, 2_500_000  # an index closes at either; a task builds one after the other
 SHARDS_IN_TASK = 16
 QUERY_TERMS = 16
 SIGNATURE_TERMS = 4
@@ -66,15 +66,21 @@ class Index:
 
     def __init__(self, docs: list[np.ndarray], rarity: np.ndarray | None = None, mean_length: float | None = None):
         sizes = np.array([len(d) for d in docs], np.int64)
-        entries = np.concatenate(docs).astype(np.int64) * len(docs) + np.repeat(np.arange(len(docs)), sizes)
-        entries, times = np.unique(entries, return_counts=True)
-        terms, self.docs = np.divmod(entries, len(docs))
-        starts = np.flatnonzero(np.diff(terms, prepend=-1))
-        holders = np.diff(starts, append=len(terms))
+        # One number for each token's id and document, as small as it can be: an index takes most of a task's memory.
+        entries = np.concatenate(docs).astype(np.min_scalar_type((max(int(d.max()) for d in docs) + 1) * len(docs)))
+        entries *= entries.dtype.type(len(docs))
+        entries += np.repeat(np.arange(len(docs), dtype=entries.dtype), sizes)
+        entries.sort()
+        firsts = np.flatnonzero(np.append(True, entries[1:] != entries[:-1]))
+        times = np.diff(firsts, append=len(entries)).astype(np.float32)
+        terms, self.docs = np.divmod(entries[firsts], entries.dtype.type(len(docs)))
+        starts = np.flatnonzero(np.append(True, terms[1:] != terms[:-1])).astype(np.int32)
+        holders = np.diff(starts, append=np.int32(len(terms)))
         rare = term_rarity(holders, len(docs)) if rarity is None else rarity[terms[starts]]
-        self.weights = term_weights(np.repeat(rare, holders), times, sizes[self.docs] / (mean_length or sizes.mean()))
+        lengths = (sizes / (mean_length or sizes.mean())).astype(np.float32)
+        self.weights = term_weights(np.repeat(rare.astype(np.float32), holders), times, lengths[self.docs])
         self.term_starts, self.term_ends = np.repeat(starts, holders), np.repeat(starts + holders, holders)
-        by_weight = np.argsort(-self.weights.astype(np.float32), kind="stable")
+        by_weight = np.argsort(-self.weights, kind="stable")
         by_doc = by_weight[np.argsort(self.docs[by_weight].astype(np.min_scalar_type(len(docs))), kind="stable")]
         self.queries = np.split(by_doc, np.cumsum(np.bincount(self.docs, minlength=len(docs)))[:-1])
 
