@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens import operators
-from reviewlens.plans import activity, categories, estimates, jobs, places, predictions, quality, ratings, reputation, trends
+from reviewlens.plans import (
+    activity, categories, category_names, estimates, jobs, places, predictions, quality, ratings, recommendations, reputation, trends)
 from reviewlens.plans.sql import CHOSEN_BUSINESS_SQL, category_items_sql, fields_sql, stars_value_sql
 from reviewlens.session import fresh_dir
 from reviewlens.sources import lines, sinks
@@ -377,3 +378,19 @@ def rating_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reviewer_credibility(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How credible every reviewer is; the fair ratings of businesses go to a new folder."""
     return reputation.reviewer_credibility(load(spark, tables_dir, "dated_reviews"), fresh_dir(spark, "fair_ratings"))
+
+
+def recommend_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten businesses for every reviewer, learned from the reviews before October 2026."""
+    reviews = load(spark, tables_dir, "dated_reviews")
+    return recommendations.recommend_businesses(reviews.where(F.col("reviewed_at") < F.lit(predictions.HELD_OUT_FROM)))
+
+
+def category_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories that imply others."""
+    return category_names.category_rules(_businesses(spark, tables_dir))
+
+
+def tidy_categories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every spelling of a category with its merged name; the tidied businesses go to a new folder."""
+    return category_names.tidy_categories_job(_businesses(spark, tables_dir), fresh_dir(spark, "tidy_categories_job"))
