@@ -85,17 +85,18 @@ def test_components_of_a_long_path(spark):
 
 
 def test_compact_windows_are_nodes_of_the_cartesian_tree():
-    tokens, width, seed = np.random.default_rng(2).integers(0, 1 << 63, 200, np.uint64), 20, 9
-    hashes, expected = mix(tokens + np.uint64(seed)), set()
-    for at in range(200):
-        first = last = at
-        while first and hashes[first - 1] > hashes[at]:
-            first -= 1
-        while last < 199 and hashes[last + 1] > hashes[at]:
-            last += 1
-        if last - first + 1 >= width:
-            expected.add((at, max(first, at - width + 1), min(last, at + width - 1)))
-    assert set(zip(*(x.tolist() for x in shared_passages.compact_windows(tokens, width, seed)))) == expected
+    tokens, width, seeds, expected = np.random.default_rng(2).integers(0, 1 << 63, 200, np.uint64), 20, np.array([9, 4, 7], np.uint64), set()
+    for which, seed in enumerate(seeds):
+        hashes = mix(tokens + seed)
+        for at in range(200):
+            first = last = at
+            while first and hashes[first - 1] > hashes[at]:
+                first -= 1
+            while last < 199 and hashes[last + 1] > hashes[at]:
+                last += 1
+            if last - first + 1 >= width:
+                expected.add((which, at, max(first, at - width + 1), min(last, at + width - 1)))
+    assert set(zip(*(x.tolist() for x in shared_passages.compact_windows(tokens, width, seeds)))) == expected
 
 
 def test_shared_passages_are_found_and_others_left_alone(spark):
@@ -107,7 +108,11 @@ def test_shared_passages_are_found_and_others_left_alone(spark):
     rows = shared_passages.shared_passages(table(spark, texts)).collect()
     assert {r.doc_id for r in rows} | {r.other_id for r in rows} == {0, 1, 2, 3, 4, 10, 11}
     by_id = dict(texts)
+    assert all(by_id[r.other_id].encode()[r.other_first_byte : r.other_end_byte].decode() == " ".join(passage) for r in rows if r.doc_id < 5)
     assert all(by_id[r.doc_id].encode()[r.first_byte : r.end_byte].decode() == " ".join(passage) for r in rows if r.doc_id < 5)
+    repeated = shared_passages.shared_passages(table(spark, texts + texts[:7] * 2)).collect()
+    assert len(set(repeated)) == len(repeated)
+    assert {k for r in repeated for k in (r.doc_id, r.other_id)} == {0, 1, 2, 3, 4, 10, 11}
     assert shared_passages.shared_passages(table(spark, [])).count() == 0
 
 
