@@ -11,6 +11,7 @@ from reviewlens.operators.projections import (
     valid_ratings,
 )
 from reviewlens.operators.ranking import (
+    numbered,
     order_by_key,
     rating_order,
     top_k,
@@ -29,6 +30,7 @@ __all__ = [
     "filter_contains",
     "measured",
     "key_set",
+    "numbered",
     "numeric_ratings",
     "one_row_per_key",
     "order_by_key",

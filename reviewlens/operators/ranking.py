@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlens.session import ensure_checkpoint_dir
+
 
 def rating_order(score: str = "avg_rating", key: str = "business_id") -> list[Column]:
     """Best score first; ties go to the smaller key by bytes (`b10` before `b9`)."""
@@ -50,3 +52,20 @@ def top_k_per_group(df: DataFrame, group: str, k: int, order: list[Column],
 def order_by_key(df: DataFrame, key: str) -> DataFrame:
     """`df` ordered by `key` bytes, ascending."""
     return df.orderBy(F.col(key).asc())
+
+
+def numbered(df: DataFrame, column: str, number: str) -> DataFrame:
+    """The distinct non-NULL values of `column`, numbered from 0 in ascending order (text by bytes).
+
+    Numbers sort like the values but take a fraction of the room of long ids
+    when rows are shuffled. There may be up to 2**31 values.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    values = df.select(column).where(F.col(column).isNotNull()).distinct().orderBy(column)
+    # The upper bits of these ids count the sorted partitions, the lower 33 the rows of one.
+    values = values.select(column, F.monotonically_increasing_id().alias("id")).checkpoint()
+    part = F.shiftright("id", 33)
+    sizes = values.groupBy(part.alias("part")).agg(F.count("*").alias("size"))
+    starts = sizes.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("start"))
+    return values.join(F.broadcast(starts), part == F.col("part")).select(
+        column, (F.col("start") + F.col("id").bitwiseAND((1 << 33) - 1)).cast("int").alias(number))

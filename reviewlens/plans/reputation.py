@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.stars import stars_value
-from reviewlens.operators.joins import broadcast_if_small
+from reviewlens.operators.ranking import numbered
 from reviewlens.plans.sql import stars_value_sql
 from reviewlens.session import ensure_checkpoint_dir
 from reviewlens.streaming.jobs import utc_day
 
 REVIEW = ["review_id", "user_id", "business_id", "stars", "reviewed_at"]
+REPEATED_BROADCAST_ROWS = 100_000  # about 3 MB
 
 
 def dated_stars(reviews: DataFrame) -> DataFrame:
@@ -98,27 +99,34 @@ def reviewer_credibility(reviews: DataFrame, fair_ratings_dir: str, tolerance: f
     credibility.
 
     Reviews that agree in user, business and stars are one row with a count.
-    Each step aggregates partially before it shuffles.
+    Each step aggregates partially before it shuffles. Only small tables are
+    broadcast, since every step would send them through the driver again.
     """
     ensure_checkpoint_dir(reviews.sparkSession)
     rows = dated_stars(reviews).where("user_id != '' and value is not null")
-    given = rows.groupBy("user_id", "business_id", "value").agg(F.count("*").alias("n")).checkpoint()
-    users = given.groupBy("user_id").agg(F.sum("n").alias("review_count"), F.lit(1.0).alias("credibility"))
+    named = rows.groupBy("user_id", "business_id", "value").agg(F.count("*").alias("n")).checkpoint()
+    user_names, business_names = numbered(named, "user_id", "user"), numbered(named, "business_id", "business")
+    given = named.join(user_names, "user_id").join(business_names, "business_id").select("user", "business", "value", "n").checkpoint()
+    users = given.groupBy("user").agg(F.sum("n").alias("review_count"), F.lit(1.0).alias("credibility")).checkpoint()
     change = 1.0
     while change > tolerance:
-        known = broadcast_if_small(users.select("user_id", "credibility"))
+        known = _broadcast_or_merge(users.select("user", "credibility"))
         weight = F.col("n") * F.col("credibility")
-        fair = given.join(known, "user_id").groupBy("business_id").agg(
+        fair = given.join(known, "user").groupBy("business").agg(
             F.sum("n").alias("review_count"), (F.sum(F.col("n") * F.col("value")) / F.sum("n")).alias("avg_stars"),
-            (F.sum(weight * F.col("value")) / F.sum(weight)).alias("fair_rating"))
-        fair = broadcast_if_small(fair)
+            (F.sum(weight * F.col("value")) / F.sum(weight)).alias("fair_rating")).checkpoint()
         missed = F.sum(F.col("n") * F.pow(F.col("value") - F.col("fair_rating"), 2)) / F.sum("n")
-        after = given.join(fair.select("business_id", "fair_rating"), "business_id").groupBy("user_id").agg(
+        after = given.join(_broadcast_or_merge(fair.select("business", "fair_rating")), "business").groupBy("user").agg(
             F.sum("n").alias("review_count"), (1 / F.sqrt(1 + missed)).alias("credibility"))
-        users = after.join(known.withColumnRenamed("credibility", "before"), "user_id").checkpoint()
+        users = after.join(known.withColumnRenamed("credibility", "before"), "user").checkpoint()
         change = users.agg(F.max(F.abs(F.col("credibility") / F.col("before") - 1))).first()[0] or 0.0
-    fair.write.parquet(fair_ratings_dir)
-    return users.drop("before")
+    fair.join(business_names, "business").select("business_id", "review_count", "avg_stars", "fair_rating").write.parquet(fair_ratings_dir)
+    return users.join(user_names, "user").select("user_id", "review_count", "credibility")
+
+
+def _broadcast_or_merge(stored: DataFrame) -> DataFrame:
+    """A stored table of numbers, marked for broadcast up to REPEATED_BROADCAST_ROWS rows and for a merge join beyond."""
+    return F.broadcast(stored) if stored.count() <= REPEATED_BROADCAST_ROWS else stored.hint("merge")
 
 
 def reviewer_rings(reviews: DataFrame, min_businesses: int = 3, min_users: int = 4, max_users: int = 100) -> DataFrame:

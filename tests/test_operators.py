@@ -103,3 +103,11 @@ def test_average_is_independent_of_order_for_half_stars(spark):
     second = ratings.average_rating_by_business(reviews.orderBy(F.rand(1)).repartition(7)).first()
     assert first == second and first.review_count == 200
     assert first.avg_rating == float(np.float32(sum(map(float, stars)) / len(stars)))
+
+
+def test_numbers_follow_the_order_of_the_values(spark):
+    names = [f"b{k}" for k in range(300)] + ["B", "é", "", "_"]
+    rows = spark.createDataFrame([(n,) for n in names * 2 + [None]], "name string").repartition(7)
+    got = {r.name: r.number for r in op.numbered(rows, "name", "number").select("name", "number").collect()}
+    assert got == {name: k for k, name in enumerate(sorted(names, key=str.encode))}
+    assert op.numbered(rows.limit(0), "name", "number").count() == 0

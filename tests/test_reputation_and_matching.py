@@ -40,6 +40,18 @@ def test_credibility_equals_a_small_dense_computation(spark, scratch):
         assert written[name].fair_rating == pytest.approx(expected, rel=1e-4) and written[name].avg_stars == pytest.approx(mean)
 
 
+def test_credibility_stays_the_same_without_broadcasts(spark, scratch, monkeypatch):
+    draw = random.Random(2)
+    reviews = table(spark, [(f"u{draw.randrange(12)}", f"b{draw.randrange(6)}", str(draw.randrange(1, 6)), 0) for _ in range(90)])
+    small = {r.user_id: r.credibility for r in reputation.reviewer_credibility(reviews, scratch + "/small").collect()}
+    marked = []
+    monkeypatch.setattr(reputation, "REPEATED_BROADCAST_ROWS", 5)
+    monkeypatch.setattr(reputation.F, "broadcast", lambda df: marked.append(df.columns) or df)
+    large = {r.user_id: r.credibility for r in reputation.reviewer_credibility(reviews, scratch + "/large").collect()}
+    assert large == pytest.approx(small)
+    assert not [columns for columns in marked if {"credibility", "fair_rating"} & set(columns)]
+
+
 def test_nobody_is_credible_in_an_empty_table(spark, scratch):
     assert reputation.reviewer_credibility(table(spark, []), scratch + "/fair").count() == 0
 
