@@ -13,32 +13,61 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.operators.joins import broadcast_if_small
-from reviewlens.operators.ranking import top_k_per_group
+from reviewlens.operators.ranking import numbered, top_k_per_group
 from reviewlens.session import ensure_checkpoint_dir
 
 NEIGHBOURING_REVIEWS = 20  # on either side; few users have more
 CLOSEST = 50  # businesses kept for each business
+STRETCH = 1000  # reviews of one user that a task takes together
 POPULARITY_DAMPING = 0.7  # 0 lets much-reviewed businesses speak loudest, 1 gives each business one voice
 
 
 def close_businesses(reviewed: DataFrame) -> DataFrame:
-    """business_id, other_id and closeness, from distinct pairs of user_id and business_id with the time `first`."""
-    following = Window.partitionBy("user_id").orderBy("first", "business_id").rowsBetween(1, NEIGHBOURING_REVIEWS)
-    next_ones = reviewed.select("business_id", F.collect_list("business_id").over(following).alias("others"))
-    pairs = next_ones.select("business_id", F.explode("others").alias("other_id")).groupBy("business_id", "other_id").agg(F.count("*").alias("shared"))
-    both = pairs.union(pairs.select("other_id", "business_id", "shared")).groupBy("business_id", "other_id").agg(F.sum("shared").alias("shared"))
-    closest = top_k_per_group(both, "business_id", CLOSEST, [F.desc("shared"), F.asc("other_id")])
-    sizes = reviewed.groupBy("business_id").agg(F.count("*").alias("reviewers"))
-    return closest.join(sizes, "business_id").select("business_id", "other_id", (F.col("shared") / F.pow("reviewers", F.lit(POPULARITY_DAMPING))).alias("closeness"))
+    """For each business its closest `others`, the number of times each was `shared`, and its own `weight`.
+
+    Takes distinct pairs of user and business with their `place` in the user's
+    reviews. Closeness is shared / weight.
+    """
+    following = Window.partitionBy("user").orderBy("place").rowsBetween(1, NEIGHBOURING_REVIEWS)
+    next_ones = reviewed.select("business", F.collect_list("business").over(following).alias("others"))
+    pairs = next_ones.select("business", F.explode("others").alias("other")).groupBy(
+        F.least("business", "other").alias("a"), F.greatest("business", "other").alias("b")).agg(F.count("*").cast("int").alias("shared"))
+    both = pairs.select(F.inline(F.array(F.struct(F.col("a").alias("business"), F.col("b").alias("other"), "shared"),
+                                         F.struct(F.col("b").alias("business"), F.col("a").alias("other"), "shared"))))
+    closest = top_k_per_group(both, "business", CLOSEST, [F.desc("shared"), F.asc("other")]).groupBy("business").agg(
+        F.collect_list("other").alias("others"), F.collect_list("shared").alias("shared"))
+    sizes = reviewed.groupBy("business").agg(F.count("*").alias("reviewers"))
+    return closest.join(sizes, "business").select("business", "others", "shared", F.pow("reviewers", F.lit(POPULARITY_DAMPING)).alias("weight"))
 
 
 def popular_businesses(reviewed: DataFrame, users: DataFrame, k: int) -> DataFrame:
-    """For each of `users` (user_id, reviews) the most reviewed businesses, `k` more than they have reviews."""
+    """For each of `users` (user, reviews) the most reviewed businesses, `k` more than they have reviews."""
     most = (users.agg(F.max("reviews")).first()[0] or 0) + k
-    popular = reviewed.groupBy("business_id").agg(F.count("*").alias("reviewers")).orderBy(F.desc("reviewers"), "business_id").limit(most)
-    ranked = popular.select("business_id", F.row_number().over(Window.orderBy(F.desc("reviewers"), "business_id")).alias("place"))
-    places = users.select("user_id", F.explode(F.sequence(F.lit(1), F.col("reviews").cast("int") + k)).alias("place"))
-    return places.join(broadcast_if_small(ranked), "place").select("user_id", "business_id", (-F.col("place")).cast("double").alias("score"))
+    popular = reviewed.groupBy("business").agg(F.count("*").alias("reviewers")).orderBy(F.desc("reviewers"), "business").limit(most)
+    ranked = popular.select("business", F.row_number().over(Window.orderBy(F.desc("reviewers"), "business")).alias("place"))
+    places = users.select("user", F.explode(F.sequence(F.lit(1), F.col("reviews").cast("int") + k)).alias("place"))
+    return places.join(broadcast_if_small(ranked), "place").select("user", "business", (-F.col("place")).cast("double").alias("score"))
+
+
+def scored_businesses(reviewed: DataFrame) -> DataFrame:
+    """user, business and score of the businesses close to those that a user reviewed, without these themselves.
+
+    A list of close businesses travels to its reviewers as one row and is
+    unfolded where a user's rows meet. Users with very many reviews meet in
+    stretches, which are summed up afterwards.
+    """
+    close = close_businesses(reviewed).checkpoint()
+
+    def scores(part: DataFrame, *together: str) -> DataFrame:
+        lists = part.join(close, "business").select(
+            *together, "weight", F.array_append("others", F.col("business")).alias("business"),
+            F.array_append("shared", F.lit(0)).alias("shared"))  # 0 marks what the user has reviewed
+        items = lists.repartition(*together).select("user", "weight", F.inline(F.arrays_zip("business", "shared")))
+        summed = items.groupBy("user", "business").agg(F.sum(F.col("shared") / F.col("weight")).alias("score"), F.min("shared").alias("least"))
+        return summed.where("least > 0").drop("least")
+
+    stretches = reviewed.withColumn("stretch", F.floor(F.col("place") / STRETCH))
+    return scores(reviewed.where(F.col("reviews") <= STRETCH), "user").union(scores(stretches.where(F.col("reviews") > STRETCH), "user", "stretch"))
 
 
 def recommend_businesses(reviews: DataFrame, k: int = 10) -> DataFrame:
@@ -50,15 +79,18 @@ def recommend_businesses(reviews: DataFrame, k: int = 10) -> DataFrame:
     user or business are left out; repeated ones count once.
     """
     ensure_checkpoint_dir(reviews.sparkSession)
-    reviewed = reviews.where("business_id is not null and user_id != ''").groupBy("user_id", "business_id").agg(
+    named = reviews.where("business_id is not null and user_id != ''").groupBy("user_id", "business_id").agg(
         F.min("reviewed_at").alias("first")).checkpoint()
-    pairs = reviewed.select("user_id", "business_id")
-    scored = pairs.join(close_businesses(reviewed), "business_id").groupBy("user_id", F.col("other_id").alias("business_id")).agg(
-        F.sum("closeness").alias("score")).join(pairs, ["user_id", "business_id"], "left_anti")
-    best = top_k_per_group(scored, "user_id", k, [F.desc("score"), F.asc("business_id")]).select("user_id", "business_id", "score").checkpoint()
-    served = best.groupBy("user_id").agg(F.count("*").alias("found")).where(F.col("found") >= k)
-    waiting = pairs.groupBy("user_id").agg(F.count("*").alias("reviews")).join(served, "user_id", "left_anti")
-    popular = popular_businesses(reviewed, waiting, k).join(pairs, ["user_id", "business_id"], "left_anti")
+    users, businesses = numbered(named, "user_id", "user"), numbered(named, "business_id", "business")
+    life = Window.partitionBy("user")
+    reviewed = named.join(users, "user_id").join(businesses, "business_id").select(
+        "user", "business", F.row_number().over(life.orderBy("first", "business")).alias("place"), F.count("*").over(life).alias("reviews")).checkpoint()
+    pairs = reviewed.select("user", "business")
+    best = top_k_per_group(scored_businesses(reviewed), "user", k, [F.desc("score"), F.asc("business")]).select("user", "business", "score").checkpoint()
+    served = best.groupBy("user").agg(F.count("*").alias("found")).where(F.col("found") >= k)
+    waiting = pairs.groupBy("user").agg(F.count("*").alias("reviews")).join(served, "user", "left_anti")
+    popular = popular_businesses(reviewed, waiting, k).join(pairs, ["user", "business"], "left_anti")
     # Scores of close businesses are positive, those of popular ones negative.
-    merged = best.union(popular.select(best.columns)).groupBy("user_id", "business_id").agg(F.max("score").alias("score"))
-    return top_k_per_group(merged, "user_id", k, [F.desc("score"), F.asc("business_id")]).select("user_id", "rank", "business_id")
+    merged = best.union(popular.select(best.columns)).groupBy("user", "business").agg(F.max("score").alias("score"))
+    ranked = top_k_per_group(merged, "user", k, [F.desc("score"), F.asc("business")]).select("user", "rank", "business")
+    return ranked.join(businesses, "business").join(users, "user").select("user_id", "rank", "business_id")

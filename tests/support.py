@@ -6,6 +6,7 @@ TEST_DATA_DIR environment variable.
 
 from __future__ import annotations
 
+import json
 import os
 
 import duckdb
@@ -40,3 +41,10 @@ def normalize(value):
 def bag(rows) -> list:
     """Rows as a sorted list of tuples: a multiset comparison that ignores order."""
     return sorted((tuple(normalize(v) for v in row) for row in rows), key=repr)
+
+
+def grouped_types(df):
+    """Types of the columns by which the plan of `df` groups rows since its last checkpoint."""
+    nodes = json.loads(df._jdf.queryExecution().optimizedPlan().toJSON())
+    return {part["dataType"] for node in nodes if node["class"].endswith(".Aggregate")
+            for expression in node["groupingExpressions"] for part in expression if "dataType" in part}

@@ -8,7 +8,7 @@ import pytest
 
 from reviewlens.plans import erasure, recommendations, tables
 from reviewlens.plans.predictions import HELD_OUT_FROM
-from support import bag, duck, tables_dir
+from support import bag, duck, grouped_types, tables_dir
 
 DAY = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 DATED = "user_id string, business_id string, reviewed_at timestamp"
@@ -53,6 +53,16 @@ def test_like_minded_users_come_before_popular_businesses(spark):
     assert recommendations.recommend_businesses(spark.createDataFrame([], DATED)).count() == 0
 
 
+def test_many_reviews_of_one_user_are_scored_in_stretches(spark, monkeypatch):
+    rows = [(f"u{k % 9}", f"b{k * k % 23}", DAY + dt.timedelta(days=k)) for k in range(150)]
+    reviews = spark.createDataFrame(rows, DATED)
+    monkeypatch.setattr(recommendations, "POPULARITY_DAMPING", 0.0)  # whole scores, equal in any order of summing
+    whole = recommendations.recommend_businesses(reviews, k=5)
+    assert "string" not in grouped_types(whole)
+    monkeypatch.setattr(recommendations, "STRETCH", 3)
+    assert bag(recommendations.recommend_businesses(reviews, k=5).collect()) == bag(whole.collect())
+
+
 def test_users_vanish_from_every_table(spark, scratch):
     reviews = [("r1", "u1"), ("r1", "u1"), ("r2", "u2"), ("r3", None), ("r4", "U1"), ("r5", ""), ("r6", None)]
     events = [("r3", "u1", "upsert"), ("r3", None, "delete"), ("r2", None, "delete"), ("r5", "u2", "upsert"), ("r5", "u1", "upsert"), ("r5", "", "delete")]
