@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.stars import stars_value
-from reviewlens.operators.ranking import top_k_per_group
+from reviewlens.operators.ranking import numbered, top_k_per_group
 from reviewlens.plans.sql import stars_value_sql
 from reviewlens.streaming.jobs import utc_day
 
@@ -56,27 +56,30 @@ def businesses_reviewed_together(reviews: DataFrame, k: int = 5, min_shared: int
     pairs, which spares the users with the most reviews; whether a candidate
     pair has them in common is looked up afterwards.
     """
-    reviewed = reviews.where("business_id is not null and user_id != ''").select("business_id", "user_id").distinct()
-    activity = reviewed.groupBy("user_id").agg(F.count("*").alias("activity"))
-    sizes = reviewed.groupBy("business_id").agg(F.count("*").alias("reviewers")).where(F.col("reviewers") >= min_shared)
-    known = reviewed.join(sizes.select("business_id"), "business_id")
-    busiest = top_k_per_group(known.join(activity, "user_id"), "business_id", min_shared - 1, [F.desc("activity"), F.asc("user_id")])
-    busiest = busiest.select("business_id", "user_id")
-    telling = known.join(busiest, ["business_id", "user_id"], "left_anti")
-    pairs = telling.withColumnRenamed("business_id", "a").join(telling.withColumnRenamed("business_id", "b"), "user_id").where("a < b")
+    named = reviews.where("business_id is not null and user_id != ''").select("business_id", "user_id").distinct()
+    users, businesses = numbered(named, "user_id", "user"), numbered(named, "business_id", "business")
+    reviewed = named.join(users, "user_id").join(businesses, "business_id").select("business", "user").checkpoint()
+    activity = reviewed.groupBy("user").agg(F.count("*").alias("activity"))
+    sizes = reviewed.groupBy("business").agg(F.count("*").alias("reviewers")).where(F.col("reviewers") >= min_shared)
+    known = reviewed.join(sizes.select("business"), "business")
+    busiest = top_k_per_group(known.join(activity, "user"), "business", min_shared - 1, [F.desc("activity"), F.asc("user")]).select("business", "user")
+    telling = known.join(busiest, ["business", "user"], "left_anti")
+    pairs = telling.withColumnRenamed("business", "a").join(telling.withColumnRenamed("business", "b"), "user").where("a < b")
     pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
-    looked_up = pairs.join(busiest.withColumnRenamed("business_id", "a"), "a").select("a", "b", "user_id").union(
-        pairs.join(busiest.withColumnRenamed("business_id", "b"), "b").select("a", "b", "user_id")).distinct()
-    common = looked_up.join(known.withColumnRenamed("business_id", "a"), ["a", "user_id"], "left_semi").join(
-        known.withColumnRenamed("business_id", "b"), ["b", "user_id"], "left_semi").select("a", "b", F.lit(1).cast("long").alias("shared"))
+    # The busiest reviewers of one business are looked up among those of the other, once if they are the busiest of both.
+    busy = busiest.groupBy("business").agg(F.collect_list("user").alias("busy"))
+    asked = pairs.select("a", "b").join(busy.toDF("a", "busy_a"), "a").join(busy.toDF("b", "busy_b"), "b").select("a", "b", F.inline(F.concat(
+        F.transform("busy_a", lambda user: F.struct(F.col("b").alias("business"), user.alias("user"))),
+        F.transform(F.array_except("busy_b", "busy_a"), lambda user: F.struct(F.col("a").alias("business"), user.alias("user"))))))
+    common = asked.join(known, ["business", "user"], "left_semi").select("a", "b", F.lit(1).cast("long").alias("shared"))
     shared = pairs.union(common).groupBy("a", "b").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= min_shared)
-    both = shared.select(F.inline(F.array(F.struct(F.col("a").alias("business_id"), F.col("b").alias("other_business_id"), "shared"),
-                                          F.struct(F.col("b").alias("business_id"), F.col("a").alias("other_business_id"), "shared"))))
-    others = sizes.select(F.col("business_id").alias("other_business_id"), F.col("reviewers").alias("other_reviewers"))
-    scored = both.join(sizes, "business_id").join(others, "other_business_id").withColumn(
+    both = shared.select(F.inline(F.array(F.struct(F.col("a").alias("business"), F.col("b").alias("other"), "shared"),
+                                          F.struct(F.col("b").alias("business"), F.col("a").alias("other"), "shared"))))
+    scored = both.join(sizes, "business").join(sizes.toDF("other", "other_reviewers"), "other").withColumn(
         "similarity", F.col("shared") / (F.col("reviewers") + F.col("other_reviewers") - F.col("shared")))
-    best = top_k_per_group(scored, "business_id", k, [F.desc("similarity"), F.asc("other_business_id")])
-    return best.select("business_id", "rank", "other_business_id", F.col("shared").alias("shared_reviewers"), "similarity")
+    best = top_k_per_group(scored, "business", k, [F.desc("similarity"), F.asc("other")])
+    return best.join(businesses, "business").join(businesses.toDF("other_business_id", "other"), "other").select(
+        "business_id", "rank", "other_business_id", F.col("shared").alias("shared_reviewers"), "similarity")
 
 
 BUSINESSES_REVIEWED_TOGETHER_SQL = """

@@ -6,6 +6,7 @@ import pytest
 
 from reviewlens.plans import jobs
 from reviewlens.plans.activity import businesses_reviewed_together
+from support import grouped_types
 
 
 def test_pairs_that_share_only_busy_reviewers_are_found(spark):
@@ -15,6 +16,12 @@ def test_pairs_that_share_only_busy_reviewers_are_found(spark):
     assert sorted(map(tuple, got)) == [("a", 1, "b", 3, 0.6), ("b", 1, "c", 3, 1.0), ("c", 1, "b", 3, 1.0)]
 
 
+def test_pairs_of_businesses_are_grouped_by_numbers(spark):
+    rows = [(f"b{k % 7}", f"u{k % 5}") for k in range(60)]
+    found = businesses_reviewed_together(spark.createDataFrame(rows, "business_id string, user_id string"), min_shared=1)
+    assert found.count() == 7 * 5 and "string" not in grouped_types(found)
+
+
 def test_a_failed_release_leaves_the_earlier_one(spark, scratch, monkeypatch):
     lines = lambda *texts: spark.createDataFrame([(t,) for t in texts], "line string")
     reviews = lines("r1::u::b1::4.0", "r2::u::b1::5f", "r3::u::elsewhere::3.0", "r4::u::b1::bad")
