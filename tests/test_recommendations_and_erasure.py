@@ -76,3 +76,10 @@ def test_users_vanish_from_every_table(spark, scratch):
     assert bag(left["events"].collect()) == bag([("r2", None, "delete"), ("r5", "u2", "upsert")])
     again = erasure.erase_reviewers_job(left, requests, f"{scratch}/2")
     assert bag(again.select("user_id", "reviews", "events").collect()) == bag([("u1", 0, 0), ("nobody", 0, 0)])
+
+
+def test_authors_are_looked_up_only_for_reviews_with_a_nameless_row(spark):
+    rows = [("r1", "u1"), ("r2", "u2"), ("r2", "u2"), ("r3", "")]
+    given = {"reviews": spark.createDataFrame(rows, "review_id string, user_id string"),
+             "events": spark.createDataFrame([("r2", None), ("r3", "u3")], "review_id string, user_id string")}
+    assert bag(erasure.authors(given).collect()) == bag([("r2", "u2"), ("r3", "u3")])
