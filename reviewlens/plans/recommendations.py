@@ -63,7 +63,9 @@ def scored_businesses(reviewed: DataFrame) -> DataFrame:
             *together, "weight", F.array_append("others", F.col("business")).alias("business"),
             F.array_append("shared", F.lit(0)).alias("shared"))  # 0 marks what the user has reviewed
         items = lists.repartition(*together).select("user", "weight", F.inline(F.arrays_zip("business", "shared")))
-        summed = items.groupBy("user", "business").agg(F.sum(F.col("shared") / F.col("weight")).alias("score"), F.min("shared").alias("least"))
+        # Rounded, so that equal scores stay equal in whatever order they are summed up.
+        score = F.rint(F.sum(F.col("shared") / F.col("weight")) * 1e12)
+        summed = items.groupBy("user", "business").agg(score.alias("score"), F.min("shared").alias("least"))
         return summed.where("least > 0").drop("least")
 
     stretches = reviewed.withColumn("stretch", F.floor(F.col("place") / STRETCH))

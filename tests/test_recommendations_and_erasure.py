@@ -56,7 +56,6 @@ def test_like_minded_users_come_before_popular_businesses(spark):
 def test_many_reviews_of_one_user_are_scored_in_stretches(spark, monkeypatch):
     rows = [(f"u{k % 9}", f"b{k * k % 23}", DAY + dt.timedelta(days=k)) for k in range(150)]
     reviews = spark.createDataFrame(rows, DATED)
-    monkeypatch.setattr(recommendations, "POPULARITY_DAMPING", 0.0)  # whole scores, equal in any order of summing
     whole = recommendations.recommend_businesses(reviews, k=5)
     assert "string" not in grouped_types(whole)
     monkeypatch.setattr(recommendations, "STRETCH", 3)
