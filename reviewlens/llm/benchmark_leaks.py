@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.tables import read_table, without
+from reviewlens.llm.tables import read_table, small_batches, without
 from reviewlens.llm.words import PUNCTUATION, byte_codes, shingles, word_hashes
 
 CODES = byte_codes(PUNCTUATION)
@@ -109,7 +109,7 @@ class Matcher:
 def _search(shared):
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(*shared.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [(doc, *match) for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
                      for match in matcher.matches(text)]
             yield pa.record_batch([pa.array([row[k] for row in found], pa.int64()) for k in range(3)], ["doc_id", "item_id", "distance"])

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.tables import read_table, sorted_groups, stored, without
+from reviewlens.llm.tables import read_table, small_batches, sorted_groups, stored, without
 from reviewlens.operators.joins import broadcast_if_small
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -52,7 +52,7 @@ class QuotientFilter:
 
 
 def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         texts = [(t or "").encode().lower() for t in batch.column(1).to_pylist()]  # bytes.lower changes A-Z only
         yield pa.record_batch({
             "doc_id": batch.column(0),

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.tables import read_table, stored, without
+from reviewlens.llm.tables import read_table, small_batches, stored, without
 from reviewlens.operators.joins import broadcast_if_small
 
 ORDER = 4
@@ -186,7 +186,7 @@ def language_models(labelled: DataFrame) -> LanguageModels | None:
 
 def _identify(shared):
     def identify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             model = shared.value
             found = [model.identify(t) if model else (UNDETERMINED, 0.0, True) for t in batch.column(1).to_pylist()]
             yield pa.record_batch({"doc_id": batch.column(0), "lang_pred": pa.array([f[0] for f in found], pa.string()),

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm.components import connected_components
-from reviewlens.llm.tables import read_table, sorted_groups, stored, without
+from reviewlens.llm.tables import read_table, small_batches, sorted_groups, stored, without
 from reviewlens.llm.words import MULTIPLIER, WHITE_SPACE, byte_codes, mix, shingles, word_hashes
 from reviewlens.operators.joins import broadcast_if_small
 
@@ -60,7 +60,7 @@ def band_keys(coordinates: np.ndarray) -> np.ndarray:
 
 def _signatures(size: int):
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             counts, sets, bands = [], [], []
             for text in batch.column(1).to_pylist():
                 tokens = shingle_set(text, size)

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.tables import read_table, stored
+from reviewlens.llm.tables import read_table, small_batches, stored
 from reviewlens.llm.tokens import word_tokenizer
 from reviewlens.llm.words import mix
 
@@ -82,12 +82,13 @@ class Index:
         self.term_starts, self.term_ends = np.repeat(starts, holders), np.repeat(starts + holders, holders)
         by_weight = np.argsort(-self.weights, kind="stable")
         by_doc = by_weight[np.argsort(self.docs[by_weight].astype(np.min_scalar_type(len(docs))), kind="stable")]
-        self.queries = np.split(by_doc, np.cumsum(np.bincount(self.docs, minlength=len(docs)))[:-1])
+        ends = np.cumsum(np.bincount(self.docs, minlength=len(docs)))
+        self.queries = [by_doc[a : min(a + QUERY_TERMS, b)].copy() for a, b in zip([0, *ends], ends)]
 
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
         """All unused documents that share any of the seed's weightiest terms, best first."""
         scores = np.zeros(len(unused))
-        for entry in self.queries[seed][:QUERY_TERMS]:
+        for entry in self.queries[seed]:
             part = slice(self.term_starts[entry], self.term_ends[entry])
             scores[self.docs[part]] += self.weights[part]
         found = np.flatnonzero(scores * unused > 0)
@@ -123,7 +124,7 @@ def sequence_lengths(total: int, window: int) -> list[int]:
 def _shards(batches: Iterable[pa.RecordBatch], kind: np.dtype) -> Iterator[tuple[list, list[np.ndarray]]]:
     """Names and token ids of neighbouring rows, as many as one index may hold."""
     names, docs, tokens = [], [], 0
-    for batch in batches:
+    for batch in small_batches(batches):
         for name, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             names.append(name)
             docs.append(np.frombuffer(ids, kind))
@@ -159,7 +160,7 @@ def _tokenize(path: str, end_id: int):
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(path)
         end, holders = np.array([end_id], tokenizer.kind).tobytes(), np.zeros(max(tokenizer.size, end_id + 1), np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [found + end for found in tokenizer.encode([t or "" for t in batch.column(1).to_pylist()])]
             for found in ids:
                 holders[np.frombuffer(found, tokenizer.kind)] += 1  # once per document, however often it has the id
@@ -171,7 +172,7 @@ def _tokenize(path: str, end_id: int):
 
 def _sign(kind: np.dtype, rarity: np.ndarray, mean_length: float):
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             signatures = [signature(np.frombuffer(ids, kind), rarity, mean_length) for ids in batch.column(1).to_pylist()]
             yield pa.record_batch({"doc_id": batch.column(0), "ids": batch.column(1), "signature": pa.array(signatures, pa.binary())})
     return sign

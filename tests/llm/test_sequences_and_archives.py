@@ -8,11 +8,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from reviewlens.llm import packing, web_archive
+from reviewlens.llm import exact_copies, near_copies, packing, web_archive
 from reviewlens.llm.tokens import WordTokenizer
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -28,6 +29,14 @@ def test_kept_words_give_the_tokenizer_s_own_ids():
     assert [np.frombuffer(ids, tokenizer.kind).tolist() for ids in tokenizer.encode(texts)] == expected
 
 
+@needs_vocabulary
+def test_workers_hold_few_texts_at_a_time():
+    rows = pa.record_batch({"doc_id": pa.array(range(1200), pa.int64()), "text": [f"text number {k}" for k in range(1200)]})
+    for step in (exact_copies._digests, near_copies._signatures(3), packing._tokenize(PATH, packing.END_ID)):
+        found = [batch["doc_id"].drop_null().to_pylist() for batch in step(iter([rows]))]
+        assert max(map(len, found)) <= 500 and sum(found, []) == list(range(1200))
+
+
 @needs_vocabulary
 def test_packed_pieces_cover_every_document(spark):
     draw = random.Random(2)
