@@ -124,3 +124,27 @@ def test_partners_are_found_among_many_holders_of_a_common_line(spark):
         texts += [(k, " ".join(sentence(k, 60) + passage + sentence(k + 20_000, 60))) for k in (5000 + pair, 10_000 + pair)]
     found = {frozenset((r.doc_id, r.other_id)) for r in shared_passages.shared_passages(table(spark, texts)).collect()}
     assert found == {frozenset((5000 + pair, 10_000 + pair)) for pair in range(300)}
+
+
+def test_every_pair_that_agrees_word_for_word_can_be_read_off(spark):
+    draw, pieces = random.Random(8), [sentence(70 + k, 50 + k) for k in range(12)]
+    texts = {}
+    for doc in range(120):  # each passage has many holders, in ever other surroundings
+        chosen = draw.sample(pieces, draw.randrange(4))
+        texts[doc] = " ".join(w for k, piece in enumerate(chosen) for w in sentence(1000 + 10 * doc + k, 30) + piece[draw.randrange(3) :])
+    stretches = {doc: {tuple(text.split()[k : k + 50]) for k in range(len(text.split()) - 49)} for doc, text in texts.items()}
+    expected = {(a, b) for a in texts for b in texts if a < b and stretches[a] & stretches[b]}
+
+    listed, copies = {doc: set() for doc in texts}, {1000 + doc: text for doc, text in texts.items() if stretches[doc]}
+    rows = shared_passages.shared_passages(table(spark, [*texts.items(), *copies.items()])).collect()
+    assert {r.doc_id: r.other_id for r in rows if r.doc_id >= 1000} == {doc: doc - 1000 for doc in copies}
+    for r in rows:
+        if r.doc_id >= 1000:
+            continue
+        assert r.similarity < 1 or texts[r.doc_id][r.first_byte : r.end_byte] == texts[r.other_id][r.other_first_byte : r.other_end_byte]
+        words = texts[r.other_id][r.other_first_byte : r.other_end_byte].split()
+        if r.similarity == 1:
+            for k in range(len(words) - 49):
+                listed[r.doc_id].add((r.other_id, tuple(words[k : k + 50])))
+                listed[r.other_id].add((r.other_id, tuple(words[k : k + 50])))
+    assert {(a, b) for a in texts for b in texts if a < b and listed[a] & listed[b]} == expected
